@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slipwatch.functions.times import SECONDS_PER_DAY
-from slipwatch.schema import SHEET_HEADERS
+from slipwatch.schema import FIELD_TYPES, SHEET_HEADERS
 
 _LINE_NUMBER_TEXT = r"\A(\d{1,18})(?:\.0+)?\z"
 _TIMESTAMP_TEXT = r"\A(?!0000)\d{4}([-/])\d\d\1\d\d(?: \d\d:\d\d:\d\d)?\z"
@@ -76,5 +76,6 @@ def bad_cells(texts: Mapping[str, Column]) -> Column:
             problem("bad_cell", SHEET_HEADERS[field], text),
         )
         for field, text in texts.items()
+        if FIELD_TYPES[field] != "string"
     ]
     return F.array_compact(F.array(*entries))

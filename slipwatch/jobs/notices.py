@@ -15,7 +15,7 @@ from slipwatch.operators.calendar import comparisons, on_days
 from slipwatch.operators.diff import stack
 from slipwatch.operators.messages import OUTBOX_SCHEMA, NoticeSettings, compose_messages
 from slipwatch.operators.report import DATED_REPORT_SCHEMA, dated_reports, late_report
-from slipwatch.schema import EXPORT_SCHEMA, LINE_SCHEMA, ORDER_LINES, Roles
+from slipwatch.schema import LINE_SCHEMA, ORDER_LINES, Roles
 from slipwatch.session import new_folder
 from slipwatch.sources.sinks import PartitionedTable
 from slipwatch.sources.snapshots import SnapshotStore
@@ -28,11 +28,10 @@ class NoticeStore:
     def __init__(self, spark: SparkSession, folder: str, roles: Roles = ORDER_LINES):
         positions = ", ".join(f"{name} bigint" for name in roles.position)
         self._roles = roles
+        self.export_schema = f"{positions}, {LINE_SCHEMA}"
         self.reports = PartitionedTable(spark, f"{folder}/reports", DATED_REPORT_SCHEMA)
         self.outbox = PartitionedTable(spark, f"{folder}/outbox", OUTBOX_SCHEMA)
-        self.snapshots = SnapshotStore(
-            spark, folder, f"{positions}, snapshot_date date, {LINE_SCHEMA}"
-        )
+        self.snapshots = SnapshotStore(spark, folder, f"snapshot_date date, {self.export_schema}")
 
     def post_messages(
         self, days: Collection[date], mailing_lists: DataFrame, settings: NoticeSettings
@@ -73,21 +72,22 @@ def run_daily_notice(
     run_date: date,
     output_dir: str,
     settings: NoticeSettings = NoticeSettings(),
+    roles: Roles = ORDER_LINES,
 ) -> DataFrame:
     """Run the daily job once for ``run_date`` and return that day's messages from the outbox.
 
     Without ``previous``, today's export is compared with the stored baseline. The manifest
     records it as consumed, so running a finished day again changes nothing. Inputs are only read.
     """
-    store = NoticeStore(current.sparkSession, output_dir)
+    store = NoticeStore(current.sparkSession, output_dir, roles)
     consumed = store.snapshots.consumed_days()
     if run_date not in consumed:
         baseline = None
         if previous is None:
             baseline = max((day for day in consumed if day < run_date), default=None)
             previous = store.snapshots.exports.read([baseline] if baseline else [])
-        previous, current = conform(previous, EXPORT_SCHEMA), conform(current, EXPORT_SCHEMA)
-        report = late_report(stack(previous, current), lead_days=settings.lead_days)
+        previous, current = (conform(rows, store.export_schema) for rows in (previous, current))
+        report = late_report(stack(previous, current), roles=roles, lead_days=settings.lead_days)
         store.reports.replace_one(
             report.withColumn("baseline_date", F.lit(baseline).cast("date")), run_date
         )

@@ -1,12 +1,14 @@
 """The whole job from raw workbooks to reports and outbox, day after day."""
 
 from dataclasses import replace
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipwatch.jobs.ingest import workbook_errors_table
-from slipwatch.jobs.notices import NoticeStore
+from slipwatch.jobs.notices import NoticeStore, run_daily_notice
 from slipwatch.operators.calendar import collect_per_day, export_days
 from slipwatch.operators.messages import NoticeSettings
 from slipwatch.schema import ORDER_LINES
@@ -24,6 +26,35 @@ from slipwatch.sources.workbooks import (
 WORKBOOK_LINES = replace(ORDER_LINES, position=("file_id", "row_pos"))
 
 
+class UnreadableExport(Exception):
+    """An export cannot be trusted because one of its workbooks failed, or it has none."""
+
+
+def run_workbook_pair(
+    previous: DataFrame | None,
+    current: DataFrame,
+    mailing_lists: DataFrame,
+    run_date: date,
+    output_dir: str,
+    settings: NoticeSettings = NoticeSettings(),
+    sheet: int | str = 0,
+) -> DataFrame:
+    """Run the daily job once on today's workbooks, and return the day's messages.
+
+    Without ``previous`` workbooks, the stored baseline is used. The problems of both exports are
+    recorded under ``run_date``. If a file is unreadable, nothing else is written.
+    """
+    exports = [load_workbooks(files, sheet) for files in (current, previous) if files is not None]
+    errors = reduce(DataFrame.unionByName, (export.errors for export in exports))
+    workbook_errors_table(current.sparkSession, output_dir).replace_one(errors, run_date)
+    if not all(export.is_whole() for export in exports):
+        raise UnreadableExport(f"A workbook is missing or unreadable; see {output_dir}/errors")
+    previous_lines = None if previous is None else exports[1].lines
+    return run_daily_notice(
+        previous_lines, exports[0].lines, mailing_lists, run_date, output_dir, settings, WORKBOOK_LINES
+    )
+
+
 def run_workbook_days(
     files: DataFrame,
     mailing_lists: DataFrame,

@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipwatch.session import checkpoint
 
 # A pull of the weights towards 0 that fades as examples accumulate, and keeps small fits finite.
-_RIDGE = 10.0
+_RIDGE = 1.0
 
 
 def clipped(value: Column, low: float, high: float) -> Column:
@@ -34,9 +34,7 @@ def fit_probability(examples: DataFrame, label: str, features: Mapping[str, Colu
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1, 0) + 1) / (total + 2))
 
-    solver = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=_RIDGE / total, tol=1e-3
-    )
+    solver = LogisticRegression(weightCol="count", regParam=_RIDGE / total, tol=1e-5)
     assembler = VectorAssembler(inputCols=list(values), outputCol="features")
     model = solver.fit(assembler.transform(merged))
     terms = (float(weight) * value for weight, value in zip(model.coefficients, values.values()))

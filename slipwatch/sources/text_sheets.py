@@ -8,8 +8,6 @@ from slipwatch.functions.keys import line_key
 from slipwatch.operators.joins import lookup
 from slipwatch.schema import FIELD_TYPES, FIELDS, SHEET_HEADERS
 
-_PARSERS = {"bigint": cells.line_number_from_text, "timestamp_ntz": cells.timestamp_from_text}
-
 
 def sheet_layouts(sheet_rows: DataFrame) -> DataFrame:
     """One row per sheet with ``<field>_at``: where the field's header first stands, or null."""
@@ -32,19 +30,24 @@ def typed_sheet_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each data row once, with the seven typed fields, its key and its ``problems``."""
     rows = sheet_rows.where(F.col("row_pos") != 0).dropDuplicates(["sheet_id", "row_pos"])
     placed = lookup(rows, layouts, ["sheet_id"], spread_by=["row_pos"])
-    texts = {field: F.try_element_at("cells", F.col(f"{field}_at")) for field in FIELDS}
-    parsed = [field for field in FIELDS if FIELD_TYPES[field] in _PARSERS]
-    trimmed = {f"{field}_text": F.nullif(F.trim(texts[field]), F.lit("")) for field in parsed}
-    checked = {field: F.col(f"{field}_text") for field in parsed}
-    typed = texts | {field: _PARSERS[FIELD_TYPES[field]](checked[field]) for field in parsed}
-    return (
-        placed.withColumns(trimmed)
-        .withColumns(typed)
-        .select(
-            "sheet_id",
-            "row_pos",
-            *FIELDS,
-            line_key().alias("pk"),
-            cells.bad_cells(checked).alias("problems"),
-        )
+    texts = placed.withColumns({f"{field}_text": _text(field) for field in FIELDS})
+    typed = texts.withColumns({field: _typed(field) for field in FIELDS})
+    problems = cells.bad_cells({field: F.col(f"{field}_text") for field in FIELDS})
+    return typed.select(
+        "sheet_id", "row_pos", *FIELDS, line_key().alias("pk"), problems.alias("problems")
     )
+
+
+def _text(field: str) -> Column:
+    """A field's cell, null if absent or empty. Only numbers and dates lose their outer spaces."""
+    cell = F.try_element_at("cells", F.col(f"{field}_at"))
+    return F.nullif(cell if FIELD_TYPES[field] == "string" else F.trim(cell), F.lit(""))
+
+
+def _typed(field: str) -> Column:
+    text = F.col(f"{field}_text")
+    if FIELD_TYPES[field] == "string":
+        return text
+    if FIELD_TYPES[field] == "bigint":
+        return cells.line_number_from_text(text)
+    return cells.timestamp_from_text(text)

@@ -64,6 +64,10 @@ class LoadedWorkbooks:
         )
         return problems.hint("rebalance", "snapshot_date")
 
+    def is_whole(self) -> bool:
+        """Whether there is at least one file, and none of them failed."""
+        return bool(self.records.agg(F.bool_and(F.col("failure").isNull())).first()[0])
+
     def receipts(self, files: DataFrame) -> DataFrame:
         """Add each file's ``outcome`` and ``row_count``; one that was not opened is ``skipped``."""
         failed = F.bool_or(F.col("failure").isNotNull())
@@ -95,11 +99,10 @@ def load_workbooks(
 ) -> LoadedWorkbooks:
     """Open, type and check workbooks in a single pass. No bad file or cell stops it."""
     texts = {field: F.col("texts")[index] for index, field in enumerate(FIELDS)}
-    checked = {field: texts[field] for field in FIELDS if FIELD_TYPES[field] != "string"}
     problems = (
         F.when(F.col("failure").isNotNull(), F.array(cells.problem(F.col("failure"))))
         .when(F.col("row_pos") == 0, cells.missing_columns(texts))
-        .otherwise(cells.bad_cells(checked))
+        .otherwise(cells.bad_cells(texts))
     )
     typed = scan_sheets(files, sheet, only).withColumns({name: _typed(name) for name in FIELDS})
     records = typed.select(
