@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     notice.add_argument("--sheet", type=_sheet, default=0, help="a tab's position from 0, or name")
     notice.add_argument("--lead-days", type=int, default=LEAD_DAYS)
 
-    compare = commands.add_parser("compare", parents=[notice], help="run the job for one new export")
+    compare = commands.add_parser("compare", parents=[notice], help="run the job for one export")
     compare.add_argument("current", help="today's workbook, or a folder of today's workbooks")
     compare.add_argument("--previous", help="yesterday's; by default the stored baseline")
     compare.add_argument("--date", type=date.fromisoformat, default=date.today())

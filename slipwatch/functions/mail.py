@@ -7,7 +7,9 @@ from slipwatch.functions.keys import ColumnOrName, as_column
 
 # The fixed wording of a notice: "order delivery date change notice", and the rule in one sentence.
 NOTICE_TITLE = "訂單交期更改通知"
-NOTICE_TEXT = "偵測到訂單排定交貨日更改，且預計下機日與約定交貨日差距小於{lead_days}天，請確認以下訂單："
+NOTICE_TEXT = (
+    "偵測到訂單排定交貨日更改，且預計下機日與約定交貨日差距小於{lead_days}天，請確認以下訂單："
+)
 
 
 def rule_text(lead_days: int) -> str:

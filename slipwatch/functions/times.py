@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slipwatch.functions.keys import ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86_400
+_MICROS = 1_000_000
 
 
 def _seconds(span: Column) -> Column:
@@ -14,7 +15,7 @@ def _seconds(span: Column) -> Column:
 
 def in_days(span: Column) -> Column:
     """A day-time interval in days of 24 hours, with fractions."""
-    return _seconds(span).cast("double") / SECONDS_PER_DAY
+    return (_seconds(span) * _MICROS).cast("bigint") / (SECONDS_PER_DAY * _MICROS)
 
 
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -68,7 +68,10 @@ def upsert_export(export: DataFrame, export_no: int, output_dir: str) -> DataFra
 
 
 def extend_versions(
-    versions: DataFrame, merged_days: Collection[date], history: DataFrame, new_days: Collection[date]
+    versions: DataFrame,
+    merged_days: Collection[date],
+    history: DataFrame,
+    new_days: Collection[date],
 ) -> DataFrame:
     """Merge the exports of ``new_days`` into the ``versions`` built from ``merged_days``.
 

@@ -12,11 +12,12 @@ from slipwatch.jobs.notices import NoticeStore, run_daily_notice
 from slipwatch.operators.calendar import collect_per_day, export_days
 from slipwatch.operators.messages import NoticeSettings
 from slipwatch.schema import ORDER_LINES
-from slipwatch.session import checkpoint, new_folder
+from slipwatch.session import new_folder
 from slipwatch.sources.sinks import PartitionedTable
 from slipwatch.sources.tables import read_table
 from slipwatch.sources.workbooks import (
     RECEIPTS_SCHEMA,
+    LoadedWorkbooks,
     fingerprints,
     first_copies,
     load_workbooks,
@@ -44,15 +45,18 @@ def run_workbook_pair(
     Without ``previous`` workbooks, the stored baseline is used. The problems of both exports are
     recorded under ``run_date``. If a file is unreadable, nothing else is written.
     """
-    exports = [load_workbooks(files, sheet) for files in (current, previous) if files is not None]
+
+    def load(files: DataFrame) -> LoadedWorkbooks:
+        files = files.withColumn("snapshot_date", F.lit(run_date))
+        return load_workbooks(files, sheet, only=first_copies(fingerprints(files)))
+
+    exports = [load(files) for files in (previous, current) if files is not None]
     errors = reduce(DataFrame.unionByName, (export.errors for export in exports))
-    workbook_errors_table(current.sparkSession, output_dir).replace_one(errors, run_date)
+    workbook_errors_table(current.sparkSession, output_dir).replace(errors, [run_date])
     if not all(export.is_whole() for export in exports):
         raise UnreadableExport(f"A workbook is missing or unreadable; see {output_dir}/errors")
-    previous_lines = None if previous is None else exports[1].lines
-    return run_daily_notice(
-        previous_lines, exports[0].lines, mailing_lists, run_date, output_dir, settings, WORKBOOK_LINES
-    )
+    old, new = None if previous is None else exports[0].lines, exports[-1].lines
+    return run_daily_notice(old, new, mailing_lists, run_date, output_dir, settings, WORKBOOK_LINES)
 
 
 def run_workbook_days(
@@ -77,7 +81,7 @@ def run_workbook_days(
 
     prints = fingerprints(files)
     days = export_days(prints)
-    loaded = load_workbooks(files, sheet, only=checkpoint(first_copies(prints)))
+    loaded = load_workbooks(files, sheet, only=first_copies(prints))
     workbook_errors_table(spark, output_dir).replace(loaded.errors, days)
     receipts.replace(loaded.receipts(prints), days)
 

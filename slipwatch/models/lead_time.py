@@ -123,12 +123,13 @@ def late_finish_model(
 
     is_training = F.col("first_date") < train_before
     lines = LeadTimeModel.fit(lines.where(is_training)).predict(lines)
+    margin = days_between("offline_date", "promised_date") - F.col("predicted_days")
     lines = checkpoint(
         lines.select(
             *KEY,
             "first_date",
             (F.col("finished_at") > F.col("promised_date")).alias("finished_late"),
-            (days_between("offline_date", "promised_date") - F.col("predicted_days")).alias("margin"),
+            margin.alias("margin"),
             calendar_days_between("first_date", "offline_date").alias("days_ahead"),
         )
     )

@@ -38,11 +38,11 @@ def unusual_change_days(spark: SparkSession, data_dir: str, threshold: float = 4
     cause = F.when(F.col("score") > 0, F.col("excess_name")).otherwise(F.col("lack_name"))
     strength = F.when(cause.isNotNull() & (F.col("days") >= _MIN_DAYS), F.abs("score"))
     evidence = ("signal", "line_count", "changed_lines", "usual_rate", "score")
-    strongest = F.max(F.struct(F.zeroifnull(strength).alias("strength"), *evidence, cause.alias("cause")))
+    verdict = F.struct(F.zeroifnull(strength).alias("strength"), *evidence, cause.alias("cause"))
     is_unusual = F.col("top.strength") >= threshold
     return (
         scored.groupBy("snapshot_date", "sales_id")
-        .agg(strongest.alias("top"))
+        .agg(F.max(verdict).alias("top"))
         .select(
             "snapshot_date",
             "sales_id",

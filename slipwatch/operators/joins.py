@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -12,8 +12,12 @@ from slipwatch.session import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.slipwatch.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-# The number of parts into which the rows of one key can be split.
-SALTS = 4_096
+# A hot key is split into parts of about this many rows, up to a number of parts.
+ROWS_PER_PART = 1_000
+MAX_PARTS = 16_384
+
+# This many of the largest keys are split. Any other then holds under 1/100,000 of the rows.
+MAX_HOT_KEYS = 100_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -53,13 +57,30 @@ def lookup(
 ) -> DataFrame:
     """Attach one row of ``facts`` per key to ``rows``, however many rows share a key.
 
-    Small facts are broadcast. Otherwise the rows of each key are split by a hash of
-    ``spread_by``, and its facts are copied once for each part that really occurs: a rare key is
-    not multiplied, and a hot one is spread over thousands of tasks. Null keys match.
+    Small facts are broadcast. Otherwise both sides are shuffled, the rows of each hot key being
+    split by a hash of ``spread_by`` and its facts copied to every part. Null keys match.
     """
     facts = checkpoint(facts)
     if fits_broadcast(facts):
         return null_safe_join(rows, F.broadcast(facts), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    copies = null_safe_join(salted.select(*keys, "_salt").distinct(), facts, keys)
-    return null_safe_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    hot_keys = checkpoint(_hot_keys(rows, keys))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    split_rows = salted(rows, F.pmod(F.xxhash64(*spread_by), parts))
+    copied_facts = salted(facts, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return null_safe_join(split_rows, copied_facts, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys worth splitting: at most ``MAX_HOT_KEYS`` rows of two numbers, so safe to broadcast.
+
+    A key that happens to share its hash with a hot one is split too, which does no harm.
+    """
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    largest = sizes.where(F.col("count") > ROWS_PER_PART).orderBy(F.desc("count"))
+    parts = F.least(F.ceil(F.col("count") / ROWS_PER_PART), F.lit(MAX_PARTS))
+    return largest.limit(MAX_HOT_KEYS).select("_key_hash", parts.alias("_parts"))

@@ -7,9 +7,10 @@ from slipwatch.functions.keys import has_full_key, row_hash
 from slipwatch.functions.rules import LEAD_DAYS, at_risk
 from slipwatch.functions.times import days_between
 from slipwatch.operators.calendar import export_days
+from slipwatch.operators.joins import broadcast_if_small
 from slipwatch.operators.timeline import schedule_moves
 from slipwatch.schema import FIELDS, KEY
-from slipwatch.session import checkpoint
+from slipwatch.session import checkpoint, local_frame
 from slipwatch.sources.tables import read_history
 
 # A sketch keeps 2**13 hashes: exact up to there, and a standard error of about 1.1% beyond.
@@ -56,11 +57,13 @@ def approx_export_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sketch = F.theta_sketch_agg(row_hash(FIELDS), _SKETCH_BITS).alias("sketch")
     sketches = checkpoint(read_history(spark, data_dir).groupBy("snapshot_date").agg(sketch))
-    days = F.lit(export_days(sketches)).cast("array<date>")
-    later_days = F.filter(days, lambda day: day > F.col("date_a"))
+    days = export_days(sketches)
+    later_days = F.filter(F.lit(days).cast("array<date>"), lambda day: day > F.col("date_a"))
+    sketches = broadcast_if_small(sketches)
     pairs = (
-        sketches.toDF("date_a", "a")
+        local_frame(spark, zip(days), "date_a date")
         .withColumn("date_b", F.explode(later_days))
+        .join(sketches.toDF("date_a", "a"), "date_a")
         .join(sketches.toDF("date_b", "b"), "date_b")
         .withColumn("either", F.theta_union("a", "b", _SKETCH_BITS))
     )

@@ -120,11 +120,8 @@ def export_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     prints = {row.snapshot_date: (row.row_count, row.checksum) for row in collect_per_day(audits)}
     days = sorted({*prints, *marked})
-    suspects = [
-        run
-        for run in comparisons(days)
-        if run.snapshot_date in prints and prints[run.snapshot_date] == prints.get(run.baseline_date)
-    ]
+    runs = (run for run in comparisons(days) if run.snapshot_date in prints)
+    suspects = [run for run in runs if prints[run.snapshot_date] == prints.get(run.baseline_date)]
     stale = _repeated_exports(history, suspects)
     flags = local_frame(
         spark,

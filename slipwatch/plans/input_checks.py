@@ -40,7 +40,11 @@ def resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text sheets whose layout has drifted; a missing column would silently become nulls."""
+    """Text sheets whose layout has drifted; a missing column would silently become nulls.
+
+    A row is ragged if it has more or fewer cells than its sheet has headers, and a sheet without a
+    header row has none. Rows are counted per width first, so a huge sheet is a few rows here.
+    """
     rows = read_table(spark, data_dir, "sheet_rows")
     is_header, no_cells = F.col("row_pos") == 0, F.array().cast("array<string>")
     rows = rows.withColumn("cells", F.coalesce("cells", no_cells))
@@ -58,7 +62,7 @@ def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     sheets = header_rows.distinct().join(widths, "sheet_id", "full")
-    has_header, headers = F.col("headers").isNotNull(), F.coalesce("headers", no_cells)
+    headers = F.coalesce("headers", no_cells)
     expected = list(SHEET_HEADERS.values())
 
     def copies(name: Column) -> Column:
@@ -67,10 +71,10 @@ def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     regular_rows = F.zeroifnull(F.try_element_at("rows_by_width", F.size(headers)))
     return sheets.select(
         "sheet_id",
-        has_header.alias("has_header"),
+        F.col("headers").isNotNull().alias("has_header"),
         F.filter(F.lit(expected), lambda name: copies(name) == 0).alias("missing_headers"),
         F.filter(F.lit(expected), lambda name: copies(name) > 1).alias("repeated_headers"),
         F.filter(headers, lambda header: ~header.isin(expected)).alias("extra_headers"),
         F.zeroifnull("data_rows").alias("data_rows"),
-        F.zeroifnull(F.when(has_header, F.col("data_rows") - regular_rows)).alias("ragged_rows"),
+        (F.zeroifnull("data_rows") - regular_rows).alias("ragged_rows"),
     )

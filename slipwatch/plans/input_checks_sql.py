@@ -15,7 +15,7 @@ sheets AS (
     SELECT r.sheet_id, h.cells IS NOT NULL AS has_header, coalesce(h.cells, []) AS headers,
            ['OEB01', 'OEB03', 'OEB15', 'OEB16', 'OEA02', 'OEA14', 'TC_SFA104'] AS expected,
            count(*) FILTER (r.row_pos <> 0) AS data_rows,
-           count(*) FILTER (len(r.cells) <> len(h.cells)) AS ragged_rows
+           count(*) FILTER (len(r.cells) <> coalesce(len(h.cells), 0)) AS ragged_rows
     FROM sheet r LEFT JOIN sheet h ON h.sheet_id = r.sheet_id AND h.row_pos = 0
     GROUP BY r.sheet_id, h.cells
 )

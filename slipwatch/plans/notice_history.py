@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from slipwatch.functions.keys import differs, has_full_key
 from slipwatch.functions.rules import LEAD_DAYS, at_risk, days_late, rescheduled
-from slipwatch.operators.calendar import (
-    RUN,
-    RUN_SCHEMA,
-    comparisons,
-    first_arrivals,
-    in_time,
-)
+from slipwatch.operators.calendar import RUN, RUN_SCHEMA, comparisons, first_arrivals, in_time
 from slipwatch.operators.dedup import keep_last
 from slipwatch.operators.diff import NEW, OLD, is_pair, key_versions, stack_history
 from slipwatch.operators.joins import null_safe_join
@@ -164,8 +158,11 @@ def salesperson_notice_rollup(
     orders = at_levels.groupBy(*group, "order_no").agg(
         F.count("*").alias("notices"), F.count_distinct(F.struct("line_no")).alias("lines")
     )
-    empty_total = local_frame(spark, [("total", 0, 0)], "rollup_level string, notices bigint, lines bigint")
-    counts = orders.unionByName(empty_total, allowMissingColumns=True).groupBy(*group).agg(
+    empty_total = local_frame(
+        spark, [("total", 0, 0)], "rollup_level string, notices bigint, lines bigint"
+    )
+    orders = orders.unionByName(empty_total, allowMissingColumns=True)
+    counts = orders.groupBy(*group).agg(
         F.sum("notices").alias("notice_count"),
         F.sum("lines").alias("line_count"),
         F.count("order_no").alias("order_count"),

@@ -71,7 +71,8 @@ def unreported_late_lines(
     reported = late_pairs(stacked, lead_days=lead_days).select("pk")
     reasons = risky_keys.select("pk", reason.alias("reason"))
     unreported = null_safe_join(reasons, reported, ["pk"], "left_anti")
-    return lookup(stacked.where(risky_today).withColumn("pk", line_key()), unreported, ["pk"], ["row_pos"]).select(
+    risky_rows = stacked.where(risky_today).withColumn("pk", line_key())
+    return lookup(risky_rows, unreported, ["pk"], spread_by=["row_pos"]).select(
         "row_pos", *KEY, "sales_id", "promised_date", "offline_date", "reason"
     )
 
@@ -119,7 +120,8 @@ def order_risk_summary(spark: SparkSession, data_dir: str, lead_days: int = LEAD
         .agg(F.count("*").alias("reported_lines"))
     )
     current = read_table(spark, data_dir, "current_export")
-    lines = keep_last(current.select(*KEY, "row_pos", "promised_date", "offline_date"), KEY, ["row_pos"])
+    dates = current.select(*KEY, "row_pos", "promised_date", "offline_date")
+    lines = keep_last(dates, KEY, ["row_pos"])
     risky = at_risk(lead_days=lead_days)
     worst_first = F.struct(
         (-days_late(lead_days=lead_days)).alias("days_early"),

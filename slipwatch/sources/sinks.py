@@ -1,4 +1,4 @@
-"""The two kinds of Parquet table that jobs write. Repeating a write never doubles a row."""
+"""The kinds of Parquet table that jobs write. Repeating a write never doubles a row."""
 
 from collections.abc import Callable, Collection
 from datetime import date
@@ -12,6 +12,8 @@ from slipwatch.sources.files import StoragePath
 
 Partition = date | int
 
+BATCHES_PER_FOLD = 16
+
 
 class PartitionedTable:
     """An ordinary partitioned Parquet table, written a whole day or a whole batch at a time."""
@@ -31,9 +33,10 @@ class PartitionedTable:
             rows = rows.where(F.col(self._by).isin(list(partitions)))
         return rows.select(*self._schema.names)
 
-    def has(self, partition: Partition) -> bool:
-        """Whether rows were ever written to a partition."""
-        return self._folder_of(partition).exists()
+    def partitions(self) -> list[str]:
+        """The values, as text, of the partitions that were ever written."""
+        prefix = f"{self._by}="
+        return [name[len(prefix) :] for name in self._folder.names() if name.startswith(prefix)]
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows`` the whole content of ``partitions``, and leave the others alone.
@@ -43,8 +46,8 @@ class PartitionedTable:
         """
         if not partitions:
             return
-        stored = set(self._folder.names())
-        earlier = [self._folder_of(value) for value in partitions if self._name(value) in stored]
+        stored = set(self.partitions())
+        earlier = [self._folder_of(value) for value in partitions if str(value) in stored]
         files_before = [set(folder.names()) for folder in earlier]
         writer = rows.select(*self._schema.names).write.partitionBy(self._by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(str(self._folder), "overwrite")
@@ -56,11 +59,8 @@ class PartitionedTable:
         """Make ``rows``, which need not have the partition column, the content of one partition."""
         self.replace(rows.withColumn(self._by, F.lit(partition)), [partition])
 
-    def _name(self, partition: Partition) -> str:
-        return f"{self._by}={partition}"
-
     def _folder_of(self, partition: Partition) -> StoragePath:
-        return self._folder / self._name(partition)
+        return self._folder / f"{self._by}={partition}"
 
     def _no_rows(self) -> DataFrame:
         return local_frame(self._spark, [], self._schema.toDDL())
@@ -108,3 +108,39 @@ class VersionedTable:
 
     def _folder_of(self, version: int) -> StoragePath:
         return self._folder / f"{self._PREFIX}{version}"
+
+
+class UpsertTable:
+    """A keyed table that takes a stream's batch at the cost of the batch, not of the table.
+
+    Each batch is stored in ``changes/`` and merged on reading. Now and then the changes are folded
+    into ``base/``. ``merge`` reduces any rows to the table's form, and must give the same result
+    however those rows were grouped into earlier merges.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        self._base = VersionedTable(spark, f"{location}/base", schema)
+        self._changes = PartitionedTable(
+            spark, f"{location}/changes", f"{schema}, batch_id bigint", by="batch_id"
+        )
+        self._merge = merge
+
+    def read(self) -> DataFrame:
+        """The table with all stored batches applied."""
+        folded = self._base.latest_version()
+        pending = [batch for batch in map(int, self._changes.partitions()) if batch > folded]
+        rows = self._base.read(folded).unionByName(self._changes.read(pending).drop("batch_id"))
+        part_count = len(pending) + (folded >= 0)
+        return self._merge(rows).select(*rows.columns) if part_count > 1 else rows
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply one batch. Batch numbers must grow; repeating the last one changes nothing."""
+        self._changes.replace_one(self._merge(rows), batch_id)
+        if batch_id - self._base.latest_version() >= BATCHES_PER_FOLD:
+            self._base.write(self.read(), batch_id)

@@ -75,7 +75,8 @@ class LoadedWorkbooks:
             F.when(failed, "failed").otherwise("done").alias("outcome"),
             F.count_if(F.col("row_pos") > 0).alias("row_count"),
         )
-        return files.join(outcomes, "file_id", "left").fillna({"outcome": "skipped", "row_count": 0})
+        unopened = {"outcome": "skipped", "row_count": 0}
+        return files.join(outcomes, "file_id", "left").fillna(unopened)
 
 
 def scan_sheets(
@@ -88,7 +89,8 @@ def scan_sheets(
     """
     files = _over_all_cores(files.select(*_FILE, "content"))
     if only is not None:
-        files = files.join(broadcast_if_small(only.select("file_id")), "file_id", "left_semi")
+        wanted = broadcast_if_small(checkpoint(only.select("file_id")))
+        files = files.join(wanted, "file_id", "left_semi")
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(xlsx.RECORD_FIELDS)])
     headers = [SHEET_HEADERS[field] for field in FIELDS]
     return files.mapInArrow(partial(xlsx.scan_batches, sheet=sheet, headers=headers), schema)

@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
@@ -30,6 +31,7 @@ RECORD_FIELDS = pa.schema(
 )
 
 _RECORDS_PER_BATCH = 10_000
+_CHUNK_BYTES = 16_384
 _BLANK = (None, False)
 
 # What the archive and XML readers raise on damaged input.
@@ -96,8 +98,8 @@ def _open_workbook(archive: zipfile.ZipFile) -> tuple[list[tuple[str, str]], boo
         raise ValueError("not a whole workbook")
     date1904 = any(node.get("date1904") in ("1", "true") for node in book.iterfind("{*}workbookPr"))
     strings_part = dict(links.values()).get("sharedStrings")
-    items = _elements(archive, strings_part, "si") if strings_part else ()
-    return tabs, date1904, [_rich_text(item, namespace) for item, namespace in items]
+    items = _children(archive, strings_part, "*") if strings_part else ()
+    return tabs, date1904, [_rich_text(item) for item in items]
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -113,59 +115,65 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[tuple]:
-    """Stream the ``tag`` elements of a member with their namespace, freeing each after use."""
-    suffix = "}" + tag
-    with archive.open(part) as member:
-        for _, element in ElementTree.iterparse(member):
-            if element.tag.endswith(suffix):
-                yield element, element.tag.removesuffix(tag)
-                element.clear()
-
+def _children(archive: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element of a member, holding one chunk of its XML at a time.
 
-def _rich_text(item: ElementTree.Element | None, namespace: str) -> str:
-    if item is None:
-        return ""
+    Taking finished children off the growing tree spares the per-cell events of ``iterparse``.
+    """
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    with archive.open(part) as member:
+        while chunk := member.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(parent_path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
+
+
+def _rich_text(item: Element) -> str:
+    """The text of a shared or inline string: its runs joined, without phonetic hints."""
+    namespace = item.tag[: item.tag.rfind("}") + 1]
     runs = (item, *item.findall(f"{namespace}r"))
-    return "".join(run.findtext(f"{namespace}t", "") for run in runs)
+    return "".join([run.findtext(f"{namespace}t", "") for run in runs])
 
 
 def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple]:
-    """Each row's number and its non-blank cells as ``{column: (text, is_number)}``."""
+    """Each row's number and its non-blank cells as ``{column letters: (text, is_number)}``."""
     row_no = 0
-    for row, namespace in _elements(archive, part, "row"):
-        row_no, column, cells, value_tag = int(row.get("r", row_no + 1)), 0, {}, f"{namespace}v"
+    for row in _children(archive, part, "*/{*}sheetData"):
+        row_no, column, cells = int(row.get("r", row_no + 1)), "", {}
         if not 0 < row_no < 2**31:
             raise ValueError("impossible row number")
+        value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
         for cell in row:
-            address, kind = cell.get("r"), cell.get("t", "n")
-            column = _column_no(address) if address else column + 1
+            address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+            column = address.rstrip(string.digits) if address else _column_after(column)
             if kind == "inlineStr":
-                text = _rich_text(cell.find(f"{namespace}is"), namespace)
-            else:
-                text = cell.findtext(value_tag)
-                if text and kind == "s":
-                    text = strings[int(text)]
+                text = "".join(map(_rich_text, cell.findall(inline_tag)))
+            elif kind == "s" and text:
+                text = strings[int(text)]
             if text:
                 cells[column] = (text, kind == "n")
         yield row_no, cells
 
 
-def _column_no(address: str) -> int:
-    number = 0
-    for letter in address.rstrip(string.digits):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+def _column_after(letters: str) -> str:
+    if letters.endswith("Z"):
+        return _column_after(letters[:-1]) + "A"
+    return letters[:-1] + chr(ord(letters[-1]) + 1) if letters else "A"
 
 
 def _under_headers(rows: Iterable[tuple], headers: Sequence[str]) -> list[tuple]:
     """Narrow rows to the leftmost column of each header in row 1, which is always returned."""
     columns = [None] * len(headers)
-    narrowed = {0: tuple(zip(*[_BLANK] * len(headers)))}
+    narrowed = {0: [_BLANK] * len(headers)}
     for row_no, cells in rows:
         if row_no == 1:
-            leftmost = {cells[column][0]: column for column in sorted(cells, reverse=True)}
+            leftmost = {text: column for column, (text, _) in reversed(cells.items())}
             columns = [leftmost.get(header) for header in headers]
         if cells:
-            narrowed[row_no - 1] = tuple(zip(*[cells.get(column, _BLANK) for column in columns]))
-    return [(row_pos, *cells) for row_pos, cells in narrowed.items()]
+            narrowed[row_no - 1] = [cells.get(column, _BLANK) for column in columns]
+    return [(row_pos, *zip(*cells)) for row_pos, cells in narrowed.items()]

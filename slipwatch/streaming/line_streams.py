@@ -9,7 +9,7 @@ from slipwatch.operators.dedup import keep_first
 from slipwatch.operators.timeline import HISTORY_ORDER, following, line_rows, preceding
 from slipwatch.schema import FIELDS, HISTORY_SCHEMA, KEY, VALUES
 from slipwatch.session import checkpoint, new_folder
-from slipwatch.sources.sinks import PartitionedTable, VersionedTable
+from slipwatch.sources.sinks import PartitionedTable, UpsertTable, VersionedTable
 from slipwatch.sources.tables import stream_table
 from slipwatch.streaming.runner import StreamJob
 
@@ -29,7 +29,7 @@ class LineStateStream(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, lead_days: int = LEAD_DAYS):
         super().__init__(output_dir)
         schema = f"{HISTORY_SCHEMA}, first_seen date, at_risk boolean"
-        self.lines = VersionedTable(spark, f"{output_dir}/lines", schema)
+        self.lines = UpsertTable(spark, f"{output_dir}/lines", schema, self._newest_rows)
         self._lead_days = lead_days
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -37,25 +37,22 @@ class LineStateStream(StreamJob):
         return line_rows(stream).withColumn("first_seen", F.col("snapshot_date"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table. A late, older row can only lower ``first_seen``."""
-
-        def upsert(stored: DataFrame) -> DataFrame:
-            newest = F.max(F.struct(*HISTORY_ORDER, *VALUES)).alias("newest")
-            return (
-                stored.drop("at_risk")
-                .unionByName(batch)
-                .groupBy(*KEY)
-                .agg(newest, F.min("first_seen").alias("first_seen"))
-                .select(*KEY, "newest.*", "first_seen")
-                .withColumn("at_risk", at_risk(lead_days=self._lead_days))
-            )
-
-        self.lines.advance(batch_id, upsert)
+        """Upsert a batch. A late, older row can only lower its line's ``first_seen``."""
+        self.lines.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         """One row per line ever seen."""
         return self.lines.read().select(*FIELDS, "snapshot_date", "first_seen", "at_risk")
 
+    def _newest_rows(self, rows: DataFrame) -> DataFrame:
+        newest = F.max(F.struct(*HISTORY_ORDER, *VALUES)).alias("newest")
+        return (
+            rows.groupBy(*KEY)
+            .agg(newest, F.min("first_seen").alias("first_seen"))
+            .select(*KEY, "newest.*", "first_seen")
+            .withColumn("at_risk", at_risk(lead_days=self._lead_days))
+        )
+
 
 class RescheduleEventStream(StreamJob):
     """Emits an event when a row, streamed in export order, shows a rescheduled, at-risk line.

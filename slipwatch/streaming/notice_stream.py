@@ -1,6 +1,7 @@
 """The daily job as a stream, set off by the markers of finished exports."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ class NoticeStream(StreamJob):
         baseline = max(consumed, default=None)
         accepted = {day: arrivals[day] for day in in_time(arrivals, baseline)}
         skipped = arrivals.keys() - {*accepted, *consumed}
-        late = [day for day in skipped if not self.errors.has(day)]
+        late = skipped.difference(map(date.fromisoformat, self.errors.partitions()))
         errors = [(day, arrivals[day], "late_export") for day in late]
         self.errors.replace(local_frame(batch.sparkSession, errors, LATE_EXPORTS_SCHEMA), late)
         self.store.notify_and_promote(

@@ -31,7 +31,7 @@ class StreamJob(ABC):
         """What the job has worked out so far, read from its tables."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep polling ``every`` interval, as ``5 minutes``."""
+        """Process what has arrived and stop, or with ``every="5 minutes"`` keep polling."""
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)

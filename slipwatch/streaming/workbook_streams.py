@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from slipwatch.functions.times import whole_seconds_between
 from slipwatch.operators.calendar import export_days, on_days
 from slipwatch.operators.joins import lookup
-from slipwatch.session import checkpoint, new_folder
-from slipwatch.sources.sinks import PartitionedTable, VersionedTable
+from slipwatch.session import new_folder
+from slipwatch.sources.sinks import PartitionedTable, UpsertTable
 from slipwatch.sources.tables import stream_table
 from slipwatch.sources.workbooks import (
     RECEIPTS_SCHEMA,
@@ -47,7 +47,7 @@ class WorkbookStream(StreamJob):
         earlier = self.receipts.read().where(F.col("batch_id") < batch_id)
         seen = on_days(earlier, export_days(prints)).where(F.col("outcome") != "skipped")
         unseen = first_copies(prints).join(seen, ["snapshot_date", "digest"], "left_anti")
-        loaded = load_workbooks(batch, self._sheet, only=checkpoint(unseen))
+        loaded = load_workbooks(batch, self._sheet, only=unseen)
         self.lines.replace_one(loaded.lines, batch_id)
         self.errors.replace_one(loaded.errors, batch_id)
         self.receipts.replace_one(loaded.receipts(prints), batch_id)
@@ -76,12 +76,12 @@ class OverdueLoadStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, within_hours: int = 24):
         super().__init__(output_dir)
-        self.loads = VersionedTable(spark, f"{output_dir}/loads", LOAD_EVENTS_SCHEMA)
+        self.loads = UpsertTable(spark, f"{output_dir}/loads", LOAD_EVENTS_SCHEMA, self._settle)
         self._within_hours = within_hours
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold a batch of ``load_events`` into the table."""
-        self.loads.advance(batch_id, lambda stored: self._settle(stored.unionByName(batch)))
+        """Upsert a batch of ``load_events``."""
+        self.loads.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         """One row per file; it is overdue until an entry shows that it was loaded in time."""
@@ -93,6 +93,7 @@ class OverdueLoadStream(StreamJob):
         )
 
     def _settle(self, events: DataFrame) -> DataFrame:
+        """Give each known file its earliest timely entry; only entries of unknown files remain."""
         arrived_at, loaded_at = F.col("arrived_at"), F.col("loaded_at")
         files = events.where(arrived_at.isNotNull())
         entries = events.where(arrived_at.isNull()).drop("arrived_at").distinct()

@@ -1,7 +1,7 @@
 """The daily report and its messages worked out in plain Python, straight from the rules."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from html.parser import HTMLParser
 
 from slipwatch.schema import FIELDS
@@ -57,7 +57,9 @@ def shown(report_rows):
     """The cell texts that a page of these rows must hold, headings first."""
 
     def text(value):
-        return f"{value:%Y-%m-%d}" if hasattr(value, "year") else "" if value is None else str(value)
+        if isinstance(value, datetime):
+            return f"{value:%Y-%m-%d}"
+        return "" if value is None else str(value)
 
     return (tuple(HEADINGS), *(tuple(map(text, row)) for row in report_rows))
 

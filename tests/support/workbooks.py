@@ -79,7 +79,8 @@ def brute_force_read(content, tab=0):
     index = next((no for no, (name, _) in enumerate(tabs) if tab in (no, name)), None)
     if index is None:
         return None, [], [(None, None, "missing_sheet", None)]
-    link = re.search(f'Id="{tabs[index][1]}".*?Target="(.*?)"', members["xl/_rels/workbook.xml.rels"])
+    links = members["xl/_rels/workbook.xml.rels"]
+    link = re.search(f'Id="{tabs[index][1]}".*?Target="(.*?)"', links)
     grid = _grid(members[f"xl/{link[1]}"], members.get("xl/sharedStrings.xml", ""))
     day_zero = _DAY_ZERO['date1904="1"' in members["xl/workbook.xml"]]
     top = grid.pop(1, {})

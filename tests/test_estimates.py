@@ -54,7 +54,7 @@ def test_repeats_and_file_layout_do_not_change_distinct_estimates(spark, large_d
 def test_slip_quantiles(spark, data_dir):
     statement = f"""
         WITH {MOVES}
-        SELECT sales_id, list((epoch_us(scheduled_date) - epoch_us(scheduled_date_old)) / 1e6 / 86400)
+        SELECT sales_id, list((epoch_us(scheduled_date) - epoch_us(scheduled_date_old)) / 86400e6)
         FROM moves GROUP BY ALL"""
     sizes = dict(run_sql(data_dir, statement).fetchall())
     rows = approx_slip_quantiles(spark, data_dir).collect()

@@ -63,7 +63,7 @@ def test_replaying_the_feed_rebuilds_every_day(spark, messy_dir):
 @pytest.mark.parametrize(
     "steps",
     [
-        pytest.param([slice(6), slice(7), slice(8), slice(9), slice(10), slice(None)], id="in order"),
+        pytest.param([slice(end) for end in (6, 7, 8, 9, 10, None)], id="in order"),
         pytest.param([slice(3, -2, 2), slice(8, 9), slice(None), slice(None)], id="late exports"),
     ],
 )

@@ -85,7 +85,8 @@ def test_lookup_matches_null_keys_and_can_keep_unmatched_rows(spark, frame, rows
     assert_same_rows(lookup(frame, table, ["team"], ["id"]), [row for row in expected if row[3]])
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark, frame, as_if_large):
+def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
+    frame = spark.range(300_000).withColumn("team", F.lit("hot"))
     table = local_frame(spark, [("hot", 1)], "team string, fact bigint")
     assert largest_task_share(lookup(frame, table, ["team"], ["id"])) < 0.25
     assert largest_task_share(number_rows(frame, ["team", "id"])) < 0.25
