@@ -12,7 +12,7 @@ from slipwatch.jobs.notices import NoticeStore, run_daily_notice
 from slipwatch.operators.calendar import collect_per_day, export_days
 from slipwatch.operators.messages import NoticeSettings
 from slipwatch.schema import ORDER_LINES
-from slipwatch.session import new_folder
+from slipwatch.session import checkpoint, new_folder
 from slipwatch.sources.sinks import PartitionedTable
 from slipwatch.sources.tables import read_table
 from slipwatch.sources.workbooks import (
@@ -50,13 +50,15 @@ def run_workbook_pair(
         files = files.withColumn("snapshot_date", F.lit(run_date))
         return load_workbooks(files, sheet, only=first_copies(fingerprints(files)))
 
-    exports = [load(files) for files in (previous, current) if files is not None]
+    old, new = None if previous is None else load(previous), load(current)
+    exports = [old, new] if old else [new]
     errors = reduce(DataFrame.unionByName, (export.errors for export in exports))
     workbook_errors_table(current.sparkSession, output_dir).replace(errors, [run_date])
     if not all(export.is_whole() for export in exports):
         raise UnreadableExport(f"A workbook is missing or unreadable; see {output_dir}/errors")
-    old, new = None if previous is None else exports[0].lines, exports[-1].lines
-    return run_daily_notice(old, new, mailing_lists, run_date, output_dir, settings, WORKBOOK_LINES)
+    return run_daily_notice(
+        old and old.lines, new.lines, mailing_lists, run_date, output_dir, settings, WORKBOOK_LINES
+    )
 
 
 def run_workbook_days(
@@ -70,13 +72,16 @@ def run_workbook_days(
 
     The workbooks of one day form its export, and a file sent twice that day counts once. A day
     with an unreadable file is neither compared nor promoted, since its missing lines would hide
-    changes from the next run too. Every file gets a row in ``receipts/``; none is deleted.
+    changes from the next run too. No file is deleted: each gets a row in ``receipts/``, or in
+    ``late_files/`` if it came after its day was settled.
     """
     spark = files.sparkSession
     store = NoticeStore(spark, output_dir, WORKBOOK_LINES)
     receipts = PartitionedTable(spark, f"{output_dir}/receipts", RECEIPTS_SCHEMA)
     baseline = store.snapshots.baseline()
     if baseline:
+        settled = files.where(F.col("snapshot_date") <= baseline)
+        _record_late_files(settled, receipts.read(), output_dir)
         files = files.where(F.col("snapshot_date") > baseline)
 
     prints = fingerprints(files)
@@ -105,3 +110,9 @@ def workbook_daily_runs(
         read_table(spark, data_dir, "mailing_lists"),
         output_dir or new_folder(spark, "workbook-runs"),
     )
+
+
+def _record_late_files(settled: DataFrame, receipts: DataFrame, output_dir: str) -> None:
+    late = checkpoint(settled.drop("content").join(receipts, "file_id", "left_anti"))
+    table = PartitionedTable(late.sparkSession, f"{output_dir}/late_files", late.schema.toDDL())
+    table.replace(late, export_days(late))

@@ -1,11 +1,13 @@
 """Days on which a salesperson's lines changed far more, or far less, than they usually do."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slipwatch.functions.keys import differs
+from slipwatch.models.logistic import clipped
 from slipwatch.operators.calendar import export_days
 from slipwatch.operators.timeline import transitions, turnover_kind
+from slipwatch.session import checkpoint
 from slipwatch.sources.tables import read_history
 
 # What each signal counts, among which lines, and what an excess or a lack of it is called.
@@ -21,6 +23,9 @@ _ORDINARY_SHARE = 0.8
 # With fewer days of history than this, nothing is flagged.
 _MIN_DAYS = 5
 
+# A score counts for the team only up to here, so that one salesperson cannot speak for it.
+_MAX_VOTE = 3
+
 # Turns a median absolute deviation into a standard deviation.
 _MAD_SCALE = 1.4826
 
@@ -31,14 +36,22 @@ def unusual_change_days(spark: SparkSession, data_dir: str, threshold: float = 4
     One row per salesperson and export day but the first. Three signals are watched: lines
     ``rescheduled``, lines that ``vanished`` within their month, and ``backdated`` lines that
     appeared. The row shows the most striking one, and its ``score`` in standard deviations. From
-    ``threshold`` on, ``finding`` names the likely cause, such as mass replanning or a cut-off
-    export.
+    ``threshold`` on, ``finding`` names the likely cause, such as a cut-off export.
+
+    Replanning that touches everybody a little shows in no single score. So if ``team_score``, the
+    pooled evidence of all salespeople, passes the threshold, half of it is enough for each.
     """
-    scored = _scored(_daily_signals(read_history(spark, data_dir)))
+    scored = checkpoint(_scored(_daily_signals(read_history(spark, data_dir))))
+    scored = scored.join(F.broadcast(_team_scores(scored)), ["snapshot_date", "signal"])
     cause = F.when(F.col("score") > 0, F.col("excess_name")).otherwise(F.col("lack_name"))
-    strength = F.when(cause.isNotNull() & (F.col("days") >= _MIN_DAYS), F.abs("score"))
-    evidence = ("signal", "line_count", "changed_lines", "usual_rate", "score")
-    verdict = F.struct(F.zeroifnull(strength).alias("strength"), *evidence, cause.alias("cause"))
+    with_team = F.signum("score") * F.col("team_score") >= threshold
+    strength = (
+        F.when(cause.isNull() | (F.col("days") < _MIN_DAYS), 0.0)
+        .when(with_team, 2 * F.abs("score"))
+        .otherwise(F.abs("score"))
+    )
+    evidence = ("signal", "line_count", "changed_lines", "usual_rate", "score", "team_score")
+    verdict = F.struct(strength.alias("strength"), *evidence, cause.alias("cause"))
     is_unusual = F.col("top.strength") >= threshold
     return (
         scored.groupBy("snapshot_date", "sales_id")
@@ -99,10 +112,27 @@ def _scored(signals: DataFrame) -> DataFrame:
     ordinary = F.percent_rank().over(own.orderBy(changed / lines)) <= _ORDINARY_SHARE
     usual_rate = (on_ordinary_days(changed) + 0.5) / (on_ordinary_days(lines) + 1)
     deviation = 2 * F.sqrt(lines + 0.5) * (angle(changed) - angle(lines * F.col("usual_rate")))
-    spread = F.greatest(_MAD_SCALE * F.median(F.abs("deviation")).over(own), F.lit(1.0))
     return (
         signals.withColumn("ordinary", ordinary)
         .withColumns({"usual_rate": usual_rate, "days": F.count("*").over(own)})
         .withColumn("deviation", deviation)
-        .withColumn("score", F.col("deviation") / spread)
+        .withColumn("score", _standardised("deviation", own))
     )
+
+
+def _team_scores(scored: DataFrame) -> DataFrame:
+    """One row per day and signal, hence small: how far the whole team is from its usual day."""
+    pooled = F.sum(clipped(F.col("score"), -_MAX_VOTE, _MAX_VOTE)) / F.sqrt(F.count("*"))
+    all_days = Window.partitionBy("signal")
+    return (
+        scored.groupBy("snapshot_date", "signal")
+        .agg(pooled.alias("pooled"))
+        .withColumn("deviation", F.col("pooled") - F.median("pooled").over(all_days))
+        .select("snapshot_date", "signal", _standardised("deviation", all_days).alias("team_score"))
+    )
+
+
+def _standardised(deviation: str, peers: WindowSpec) -> Column:
+    """A deviation over the robust spread of its peers, which is never less than chance gives."""
+    spread = _MAD_SCALE * F.median(F.abs(deviation)).over(peers)
+    return F.col(deviation) / F.greatest(spread, F.lit(1.0))

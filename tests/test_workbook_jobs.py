@@ -144,6 +144,16 @@ def test_daily_runs_resume_after_the_last_promoted_day(spark, messy_dir, tmp_pat
     assert_same_rows(receipts, [[file["file_id"]] for file in files])
 
 
+def test_a_file_for_a_settled_day_is_recorded_and_changes_nothing(spark, tmp_path):
+    files = [workbook_file(no, march(1), workbook({"a": sheet([line(no)])})) for no in (1, 2)]
+    for count in (1, 2):
+        data_dir = write_tables(tmp_path / str(count), workbook_files=files[:count])
+        workbook_daily_runs(spark, data_dir, f"{tmp_path}/out")
+    for table, file_id in (("snapshots", 1), ("late_files", 2)):
+        stored = spark.read.parquet(f"{tmp_path}/out/{table}")
+        assert_same_rows(stored.select("file_id"), [[file_id]])
+
+
 def test_only_pending_files_are_loaded(spark, data_dir):
     outcomes = {
         file["file_id"]: ("failed" if index is None else "done", len(lines))
