@@ -13,7 +13,7 @@ from slipwatch.jobs.workbook_runs import UnreadableExport, run_workbook_days, ru
 from slipwatch.operators.messages import NoticeSettings
 from slipwatch.schema import TABLE_SCHEMAS
 from slipwatch.session import get_session, local_frame
-from slipwatch.sources.workbooks import read_workbook_folder
+from slipwatch.sources.folders import read_workbook_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -4,6 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+_ASCII_NAMES = ("ANSI_X3.4-1968", "US-ASCII")
+
 
 class StoragePath:
     """A file or folder on Spark's storage: local disk, HDFS or an object store."""
@@ -33,6 +35,11 @@ class StoragePath:
             return []
         return [entry.getPath().getName() for entry in self._storage.listStatus(self._path)]
 
+    def lists_all_names(self) -> bool:
+        """False on local disk in an ASCII locale, where listings silently omit other names."""
+        encoding = self._spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+        return self._storage.getUri().getScheme() != "file" or encoding not in _ASCII_NAMES
+
     def modified_at(self) -> datetime:
         """When this file was last written."""
         millis = self._storage.getFileStatus(self._path).getModificationTime()

@@ -1,11 +1,10 @@
-"""Order lines from Excel workbooks, given as a table of file contents or as a folder."""
+"""Order lines from Excel workbooks, given as a table with one row of bytes per file."""
 
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,9 +13,8 @@ from slipwatch.functions import cells
 from slipwatch.functions.keys import line_key
 from slipwatch.operators.joins import broadcast_if_small
 from slipwatch.schema import EXPORT_SCHEMA, FIELD_TYPES, FIELDS, SHEET_HEADERS
-from slipwatch.session import checkpoint, local_frame
+from slipwatch.session import checkpoint
 from slipwatch.sources import xlsx
-from slipwatch.sources.files import StoragePath
 
 # Tasks receive the sheet reader with their work, so executors need not have this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -131,48 +129,6 @@ def first_copies(prints: DataFrame) -> DataFrame:
     return firsts.drop("_blank_file")
 
 
-def read_workbook_folder(
-    spark: SparkSession, location: str, snapshot_date: date | None = None
-) -> DataFrame:
-    """Read one .xlsx file, or all below a folder, in the shape of the ``workbook_files`` table.
-
-    A file's day is ``snapshot_date`` if given, else the last ``yyyy-MM-dd`` in its path, else the
-    day it was written. Its ``file_id`` is a hash of its path, and so the same in every run.
-    """
-    reader = spark.read.options(pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    listed = reader.format("binaryFile").load(str(location))
-    files = listed.select(
-        F.col("_metadata.file_path").alias("uri"), "modificationTime", "content"
-    ).withColumn("path", _decoded(F.col("uri")))
-    files = files.drop("uri").unionByName(_empty_files(listed, files.select("path")))
-    arrived_at = F.col("modificationTime").cast("timestamp_ntz")
-    dated = F.regexp_extract("path", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.coalesce(F.lit(snapshot_date), dated, arrived_at.cast("date")).alias("snapshot_date"),
-        arrived_at.alias("arrived_at"),
-        "content",
-    )
-
-
-def _decoded(uri: Column) -> Column:
-    """A file's URI as a plain path, spelt the same whichever Spark call listed it."""
-    short = F.replace(uri, F.lit(":///"), F.lit(":/"))
-    return F.url_decode(F.replace(short, F.lit("+"), F.lit("%2B")))
-
-
-def _empty_files(listed: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Spark lists files of zero bytes but does not scan them; they must show up as unreadable."""
-    spark = listed.sparkSession
-    uris = local_frame(spark, zip(listed.inputFiles()), "uri string")
-    skipped = uris.select(_decoded(F.col("uri")).alias("path")).join(scanned, "path", "left_anti")
-    rows = [
-        (path, StoragePath(spark, path).modified_at(), b"") for (path,) in skipped.toLocalIterator()
-    ]
-    return local_frame(spark, rows, "path string, modificationTime timestamp, content binary")
-
-
 def _over_all_cores(files: DataFrame) -> DataFrame:
     """Unpacking costs far more than reading, so spread an input too small to fill the cores."""
     cores = files.sparkSession.sparkContext.defaultParallelism

@@ -5,10 +5,13 @@ import random
 import zipfile
 from datetime import datetime
 
+import pytest
+
 from slipwatch.schema import FIELDS
 from slipwatch.sources import xlsx
+from slipwatch.sources.folders import read_workbook_folder
 from slipwatch.sources.tables import read_table
-from slipwatch.sources.workbooks import load_workbooks, read_workbook_folder
+from slipwatch.sources.workbooks import load_workbooks
 from tests.support.checks import assert_same_rows
 from tests.support.tables import line, march, write_tables
 from tests.support.workbooks import HEADERS, archive, sheet, workbook, workbook_file
@@ -128,6 +131,7 @@ def test_a_folder_is_read_with_dates_from_paths_and_with_its_empty_files(spark,
         "2024-03-04/受訂 明細+100%.xlsx": workbook({"orders": sheet(LINES)}),
         "2024-03-04/orders_2024-03-05.xlsx": workbook({"orders": sheet(LINES[:1])}),
         "2024-03-04/空 的+%.xlsx": b"",
+        "2024-03-04/~$orders.xlsx": b"lock file",
         "2024-03-04/readme.txt": b"not a workbook",
     }
     (tmp_path / "2024-03-04").mkdir()
@@ -145,3 +149,13 @@ def test_a_folder_is_read_with_dates_from_paths_and_with_its_empty_files(spark,
     )
     dated = read_workbook_folder(spark, str(tmp_path), march(9))
     assert_same_rows(dated.select("snapshot_date"), [[march(9)]] * 3)
+
+
+def test_a_locale_that_would_hide_files_is_refused(spark, tmp_path):
+    system = spark._jvm.java.lang.System
+    encoding = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(RuntimeError, match="UTF-8"):
+            read_workbook_folder(spark, str(tmp_path))
+    finally:
+        system.setProperty("sun.jnu.encoding", encoding)
