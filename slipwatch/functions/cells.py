@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slipwatch.functions.columns import entries_where
 from slipwatch.functions.times import SECONDS_PER_DAY
 from slipwatch.schema import FIELD_TYPES, SHEET_HEADERS
 
@@ -61,21 +62,16 @@ def problem(error: Column | str, header: str | None = None, text: Column | None
 
 def missing_columns(headers_found: Mapping[str, Column]) -> Column:
     """The problems of a header row: every field whose entry in ``headers_found`` is null."""
-    entries = [
-        F.when(found.isNull(), problem("missing_column", SHEET_HEADERS[field]))
+    return entries_where(
+        (found.isNull(), problem("missing_column", SHEET_HEADERS[field]))
         for field, found in headers_found.items()
-    ]
-    return F.array_compact(F.array(*entries))
+    )
 
 
 def bad_cells(texts: Mapping[str, Column]) -> Column:
     """The problems of a typed row: every field that has a text but came out null."""
-    entries = [
-        F.when(
-            text.isNotNull() & F.col(field).isNull(),
-            problem("bad_cell", SHEET_HEADERS[field], text),
-        )
+    return entries_where(
+        (F.col(field).isNull() & text.isNotNull(), problem("bad_cell", SHEET_HEADERS[field], text))
         for field, text in texts.items()
         if FIELD_TYPES[field] != "string"
-    ]
-    return F.array_compact(F.array(*entries))
+    )

@@ -2,36 +2,18 @@
 
 import string
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slipwatch.functions.columns import ColumnOrName, all_of
 from slipwatch.schema import KEY
 
-ColumnOrName = Column | str
-
 # The printable ASCII characters, and their full-width forms U+FF01 to U+FF5E.
 _ASCII = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True when every condition holds, and so when there is none."""
-    return reduce(and_, conditions, F.lit(True))
-
-
-def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Inequality in which null equals null and differs from any value."""
-    return ~as_column(left).eqNullSafe(as_column(right))
-
-
 def line_key(columns: Iterable[str] = KEY) -> Column:
     """The text key of a line, such as ``SO1_3``.
 

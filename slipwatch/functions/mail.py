@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import ColumnOrName, as_column
+from slipwatch.functions.columns import ColumnOrName, as_column
 
 # The fixed wording of a notice: "order delivery date change notice", and the rule in one sentence.
 NOTICE_TITLE = "訂單交期更改通知"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import ColumnOrName, as_column
+from slipwatch.functions.columns import ColumnOrName, as_column
 from slipwatch.functions.times import days_between
 
 # Days assumed to pass between a line leaving the machine and being ready to deliver.

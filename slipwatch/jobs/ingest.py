@@ -41,7 +41,7 @@ def ingest_workbooks(files: DataFrame, output_dir: str, sheet: int | str = 0) ->
 
 def conform_sheets(sheet_rows: DataFrame, output_dir: str) -> DataFrame:
     """Type the rows of text sheets, writing missing columns and bad cells to ``sheet_errors/``."""
-    layouts = sheet_layouts(sheet_rows)
+    layouts = checkpoint(sheet_layouts(sheet_rows))
     rows = checkpoint(typed_sheet_rows(sheet_rows, layouts))
     bad_cells = rows.select("sheet_id", "row_pos", F.inline("problems"))
     errors = bad_cells.unionByName(layout_errors(layouts), allowMissingColumns=True)

@@ -7,7 +7,8 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import differs, has_full_key
+from slipwatch.functions.columns import differs
+from slipwatch.functions.keys import has_full_key
 from slipwatch.operators.calendar import export_days, on_days
 from slipwatch.operators.diff import NEW, OLD, stack
 from slipwatch.operators.timeline import (

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slipwatch.functions.columns import clipped
 from slipwatch.functions.rules import LEAD_DAYS
 from slipwatch.functions.times import calendar_days_between, days_between
-from slipwatch.models.logistic import clipped, fit_probability
+from slipwatch.models.logistic import fit_probability
 from slipwatch.operators.dedup import keep_first
 from slipwatch.operators.joins import lookup
 from slipwatch.operators.timeline import HISTORY_ORDER, finish_times, line_rows

@@ -13,11 +13,6 @@ from slipwatch.session import checkpoint
 _RIDGE = 1.0
 
 
-def clipped(value: Column, low: float, high: float) -> Column:
-    """Limit a value to a range, so that placeholder dates cannot dominate a fit; null stays."""
-    return F.when(value.isNotNull(), F.greatest(F.lit(low), F.least(value, F.lit(high))))
-
-
 def fit_probability(examples: DataFrame, label: str, features: Mapping[str, Column]) -> Column:
     """Learn the chance of a boolean ``label``, and return it as an expression over ``features``.
 

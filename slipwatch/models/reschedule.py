@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import differs
+from slipwatch.functions.columns import clipped, differs
 from slipwatch.functions.times import calendar_days_between
-from slipwatch.models.logistic import clipped, fit_probability
+from slipwatch.models.logistic import fit_probability
 from slipwatch.operators.calendar import export_days
 from slipwatch.operators.joins import lookup
 from slipwatch.operators.timeline import (

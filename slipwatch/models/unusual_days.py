@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import differs
-from slipwatch.models.logistic import clipped
+from slipwatch.functions.columns import clipped, differs
 from slipwatch.operators.calendar import export_days
 from slipwatch.operators.timeline import transitions, turnover_kind
 from slipwatch.session import checkpoint

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import all_of, line_key
+from slipwatch.functions.columns import all_of
+from slipwatch.functions.keys import line_key
 from slipwatch.operators.calendar import RUN_SCHEMA, Comparison, on_days
 from slipwatch.operators.dedup import keep_unique
 from slipwatch.schema import ORDER_LINES, Roles
@@ -58,12 +59,21 @@ def key_versions(
     The structs ``old`` and ``new`` hold these two rows in stack order. If a key repeats within an
     export, both can come from that export.
     """
-    row = F.struct("side", *roles.position, *roles.fields)
-    return (
+    # Grouping by the key's parts instead of by ``pk`` shuffles its long first part only once.
+    head, *others = roles.key
+    parts = [F.when(F.col(head).isNotNull(), F.col(name)) for name in others]
+    row = F.struct("side", *roles.position, *(name for name in roles.fields if name != head))
+    versions = (
         difference(stacked, by, roles)
-        .groupBy(*by, "pk")
-        .agg(F.count("*").alias("row_count"), F.min(row).alias("old"), F.max(row).alias("new"))
+        .groupBy(*by, head, *parts)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(row).withField(head, F.col(head)).alias("old"),
+            F.max(row).withField(head, F.col(head)).alias("new"),
+        )
     )
+    key = line_key(f"new.{name}" for name in roles.key)
+    return versions.select(*by, key.alias("pk"), "row_count", "old", "new")
 
 
 def is_pair(roles: Roles = ORDER_LINES) -> Column:

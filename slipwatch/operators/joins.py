@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from slipwatch.functions.keys import all_of
+from slipwatch.functions.columns import all_of
 from slipwatch.session import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.slipwatch.broadcastLimitBytes"

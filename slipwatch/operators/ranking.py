@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import ColumnOrName
+from slipwatch.functions.columns import ColumnOrName
 from slipwatch.operators.joins import null_safe_join
 from slipwatch.session import checkpoint
 

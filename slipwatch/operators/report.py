@@ -12,6 +12,7 @@ from slipwatch.operators.calendar import RUN, RUN_SCHEMA, Comparison
 from slipwatch.operators.diff import change_pairs, stack_history
 from slipwatch.operators.ranking import number_rows
 from slipwatch.schema import ORDER_LINES, Roles
+from slipwatch.session import checkpoint
 
 # The report's columns, in order, with the headings that the sales team knows.
 REPORT_LABELS = {
@@ -57,9 +58,12 @@ def late_pairs(
 
 
 def number_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_no``: by salesperson, then order number, nulls last; ties keep export order."""
+    """Add ``row_no``: by salesperson, then order number, nulls last; ties keep export order.
+
+    Sorting reads its input twice, once to sample it, so the few reported lines are checkpointed.
+    """
     sort_keys = [F.asc_nulls_last(name) for name in ("sales_id", "order_no") if name not in by]
-    return number_rows(pairs, [*sort_keys, "position"], by).drop("position")
+    return number_rows(checkpoint(pairs), [*sort_keys, "position"], by).drop("position")
 
 
 def late_report(

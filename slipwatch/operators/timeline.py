@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import ColumnOrName, differs, has_full_key
+from slipwatch.functions.columns import ColumnOrName, differs
+from slipwatch.functions.keys import has_full_key
 from slipwatch.functions.rules import in_export_window
 from slipwatch.operators.calendar import calendar_frame, on_days
 from slipwatch.operators.dedup import keep_last

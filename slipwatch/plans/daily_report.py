@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import all_of
+from slipwatch.functions.columns import all_of
 from slipwatch.functions.rules import LEAD_DAYS, at_risk, rescheduled
 from slipwatch.operators.diff import change_pairs
 from slipwatch.operators.messages import addressed_lists

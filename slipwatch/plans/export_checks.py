@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import all_of, has_full_key, line_key, normal_spelling, row_hash
+from slipwatch.functions.columns import all_of
+from slipwatch.functions.keys import has_full_key, line_key, normal_spelling, row_hash
 from slipwatch.functions.rules import in_export_window
 from slipwatch.operators.calendar import (
     RUN,

@@ -6,7 +6,8 @@ A line's state on a day is its last row in that day's export.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import differs, line_key
+from slipwatch.functions.columns import differs, entries_where
+from slipwatch.functions.keys import line_key
 from slipwatch.functions.rules import LEAD_DAYS, at_risk
 from slipwatch.functions.times import calendar_days_between, timestamp_text
 from slipwatch.operators.calendar import export_days
@@ -45,7 +46,7 @@ def dedup_keep_none(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of every changed value, including those that the report never shows."""
 
-    def change(field: str) -> Column:
+    def change(field: str) -> tuple[Column, Column]:
         old, new = F.col("before")[field], F.col(field)
         as_text = timestamp_text if FIELD_TYPES[field] == "timestamp_ntz" else F.lit
         entry = F.struct(
@@ -53,12 +54,12 @@ def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
             as_text(old).alias("old_value"),
             as_text(new).alias("new_value"),
         )
-        return F.when(differs(old, new), entry)
+        return differs(old, new), entry
 
     states = daily_states(read_history(spark, data_dir)).withColumns(
         {"previous_date": preceding("snapshot_date"), "before": preceding(F.struct(*VALUES))}
     )
-    changes = F.array_compact(F.array(*map(change, VALUES)))
+    changes = entries_where(map(change, VALUES))
     changed = states.where(F.col("before") != F.struct(*VALUES))
     return changed.select(*KEY, "snapshot_date", "previous_date", F.inline(changes))
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import differs, has_full_key
+from slipwatch.functions.columns import differs
+from slipwatch.functions.keys import has_full_key
 from slipwatch.functions.rules import LEAD_DAYS, at_risk, days_late, rescheduled
 from slipwatch.operators.calendar import RUN, RUN_SCHEMA, comparisons, first_arrivals, in_time
 from slipwatch.operators.dedup import keep_last

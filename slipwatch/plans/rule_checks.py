@@ -5,7 +5,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import all_of, differs, has_full_key, line_key
+from slipwatch.functions.columns import all_of, differs
+from slipwatch.functions.keys import has_full_key, line_key
 from slipwatch.functions.rules import LEAD_DAYS, at_risk, completion_date, days_late, rescheduled
 from slipwatch.functions.times import days_between
 from slipwatch.operators.dedup import keep_last

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipwatch.functions.keys import differs
+from slipwatch.functions.columns import differs
 from slipwatch.functions.rules import LEAD_DAYS, at_risk, days_late
 from slipwatch.operators.dedup import keep_first
 from slipwatch.operators.timeline import HISTORY_ORDER, following, line_rows, preceding
