@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slipwatch.functions.columns import differs
 from slipwatch.functions.keys import has_full_key
-from slipwatch.operators.calendar import export_days, on_days
+from slipwatch.operators.calendar import export_days, on_days, with_calendar
 from slipwatch.operators.diff import NEW, OLD, stack
 from slipwatch.operators.timeline import (
     along_line,
@@ -18,7 +18,6 @@ from slipwatch.operators.timeline import (
     last_known,
     preceding,
     transitions,
-    with_calendar,
 )
 from slipwatch.schema import EXPORT_SCHEMA, FIELDS, KEY, LINE_SCHEMA, VALUES
 from slipwatch.session import local_frame, new_folder

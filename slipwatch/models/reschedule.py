@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 from slipwatch.functions.columns import clipped, differs
 from slipwatch.functions.times import calendar_days_between
 from slipwatch.models.logistic import fit_probability
-from slipwatch.operators.calendar import export_days
+from slipwatch.operators.calendar import export_days, with_calendar
 from slipwatch.operators.joins import lookup
-from slipwatch.operators.timeline import (
-    along_line,
-    daily_states,
-    following,
-    preceding,
-    with_calendar,
-)
+from slipwatch.operators.timeline import along_line, daily_states, following, preceding
 from slipwatch.schema import KEY
 from slipwatch.session import checkpoint
 from slipwatch.sources.tables import read_history

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from slipwatch.session import local_frame
@@ -74,8 +74,17 @@ def in_time(arrivals: Mapping[date, datetime], baseline: date | None = None) ->
     return accepted
 
 
-def calendar_frame(spark: SparkSession, days: Sequence[date]) -> DataFrame:
-    """One row for each of the ascending ``days`` with its two neighbours, null at the ends."""
+def join_days(
+    rows: DataFrame, per_day: Iterable[Sequence], schema: str, on: str | list[str] = "snapshot_date"
+) -> DataFrame:
+    """Join facts about export days to ``rows``.
+
+    They are broadcast, as ``MAX_DAYS`` bounds them and a shuffle would put each day in one task.
+    """
+    return rows.join(F.broadcast(local_frame(rows.sparkSession, per_day, schema)), on)
+
+
+def with_calendar(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Add each day's ``previous_export`` and ``next_export`` among the ascending ``days``."""
     neighbours = zip(days, [None, *days], [*days[1:], None])
-    schema = "snapshot_date date, previous_export date, next_export date"
-    return local_frame(spark, neighbours, schema)
+    return join_days(rows, neighbours, "snapshot_date date, previous_export date, next_export date")

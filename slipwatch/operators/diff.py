@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from slipwatch.functions.columns import all_of
 from slipwatch.functions.keys import line_key
-from slipwatch.operators.calendar import RUN_SCHEMA, Comparison, on_days
+from slipwatch.operators.calendar import RUN_SCHEMA, Comparison, join_days, on_days
 from slipwatch.operators.dedup import keep_unique
 from slipwatch.schema import ORDER_LINES, Roles
-from slipwatch.session import local_frame
 
 OLD, NEW = 0, 1
 
@@ -35,10 +34,9 @@ def stack_history(history: DataFrame, runs: Sequence[Comparison]) -> DataFrame:
     """
     parts = [(run.baseline_date, OLD, *run) for run in runs]
     parts += [(run.snapshot_date, NEW, *run) for run in runs]
-    plan = local_frame(history.sparkSession, parts, f"_day date, side bigint, {RUN_SCHEMA}")
     exports = on_days(history, (day for run in runs for day in run))
     exports = exports.withColumnRenamed("snapshot_date", "_day")
-    return exports.join(F.broadcast(plan), "_day").drop("_day")
+    return join_days(exports, parts, f"_day date, side bigint, {RUN_SCHEMA}", "_day").drop("_day")
 
 
 def difference(stacked: DataFrame, by: Sequence[str] = (), roles: Roles = ORDER_LINES) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slipwatch.functions.columns import ColumnOrName, differs
 from slipwatch.functions.keys import has_full_key
 from slipwatch.functions.rules import in_export_window
-from slipwatch.operators.calendar import calendar_frame, on_days
+from slipwatch.operators.calendar import on_days, with_calendar
 from slipwatch.operators.dedup import keep_last
 from slipwatch.schema import KEY, VALUES
 
@@ -52,11 +52,6 @@ def last_known(value: ColumnOrName, include_current: bool = False) -> Column:
     return F.last(value, ignorenulls=True).over(so_far)
 
 
-def with_calendar(states: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Add the ``previous_export`` and ``next_export`` of each state's day."""
-    return states.join(F.broadcast(calendar_frame(states.sparkSession, days)), "snapshot_date")
-
-
 def schedule_moves(history: DataFrame) -> DataFrame:
     """The states whose scheduled date differs from the preceding state's, both being known."""
     states = daily_states(history, ["scheduled_date", "sales_id"])

@@ -10,7 +10,7 @@ from slipwatch.functions.columns import differs, entries_where
 from slipwatch.functions.keys import line_key
 from slipwatch.functions.rules import LEAD_DAYS, at_risk
 from slipwatch.functions.times import calendar_days_between, timestamp_text
-from slipwatch.operators.calendar import export_days
+from slipwatch.operators.calendar import export_days, join_days
 from slipwatch.operators.dedup import keep_first, keep_last, keep_unique
 from slipwatch.operators.timeline import (
     HISTORY_ORDER,
@@ -22,7 +22,6 @@ from slipwatch.operators.timeline import (
     schedule_moves,
 )
 from slipwatch.schema import FIELD_TYPES, FIELDS, KEY, VALUES
-from slipwatch.session import local_frame
 from slipwatch.sources.tables import read_history
 
 _RISK_FIELDS = ("promised_date", "offline_date", "sales_id")
@@ -67,12 +66,10 @@ def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_gaps(spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS) -> DataFrame:
     """Lines that skip exports and return, so that a change can slip past the daily comparison."""
     history = read_history(spark, data_dir)
-    numbers = local_frame(
-        spark, enumerate(export_days(history)), "export_no bigint, snapshot_date date"
-    )
     states = daily_states(history, ["promised_date", "scheduled_date", "offline_date"])
     moved = differs(preceding("scheduled_date"), "scheduled_date")
-    steps = states.join(F.broadcast(numbers), "snapshot_date").select(
+    numbers = enumerate(export_days(history))
+    steps = join_days(states, numbers, "export_no bigint, snapshot_date date").select(
         *KEY,
         preceding("snapshot_date").alias("last_seen"),
         F.col("snapshot_date").alias("returned_on"),

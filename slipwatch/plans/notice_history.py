@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from slipwatch.functions.columns import differs
 from slipwatch.functions.keys import has_full_key
 from slipwatch.functions.rules import LEAD_DAYS, at_risk, days_late, rescheduled
-from slipwatch.operators.calendar import RUN, RUN_SCHEMA, comparisons, first_arrivals, in_time
+from slipwatch.operators.calendar import (
+    RUN,
+    RUN_SCHEMA,
+    comparisons,
+    first_arrivals,
+    in_time,
+    join_days,
+)
 from slipwatch.operators.dedup import keep_last
 from slipwatch.operators.diff import NEW, OLD, is_pair, key_versions, stack_history
 from slipwatch.operators.joins import null_safe_join
@@ -76,11 +83,13 @@ def late_export_restatement(
     arrivals = first_arrivals(read_table(spark, data_dir, "export_markers"))
     sent, due = set(comparisons(in_time(arrivals))), set(comparisons(sorted(arrivals)))
     disputed = sorted(sent ^ due)
-    kinds = local_frame(
-        spark, [(*run, run in sent) for run in disputed], f"{RUN_SCHEMA}, was_sent boolean"
-    )
     stacked = stack_history(read_history(spark, data_dir), disputed)
-    notices = late_pairs(stacked, RUN, lead_days=lead_days).join(F.broadcast(kinds), list(RUN))
+    notices = join_days(
+        late_pairs(stacked, RUN, lead_days=lead_days),
+        [(*run, run in sent) for run in disputed],
+        f"{RUN_SCHEMA}, was_sent boolean",
+        on=list(RUN),
+    )
     dates = F.struct("scheduled_date_old", "scheduled_date_new")
     lines = notices.groupBy("snapshot_date", *KEY).agg(
         F.max(F.when(F.col("was_sent"), dates)).alias("sent"),

@@ -22,9 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 0
 ) -> DataFrame:
-    """Read an input table as a stream of its files, oldest first, with its declared schema."""
+    """Read an input table as a stream of its files, oldest first, with its declared schema.
+
+    A batch takes all new files, unless ``files_per_batch`` spreads them over several.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -141,24 +141,24 @@ class WeeklyRiskStream(StreamJob):
 
 
 def stream_line_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Keeps each line's newest state and risk up to date while export rows arrive in any order."""
     job = LineStateStream(spark, output_dir or new_folder(spark, "line-state"))
-    return job.catch_up(stream_table(spark, data_dir, "export_history"))
+    return job.catch_up(stream_table(spark, data_dir, "export_history", files_per_batch))
 
 
 def stream_reschedule_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Emits an event for a rescheduled, at-risk line without waiting for its export to finish."""
     job = RescheduleEventStream(spark, output_dir or new_folder(spark, "reschedule-events"))
-    return job.catch_up(stream_table(spark, data_dir, "export_history"))
+    return job.catch_up(stream_table(spark, data_dir, "export_history", files_per_batch))
 
 
 def stream_weekly_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Keeps running weekly totals of exported and at-risk rows per salesperson."""
     job = WeeklyRiskStream(spark, output_dir or new_folder(spark, "weekly-risk"))
-    return job.catch_up(stream_table(spark, data_dir, "export_history"))
+    return job.catch_up(stream_table(spark, data_dir, "export_history", files_per_batch))

@@ -117,17 +117,18 @@ def load_events(files: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def stream_workbook_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Loads workbooks as they arrive, each once despite resends; returns totals per export day."""
     job = WorkbookStream(spark, output_dir or new_folder(spark, "workbook-stream"))
-    return job.catch_up(stream_table(spark, data_dir, "workbook_files"))
+    return job.catch_up(stream_table(spark, data_dir, "workbook_files", files_per_batch))
 
 
 def stream_overdue_loads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Watches arrivals and the load log, and flags workbooks not consumed within a day."""
     job = OverdueLoadStream(spark, output_dir or new_folder(spark, "overdue-loads"))
-    files = stream_table(spark, data_dir, "workbook_files")
-    return job.catch_up(load_events(files, stream_table(spark, data_dir, "load_log")))
+    files = stream_table(spark, data_dir, "workbook_files", files_per_batch)
+    log = stream_table(spark, data_dir, "load_log", files_per_batch)
+    return job.catch_up(load_events(files, log))
