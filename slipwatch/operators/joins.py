@@ -63,11 +63,12 @@ def lookup(
     facts = checkpoint(facts)
     if fits_broadcast(facts):
         return null_safe_join(rows, F.broadcast(facts), keys, how)
-    hot_keys = checkpoint(_hot_keys(rows, keys))
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    hot_keys = checkpoint(_hot_keys(rows, key_hash))
     parts = F.coalesce("_parts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     split_rows = salted(rows, F.pmod(F.xxhash64(*spread_by), parts))
@@ -75,12 +76,12 @@ def lookup(
     return null_safe_join(split_rows, copied_facts, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The keys worth splitting: at most ``MAX_HOT_KEYS`` rows of two numbers, so safe to broadcast.
 
     A key that happens to share its hash with a hot one is split too, which does no harm.
     """
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
     largest = sizes.where(F.col("count") > ROWS_PER_PART).orderBy(F.desc("count"))
     parts = F.least(F.ceil(F.col("count") / ROWS_PER_PART), F.lit(MAX_PARTS))
     return largest.limit(MAX_HOT_KEYS).select("_key_hash", parts.alias("_parts"))

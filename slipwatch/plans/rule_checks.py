@@ -14,7 +14,7 @@ from slipwatch.operators.diff import NEW, OLD
 from slipwatch.operators.joins import lookup, null_safe_join
 from slipwatch.operators.report import late_pairs
 from slipwatch.schema import FIELDS, KEY, ORDER_LINES, VALUES
-from slipwatch.session import local_frame
+from slipwatch.session import checkpoint, local_frame
 from slipwatch.sources.tables import read_export_pair, read_table
 
 _CASE = ("schedule_changed", "offline_changed", "at_risk")
@@ -85,11 +85,12 @@ def lead_days_sweep(spark: SparkSession, data_dir: str, max_lead_days: int = 30)
     smallest lead and stays in it from there on.
     """
     slack = days_between("offline_date_new", "promised_date")
-    members = F.create_map(
-        *(F.lit("line_count"), F.coalesce("pk", F.lit(""))),
-        *(F.lit("order_count"), F.col("order_no")),
-        *(F.lit("salesperson_count"), F.col("sales_id")),
-    )
+    measures = {
+        "line_count": F.coalesce("pk", F.lit("no order")),
+        "order_count": F.col("order_no"),
+        "salesperson_count": F.col("sales_id"),
+    }
+    members = F.map_from_arrays(F.lit(list(measures)), F.array(*measures.values()))
     entries = (
         late_pairs(read_export_pair(spark, data_dir), lead_days=max_lead_days)
         .select(
@@ -103,18 +104,15 @@ def lead_days_sweep(spark: SparkSession, data_dir: str, max_lead_days: int = 30)
         .count()
     )
     leads = F.explode(F.sequence("enters_at", F.lit(max_lead_days))).alias("lead_days")
-    totals = (
-        entries.select("measure", "count", leads)
-        .groupBy("lead_days")
-        .agg(*(_total_of(name) for name in ("line_count", "order_count", "salesperson_count")))
-    )
+    in_report = entries.select("measure", "count", leads)
+    totals = in_report.groupBy("lead_days").agg(*map(_total_of, measures))
     all_leads = local_frame(spark, zip(range(max_lead_days + 1)), "lead_days bigint")
     return all_leads.join(totals, "lead_days", "left").fillna(0)
 
 
 def order_risk_summary(spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS) -> DataFrame:
     """For each order in today's report, how much of it is at risk and which line is worst."""
-    reported = (
+    reported = checkpoint(
         late_pairs(read_export_pair(spark, data_dir), lead_days=lead_days)
         .where(F.col("order_no").isNotNull())
         .groupBy("order_no")
@@ -122,7 +120,8 @@ def order_risk_summary(spark: SparkSession, data_dir: str, lead_days: int = LEAD
     )
     current = read_table(spark, data_dir, "current_export")
     dates = current.select(*KEY, "row_pos", "promised_date", "offline_date")
-    lines = keep_last(dates, KEY, ["row_pos"])
+    own_rows = lookup(dates, reported.select("order_no"), ["order_no"], spread_by=["row_pos"])
+    lines = keep_last(own_rows, KEY, ["row_pos"])
     risky = at_risk(lead_days=lead_days)
     worst_first = F.struct(
         (-days_late(lead_days=lead_days)).alias("days_early"),

@@ -92,6 +92,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
     assert largest_task_share(number_rows(frame, ["team", "id"])) < 0.25
 
 
+def test_no_row_of_a_hot_key_is_lost_when_the_key_types_differ(spark, as_if_large):
+    frame = spark.range(20_000).withColumn("team", F.least("id", F.lit(3)))
+    table = local_frame(spark, [(1, "cold"), (3, "hot")], "team int, fact string")
+    counts = lookup(frame, table, ["team"], ["id"], "left").groupBy("fact").count()
+    assert_same_rows(counts, [("cold", 1), ("hot", 19_997), (None, 2)])
+
+
 def test_the_broadcast_limit_counts_bytes_and_not_rows(spark):
     def fits(text):
         return fits_broadcast(local_frame(spark, [([text],), (None,)], "texts array<string>"))
