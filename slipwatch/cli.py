@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from slipwatch.catalog import catalog
@@ -19,9 +21,11 @@ from slipwatch.sources.folders import read_workbook_folder
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("slipwatch").setLevel(logging.INFO)
     try:
         options.command(options)
-    except UnreadableExport as problem:
+    except (AnalysisException, UnreadableExport) as problem:
         raise SystemExit(str(problem)) from None
 
 

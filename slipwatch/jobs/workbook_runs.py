@@ -1,7 +1,8 @@
 """The whole job from raw workbooks to reports and outbox, day after day."""
 
+import logging
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from slipwatch.sources.workbooks import (
     load_workbooks,
 )
 
+_log = logging.getLogger(__name__)
+
 # A day's export is made of several files, so its rows are ordered by file first.
 WORKBOOK_LINES = replace(ORDER_LINES, position=("file_id", "row_pos"))
 
@@ -89,14 +92,7 @@ def run_workbook_days(
     loaded = load_workbooks(files, sheet, only=first_copies(prints))
     workbook_errors_table(spark, output_dir).replace(loaded.errors, days)
     receipts.replace(loaded.receipts(prints), days)
-
-    whole_days = (
-        receipts.read(days)
-        .groupBy("snapshot_date")
-        .agg(F.max("arrived_at"), F.bool_and(F.col("outcome") != "failed").alias("readable"))
-        .where("readable")
-    )
-    arrivals = dict(collect_per_day(whole_days.drop("readable")))
+    arrivals = _readable_days(receipts.read(days))
     store.notify_and_promote(loaded.lines, arrivals, baseline, mailing_lists, settings)
     return store.reports.read()
 
@@ -112,6 +108,20 @@ def workbook_daily_runs(
     )
 
 
+def _readable_days(receipts: DataFrame) -> dict[date, datetime]:
+    """The days without a failed file, each with the arrival of its last file."""
+    per_day = receipts.groupBy("snapshot_date").agg(
+        F.max("arrived_at"), F.count_if(F.col("outcome") == "failed")
+    )
+    arrivals = {}
+    for day, arrived_at, failures in collect_per_day(per_day):
+        if failures:
+            _log.warning("Skipping the export of %s: %d unreadable workbook(s)", day, failures)
+        else:
+            arrivals[day] = arrived_at
+    return arrivals
+
+
 def _record_late_files(settled: DataFrame, receipts: DataFrame, output_dir: str) -> None:
     late = checkpoint(settled.drop("content").join(receipts, "file_id", "left_anti"))
     table = PartitionedTable(late.sparkSession, f"{output_dir}/late_files", late.schema.toDDL())

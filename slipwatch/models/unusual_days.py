@@ -72,7 +72,7 @@ def _daily_signals(history: DataFrame) -> DataFrame:
     moved = differs("before.scheduled_date", "scheduled_date")
     counts = (
         steps.where(F.col("previous_export").isNotNull())
-        .groupBy("snapshot_date", "sales_id")
+        .groupBy("snapshot_date", "previous_export", "sales_id")
         .agg(
             F.count_if((kind == "kept") & moved).alias("rescheduled"),
             *(F.count_if(kind == name).alias(name) for name in ("kept", "vanished", "backdated")),
@@ -88,7 +88,9 @@ def _daily_signals(history: DataFrame) -> DataFrame:
         )
         for name, (among, excess, lack) in _SIGNALS.items()
     ]
-    rows = counts.select("snapshot_date", "sales_id", F.inline(F.array(*signals)))
+    elapsed = F.sequence(F.date_add("previous_export", 1), "snapshot_date")
+    weekdays = F.size(F.filter(elapsed, lambda day: F.weekday(day) < 5)).alias("weekdays")
+    rows = counts.select("snapshot_date", "sales_id", weekdays, F.inline(F.array(*signals)))
     return rows.where(F.col("line_count") > 0)
 
 
@@ -97,6 +99,7 @@ def _scored(signals: DataFrame) -> DataFrame:
 
     The arcsine transform gives chance variation the same spread for few lines as for many. Lines
     of one order tend to move together, so scores are also scaled by the salesperson's own spread.
+    After weekdays without an export, as many changes as could have piled up are no surprise.
     Every window holds one row per export day.
     """
     own = Window.partitionBy("sales_id", "signal")
@@ -110,7 +113,9 @@ def _scored(signals: DataFrame) -> DataFrame:
 
     ordinary = F.percent_rank().over(own.orderBy(changed / lines)) <= _ORDINARY_SHARE
     usual_rate = (on_ordinary_days(changed) + 0.5) / (on_ordinary_days(lines) + 1)
-    deviation = 2 * F.sqrt(lines + 0.5) * (angle(changed) - angle(lines * F.col("usual_rate")))
+    piled_up = 1 - F.pow(1 - F.col("usual_rate"), F.col("weekdays"))
+    expected_rate = F.greatest("usual_rate", F.least(changed / lines, piled_up))
+    deviation = 2 * F.sqrt(lines + 0.5) * (angle(changed) - angle(lines * expected_rate))
     return (
         signals.withColumn("ordinary", ordinary)
         .withColumns({"usual_rate": usual_rate, "days": F.count("*").over(own)})

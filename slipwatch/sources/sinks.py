@@ -25,13 +25,16 @@ class PartitionedTable:
         self._by = by
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The whole table or some of its partitions; no rows if nothing was written yet."""
-        if not self._folder.exists():
-            return self._no_rows()
-        rows = self._spark.read.schema(self._schema).parquet(str(self._folder))
+        """The whole table, or some partitions without listing the files of the others."""
+        wanted = set(self.partitions())
         if partitions is not None:
-            rows = rows.where(F.col(self._by).isin(list(partitions)))
-        return rows.select(*self._schema.names)
+            wanted &= set(map(str, partitions))
+        if not wanted:
+            return self._no_rows()
+        root = str(self._folder)
+        reader = self._spark.read.schema(self._schema).option("basePath", root)
+        folders = [f"{root}/{self._by}={value}" for value in sorted(wanted)]
+        return reader.parquet(*folders).select(*self._schema.names)
 
     def partitions(self) -> list[str]:
         """The values, as text, of the partitions that were ever written."""

@@ -1,5 +1,6 @@
 """The store of finished exports, whose manifest names the baseline for the next comparison."""
 
+import logging
 from collections.abc import Mapping
 from datetime import date, datetime
 
@@ -10,6 +11,8 @@ from slipwatch.schema import HISTORY_SCHEMA
 from slipwatch.session import local_frame
 from slipwatch.sources.sinks import PartitionedTable, VersionedTable
 
+_log = logging.getLogger(__name__)
+
 MANIFEST_SCHEMA = (
     "snapshot_seq bigint, snapshot_date date, previous_date date, arrived_at timestamp_ntz, "
     "row_count bigint, is_baseline boolean"
@@ -60,3 +63,4 @@ class SnapshotStore:
             for sequence, (day, previous) in enumerate(zip(days, [None, *days]), start=1)
         ]
         self.manifest.write(local_frame(self._spark, rows, MANIFEST_SCHEMA).coalesce(1))
+        _log.info("The baseline is now the export of %s", days[-1])

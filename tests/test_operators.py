@@ -68,6 +68,14 @@ def test_numbers_restart_in_each_group(frame, rows, either_size):
     assert_same_rows(number_rows(frame, ["score", "id"], by=["team"]), expected)
 
 
+def test_numbers_survive_the_loss_of_all_shuffle_output(spark, frame, as_if_large):
+    numbered = number_rows(frame, ["score", "id"], by=["team"])
+    before = numbered.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(numbered, before)
+
+
 def test_medians_are_exact(spark, rows, either_size):
     varied = [(no, team, score + no % 2) for no, team, score in rows]
     expected = [

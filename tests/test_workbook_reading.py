@@ -89,6 +89,12 @@ def test_rich_text_formulas_blanks_and_cells_without_addresses():
     ]
 
 
+def test_a_long_sheet_comes_through_whole(spark, tmp_path):
+    lines = [line(no, no % 9, order_no=f"訂單{no}" * (no % 4 + 1)) for no in range(12_000)]
+    loaded = load(spark, tmp_path, workbook({"a": sheet(lines)}), workbook({"a": sheet(LINES)}))
+    assert_same_rows(loaded.lines.select(*FIELDS), [tuple(row.values()) for row in lines + LINES])
+
+
 def test_a_sheet_is_chosen_by_position_or_exact_name(spark, tmp_path):
     second_tab = workbook({"notes": [["call back"]], "orders": sheet(LINES)})
     other_name = workbook({"Orders": sheet(LINES)})
