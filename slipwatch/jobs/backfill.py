@@ -45,7 +45,11 @@ def notification_outbox(
     output_dir: str | None = None,
     settings: NoticeSettings = NoticeSettings(),
 ) -> DataFrame:
-    """The messages of every past daily run for every mailing list, written to the outbox."""
+    """The messages of every past daily run for every mailing list, written to the outbox.
+
+    Every list gets the whole report, one message per page. A day with nothing to report and a list
+    without recipients get none.
+    """
     store = NoticeStore(spark, output_dir or new_folder(spark, "outbox"))
     days = read_finished_days(spark, data_dir)
     backfill_reports(read_history(spark, data_dir), days, store, settings.lead_days)

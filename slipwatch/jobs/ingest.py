@@ -51,7 +51,11 @@ def conform_sheets(sheet_rows: DataFrame, output_dir: str) -> DataFrame:
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Loads the first sheet of every workbook into one typed, keyed table of order lines."""
+    """Loads the first sheet of every workbook into one typed, keyed table of order lines.
+
+    Headers are matched exactly and an absent column is null. Line numbers and dates must be numeric
+    cells. An unreadable file gives an error row and no lines.
+    """
     files = read_table(spark, data_dir, "workbook_files")
     return ingest_workbooks(files, output_dir or new_folder(spark, "ingest")).drop("sheet_index")
 
@@ -66,7 +70,11 @@ def workbook_named_sheet(
 
 
 def ingest_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validates all workbooks and lists unreadable files, missing columns and bad cells."""
+    """Validates all workbooks and lists unreadable files, missing columns and bad cells.
+
+    Each of these would otherwise just turn into missing lines or nulls. A bad cell is listed with
+    its row and its stored text.
+    """
     files = read_table(spark, data_dir, "workbook_files")
     days = export_days(files)
     errors = workbook_errors_table(spark, output_dir or new_folder(spark, "ingest"))
@@ -75,6 +83,10 @@ def ingest_errors(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def conform_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Brings text sheets with shuffled, extra or missing columns into the typed, keyed schema."""
+    """Brings text sheets with shuffled, extra or missing columns into the typed, keyed schema.
+
+    A row delivered twice counts once. A number or date that cannot be read becomes null and is
+    counted in ``bad_cells``.
+    """
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
     return conform_sheets(sheet_rows, output_dir or new_folder(spark, "sheets"))

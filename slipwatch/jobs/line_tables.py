@@ -118,7 +118,11 @@ def lines_as_of(versions: DataFrame, day: date) -> DataFrame:
 
 
 def baseline_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merges today's export into yesterday's stored lines, keeping those that left the month."""
+    """Merges today's export into yesterday's stored lines, keeping those that left the month.
+
+    ``action`` is ``inserted``, ``updated``, ``unchanged``, or ``retained`` for a line that today's
+    export no longer holds.
+    """
     output_dir = output_dir or new_folder(spark, "merged-lines")
     upsert_export(read_table(spark, data_dir, "previous_export"), 0, output_dir)
     return upsert_export(read_table(spark, data_dir, "current_export"), 1, output_dir)

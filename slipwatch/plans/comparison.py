@@ -47,7 +47,11 @@ def symmetric_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def added_removed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that entered or left: the rows of the difference whose key occurs there once."""
+    """Lines that entered or left: the rows of the difference whose key occurs there once.
+
+    Most are just the rolling month moving on, so the report never lists them. A key that is in both
+    exports also shows here if all its other rows cancelled.
+    """
     singles = key_versions(read_export_pair(spark, data_dir)).where(F.col("row_count") == 1)
     change_type = F.when(F.col("side") == OLD, "removed").otherwise("added")
     return singles.select("pk", "new.*").select(
@@ -56,7 +60,11 @@ def added_removed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole row before and after for every changed key, whichever fields changed."""
+    """The whole row before and after for every changed key, whichever fields changed.
+
+    Each key gives two rows, ``before`` and ``after``. Unlike ``changed_lines``, this also shows
+    changes of promise, order date and salesperson.
+    """
     changed = key_versions(read_export_pair(spark, data_dir)).where(F.col("row_count") > 1)
     images = changed.unpivot(
         "pk", [F.col("old").alias("before"), F.col("new").alias("after")], "image", "row"
@@ -78,7 +86,11 @@ def pair_schedule_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescheduled_lines(spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS) -> DataFrame:
-    """Every rescheduled line, late or not, with the direction and size of its move."""
+    """Every rescheduled line, late or not, with the direction and size of its move.
+
+    ``movement`` is ``later``, ``earlier``, ``set``, ``cleared``, or ``unscheduled`` if neither day
+    has a date. The ``at_risk`` rows are exactly the lines of the daily report.
+    """
     old, new = F.col("scheduled_date_old"), F.col("scheduled_date_new")
     movement = (
         F.when(new > old, "later")

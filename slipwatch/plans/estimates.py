@@ -24,7 +24,11 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def approx_distinct_lines(
     spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS
 ) -> DataFrame:
-    """Distinct lines and at-risk lines per month and salesperson; only sketches are shuffled."""
+    """Distinct lines and at-risk lines per month and salesperson; only sketches are shuffled.
+
+    A line repeats in every export of its month, so rows say little about workload. Counts are exact
+    for small groups and within a few percent for large ones.
+    """
 
     def distinct(value: Column) -> Column:
         return F.theta_sketch_estimate(F.theta_sketch_agg(value, _SKETCH_BITS))

@@ -30,13 +30,20 @@ _VERDICT_SCHEMA = f"{RUN_SCHEMA}, expected_lines bigint, found_lines bigint, acc
 
 
 def drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history without any copy of a row that is repeated within its export."""
+    """The history without any copy of a row that is repeated within its export.
+
+    These are the rows that a comparison can see. Equal rows of different days do not cancel.
+    """
     history = read_history(spark, data_dir).select("row_pos", "snapshot_date", *FIELDS)
     return keep_unique(history, ["snapshot_date", *FIELDS])
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that repeat within an export, as exact copies or in conflict, and missing keys."""
+    """Keys that repeat within an export, as exact copies or in conflict, and missing keys.
+
+    Nothing upstream enforces the key, and the comparison pairs such rows unreliably. All rows
+    without an order number share the null key.
+    """
     variants = (
         read_history(spark, data_dir)
         .groupBy("snapshot_date", *FIELDS)
@@ -84,7 +91,11 @@ def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tests, day by day, the belief that lines only come and go because the month moves on."""
+    """Tests, day by day, the belief that lines only come and go because the month moves on.
+
+    The belief explains lines that ``aged_out`` or were ``newly_ordered``. Lines that ``vanished``
+    early or appeared ``backdated`` point to cancellations or a faulty export.
+    """
     history = read_history(spark, data_dir)
     days = export_days(history)
     counts = (

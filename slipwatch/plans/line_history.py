@@ -43,7 +43,11 @@ def dedup_keep_none(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail of every changed value, including those that the report never shows."""
+    """An audit trail of every changed value, including those that the report never shows.
+
+    One row per line, day and field, with both values as text. A state is compared with the line's
+    preceding one, however long ago that was.
+    """
 
     def change(field: str) -> tuple[Column, Column]:
         old, new = F.col("before")[field], F.col(field)
@@ -64,7 +68,11 @@ def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_gaps(spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS) -> DataFrame:
-    """Lines that skip exports and return, so that a change can slip past the daily comparison."""
+    """Lines that skip exports and return, so that a change can slip past the daily comparison.
+
+    One row per absence. ``hidden_late_change`` marks a line that came back rescheduled and at risk,
+    of which no report told anybody.
+    """
     history = read_history(spark, data_dir)
     states = daily_states(history, ["promised_date", "scheduled_date", "offline_date"])
     moved = differs(preceding("scheduled_date"), "scheduled_date")
@@ -174,7 +182,10 @@ def risk_episodes(spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS
 
 
 def risk_backlog_trend(spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS) -> DataFrame:
-    """Each salesperson's at-risk lines by day, with the daily change and a seven-day share."""
+    """Each salesperson's at-risk lines by day, with the daily change and a seven-day share.
+
+    ``share_7d`` is the share of at-risk lines over that day and the six calendar days before it.
+    """
     daily = (
         daily_states(read_history(spark, data_dir), _RISK_FIELDS)
         .groupBy("snapshot_date", "sales_id")

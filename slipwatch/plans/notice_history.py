@@ -42,7 +42,12 @@ def week_over_week_late_changes(
 
 
 def daily_run_funnel(spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS) -> DataFrame:
-    """For every daily run, what is left after each stage, and whether a message goes out."""
+    """For every daily run, what is left after each stage, and whether a message goes out.
+
+    It explains a surprisingly long or short report. Rows that differ belong to ``single_keys``
+    (added or removed) or to ``changed_keys``; those narrow to ``paired``, ``rescheduled`` and
+    ``reported``.
+    """
     runs = comparisons(read_finished_days(spark, data_dir))
     stacked = stack_history(read_history(spark, data_dir), runs)
     sizes = stacked.groupBy(*RUN).agg(
@@ -150,7 +155,11 @@ def notice_cooldown(
 def salesperson_notice_rollup(
     spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS
 ) -> DataFrame:
-    """Past notices by month and salesperson, with monthly totals and always one overall total."""
+    """Past notices by month and salesperson, with monthly totals and always one overall total.
+
+    ``rollup_level`` tells a total from the group of lines without a salesperson. Lines and orders
+    count once per group however often they were reported, and the median is exact.
+    """
     notices = _past_notices(spark, data_dir, lead_days).select(
         F.trunc("snapshot_date", "month").alias("month_start"),
         "sales_id",

@@ -57,7 +57,11 @@ def change_case_counts(spark: SparkSession, data_dir: str, lead_days: int = LEAD
 def unreported_late_lines(
     spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS
 ) -> DataFrame:
-    """The report's blind spots: today's at-risk rows that nobody is told about, and why."""
+    """The report's blind spots: today's at-risk rows that nobody is told about, and why.
+
+    ``reason`` is the first that applies: a ``null_key`` or ``repeated_key``, a ``new_line``,
+    ``context_changed``, or a line that ``became_late`` or is ``still_late`` with no new schedule.
+    """
     stacked = read_export_pair(spark, data_dir)
     risky_today = (F.col("side") == NEW) & at_risk(lead_days=lead_days)
     reason = (
@@ -111,7 +115,11 @@ def lead_days_sweep(spark: SparkSession, data_dir: str, max_lead_days: int = 30)
 
 
 def order_risk_summary(spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS) -> DataFrame:
-    """For each order in today's report, how much of it is at risk and which line is worst."""
+    """For each order in today's report, how much of it is at risk and which line is worst.
+
+    One reported line may be the only problem of its order or one of many. A line's last row in
+    today's export counts, and of equally late lines the lowest number is the worst.
+    """
     reported = checkpoint(
         late_pairs(read_export_pair(spark, data_dir), lead_days=lead_days)
         .where(F.col("order_no").isNotNull())

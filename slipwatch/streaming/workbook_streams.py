@@ -127,7 +127,11 @@ def stream_workbook_ingest(
 def stream_overdue_loads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
-    """Watches arrivals and the load log, and flags workbooks not consumed within a day."""
+    """Watches arrivals and the load log, and flags workbooks not consumed within a day.
+
+    One row per file, with the first ``done`` entry in the 24 hours after its arrival. A file is
+    ``overdue`` until such an entry is seen, even if it has only just come.
+    """
     job = OverdueLoadStream(spark, output_dir or new_folder(spark, "overdue-loads"))
     files = stream_table(spark, data_dir, "workbook_files", files_per_batch)
     log = stream_table(spark, data_dir, "load_log", files_per_batch)
