@@ -5,6 +5,7 @@ their day, so a rerun writes them again instead of adding to them. The manifest
 it lists a day, the old baseline stands.
 """
 
+import logging
 from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
@@ -21,6 +22,8 @@ from slipwatch.sources.sinks import PartitionedTable
 from slipwatch.sources.snapshots import SnapshotStore
 from slipwatch.sources.tables import conform, read_table
 
+_log = logging.getLogger(__name__)
+
 
 class NoticeStore:
     """The daily job's folder: ``reports/``, ``outbox/`` and the store of compared exports."""
@@ -40,6 +43,10 @@ class NoticeStore:
         messages = compose_messages(self.reports.read(days), mailing_lists, settings)
         self.outbox.replace(messages, days)
 
+    def messages_of(self, day: date) -> DataFrame:
+        """One day's messages, as stored in the outbox."""
+        return self.outbox.read([day]).drop("snapshot_date")
+
     def notify_and_promote(
         self,
         history: DataFrame,
@@ -81,21 +88,23 @@ def run_daily_notice(
     """
     store = NoticeStore(current.sparkSession, output_dir, roles)
     consumed = store.snapshots.consumed_days()
-    if run_date not in consumed:
-        baseline = None
-        if previous is None:
-            baseline = max((day for day in consumed if day < run_date), default=None)
-            previous = store.snapshots.exports.read([baseline] if baseline else [])
-        previous, current = (conform(rows, store.export_schema) for rows in (previous, current))
-        report = late_report(stack(previous, current), roles=roles, lead_days=settings.lead_days)
-        store.reports.replace_one(
-            report.withColumn("baseline_date", F.lit(baseline).cast("date")), run_date
-        )
-        store.post_messages([run_date], mailing_lists, settings)
-        store.snapshots.promote(
-            current.withColumn("snapshot_date", F.lit(run_date)), {run_date: datetime.now()}
-        )
-    return store.outbox.read([run_date]).drop("snapshot_date")
+    if run_date in consumed:
+        _log.info("The export of %s was consumed before; its messages stand", run_date)
+        return store.messages_of(run_date)
+
+    baseline = None
+    if previous is None:
+        baseline = max((day for day in consumed if day < run_date), default=None)
+        previous = store.snapshots.exports.read([baseline] if baseline else [])
+    previous, current = (conform(rows, store.export_schema) for rows in (previous, current))
+    report = late_report(stack(previous, current), roles=roles, lead_days=settings.lead_days)
+    report = report.withColumn("baseline_date", F.lit(baseline).cast("date"))
+    dated_export = current.withColumn("snapshot_date", F.lit(run_date))
+
+    store.reports.replace_one(report, run_date)
+    store.post_messages([run_date], mailing_lists, settings)
+    store.snapshots.promote(dated_export, {run_date: datetime.now()})
+    return store.messages_of(run_date)
 
 
 def daily_notice_run(

@@ -16,7 +16,7 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 ROWS_PER_PART = 1_000
 MAX_PARTS = 16_384
 
-# This many of the largest keys are split. Any other then holds under 1/100,000 of the rows.
+# At most this many keys are split. Any other fits one part or holds under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
 
 
@@ -64,7 +64,7 @@ def lookup(
     if fits_broadcast(facts):
         return null_safe_join(rows, F.broadcast(facts), keys, how)
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    hot_keys = checkpoint(_hot_keys(rows, key_hash))
+    hot_keys = _hot_keys(rows, key_hash)
     parts = F.coalesce("_parts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -82,6 +82,7 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     A key that happens to share its hash with a hot one is split too, which does no harm.
     """
     sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
-    largest = sizes.where(F.col("count") > ROWS_PER_PART).orderBy(F.desc("count"))
-    parts = F.least(F.ceil(F.col("count") / ROWS_PER_PART), F.lit(MAX_PARTS))
-    return largest.limit(MAX_HOT_KEYS).select("_key_hash", parts.alias("_parts"))
+    large = checkpoint(sizes.where(F.col("count") > ROWS_PER_PART))
+    total = large.agg(F.sum("count")).first()[0] or 0
+    parts = F.least(F.ceil(F.col("count") / ROWS_PER_PART), F.lit(MAX_PARTS)).alias("_parts")
+    return large.where(F.col("count") > total / MAX_HOT_KEYS).select("_key_hash", parts)

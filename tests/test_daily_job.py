@@ -13,6 +13,7 @@ from slipwatch.operators.report import PageStyle
 from slipwatch.plans.daily_report_sql import LATE_CHANGES_SQL
 from slipwatch.sources.snapshots import SnapshotStore
 from slipwatch.sources.tables import read_table
+from slipwatch.streaming.notice_stream import incremental_late_changes
 from tests.support import brute_force
 from tests.support.checks import assert_same_rows, run_sql, stopped_after_writing
 from tests.support.tables import export, history, line, march, markers, read_rows, write_tables
@@ -122,6 +123,19 @@ def test_a_backfill_rerun_replaces_each_day_also_by_an_empty_one(spark, tmp_path
     assert_same_rows(spark.read.parquet(f"{output}/reports").select("snapshot_date"), [[march(4)]])
 
 
+def test_the_live_job_carries_on_from_a_backfill(spark, tmp_path):
+    output = str(tmp_path / "out")
+    exports = {march(1): [line(1, 0)], march(4): [line(1, 2)]}
+    past = history_dir(tmp_path / "past", exports)
+    notification_outbox(spark, past, output)
+    snapshot_promote(spark, past, output)
+
+    live = history_dir(tmp_path / "live", {march(5): [line(1, 4)]})
+    reports = incremental_late_changes(spark, live, output).select("snapshot_date", "baseline_date")
+    assert_same_rows(reports, [(march(4), march(1)), (march(5), march(4))])
+    assert NoticeStore(spark, output).outbox.read().count() == 2
+
+
 def test_finished_exports_are_stored_unchanged_and_only_once(spark, messy_dir, tmp_path):
     snapshot_promote(spark, messy_dir, str(tmp_path))
     finished = "FROM export_history SEMI JOIN export_markers USING (snapshot_date)"
