@@ -20,7 +20,7 @@ from slipwatch.operators.timeline import (
     transitions,
 )
 from slipwatch.schema import EXPORT_SCHEMA, FIELDS, KEY, LINE_SCHEMA, VALUES
-from slipwatch.session import local_frame, new_folder
+from slipwatch.session import checkpoint, local_frame, new_folder
 from slipwatch.sources.sinks import PartitionedTable, VersionedTable
 from slipwatch.sources.tables import conform, read_finished_days, read_history, read_table
 
@@ -138,9 +138,10 @@ def line_change_feed(
     output_dir = output_dir or new_folder(spark, "change-feed")
     days = read_finished_days(spark, data_dir)
     steps = transitions(read_history(spark, data_dir), days)
-    changes = steps.where(F.col("change_type") != "unchanged")
+    changes = checkpoint(steps.where(F.col("change_type") != "unchanged").drop("before"))
     feed = PartitionedTable(spark, f"{output_dir}/changes", CHANGE_FEED_SCHEMA)
-    feed.replace(changes.hint("rebalance", "snapshot_date"), days)
+    # Ranges give a quiet day one file and spread a busy one over many tasks.
+    feed.replace(changes.repartitionByRange("snapshot_date", *KEY), days)
     return feed.read(days)
 
 
