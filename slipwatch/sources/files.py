@@ -21,6 +21,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The full address with its scheme, percent-encoded, for readers other than Spark."""
+        return self._storage.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._storage.exists(self._path)
