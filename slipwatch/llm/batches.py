@@ -40,7 +40,7 @@ def blocks_of(batches: Batches, size: int) -> Iterator[pa.Table]:
 
 
 def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Regroup batches sorted by numeric ``keys`` into tables of uncut groups, with their offsets."""
+    """Regroup batches sorted by numeric ``keys`` into tables of uncut groups, with offsets."""
     held = []
     for batch in filter(len, batches):
         table = pa.Table.from_batches([*held, batch])

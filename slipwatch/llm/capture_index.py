@@ -28,13 +28,16 @@ CAPTURE_SCHEMA = "page_id bigint, url string, file string, offset bigint, length
 _PART_SCHEMA = "first string, last string, blocks string, directory string, directory_bytes bigint"
 
 # The scheme and user, if any; then the host, the port, the path and the query, before any fragment.
-_URL = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
+_URL = (
+    r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"([^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
+)
 
 _LAST_CHARACTER = "\U0010ffff"
 
 
 def url_key(url: ColumnOrName) -> Column:
-    """Turn ``https://www.a.org/b?y=2&x=1#c`` into ``org,a)/b?x=1&y=2``, so that sites sort together.
+    """Turn ``https://www.a.org/b?y=2&x=1#c`` into ``org,a)/b?x=1&y=2``, so sites sort together.
 
     Case, scheme, user, ``www``, ports 80 and 443, the order of parameters and the fragment are
     ignored. Any string has a key; that of a null or empty one is ``)/``.

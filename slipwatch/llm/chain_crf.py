@@ -71,7 +71,8 @@ def fit_chain_crf(
     def gradient(parameters: np.ndarray) -> np.ndarray:
         evidence = (design @ parameters[4:]).clip(-_MOST_EVIDENCE, _MOST_EVIDENCE)
         transitions = parameters[:4].reshape(2, 2)
-        told = forward_backward(np.where(supervised, labelled, evidence), transitions, lines.offsets)
+        clamped = np.where(supervised, labelled, evidence)
+        told = forward_backward(clamped, transitions, lines.offsets)
         free = forward_backward(evidence, transitions, lines.offsets)
         return np.append(told[1] - free[1], (told[0] - free[0]) @ design) - penalties * parameters
 

@@ -49,7 +49,7 @@ def whole_row() -> Column:
 
 
 def unpack_row(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-    """The fields of ``row`` and the ``results``. A result takes the place of a field of its name."""
+    """The fields of ``row`` and the ``results``. A result replaces a field of its name."""
     fields = rows.schema["row"].dataType.names
     columns = {name.lower(): F.col("row")[name].alias(name) for name in fields}
     columns |= {name.lower(): result.alias(name) for name, result in results.items()}

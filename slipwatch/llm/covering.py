@@ -4,8 +4,8 @@ The code's 4,096 words cover all 23-bit words perfectly: each is within 3 bits o
 home. A word's neighbours within ``t`` bits therefore have their homes within ``3 + t`` bits of it.
 See Afrati et al., "Anchor-Points Algorithms for Hamming and Edit Distances Using MapReduce", 2014.
 
-A fingerprint is read as up to three such words, and an anchor has a code word for each. Every further
-block gives 4,096 times the anchors for about five times the copies.
+A fingerprint is read as up to three such words, and an anchor has a code word for each. Every
+further block gives 4,096 times the anchors for about five times the copies.
 """
 
 import numpy as np
@@ -18,7 +18,7 @@ _CHECK_BITS = BLOCK_BITS - MESSAGE_BITS
 # The generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 _GENERATOR = 0b110001110101
 
-# Comparing with this many fingerprints costs about as much as shuffling the copies of one more block.
+# Comparing with this many fingerprints costs as much as shuffling the copies of one more block.
 _HOMES_PER_ANCHOR = 1000
 
 

@@ -37,7 +37,7 @@ class PriceList:
 
 
 def count_events(texts: DataFrame, find_events: EventFinder, event_type: str) -> DataFrame:
-    """Each distinct ``event``, its ``uses`` in all texts and its ``count`` where ``learn`` is true."""
+    """Each ``event``, its ``uses`` in all texts and its ``count`` where ``learn`` is true."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows, chunk in text_chunks(batches):

@@ -32,8 +32,8 @@ def score_predictability(
     - ``base_score``: the log10 probability of its ``n_tokens`` tokens, which are its words and one
       end, from their counts plus ``smoothing``. ``n_known`` of them are among the ``train_tokens``.
 
-    A null text is empty and has only its end. A null ``learn_from`` is false. Repeated rows are each
-    learned and scored. With nothing to learn from, all bytes are equally likely and the base is 0.
+    A null text is empty and has only its end. A null ``learn_from`` is false. Repeated rows are
+    each learned and scored. With nothing to learn, all bytes are equally likely and the base is 0.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}")

@@ -1,4 +1,4 @@
-"""A positional inverted index, searched for phrases by intersecting lists from the rarest term on."""
+"""A positional inverted index, searched by intersecting lists from the rarest term on."""
 
 from dataclasses import dataclass
 
@@ -26,7 +26,7 @@ def terms_of(text: ColumnOrName) -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """A stored table with a row per occurrence: ``term``, document ``key`` and word ``position``."""
+    """A stored row per occurrence: ``term``, document ``key`` and word ``position``."""
 
     postings: DataFrame
 

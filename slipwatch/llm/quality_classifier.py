@@ -54,9 +54,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: ChainCrf) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and its ``line_scores``.
 
-    A line that holds a word is scored by its forward-backward marginal of being good. The document's
-    score is the mean of these, weighted by length in bytes. A null or wordless text has no lines
-    and scores 0. Each row is scored on its own, and nothing is shuffled.
+    A line that holds a word is scored by its forward-backward marginal of being good. The
+    document's score is the mean of these, weighted by length in bytes. A null or wordless text has
+    no lines and scores 0. Each row is scored on its own, and nothing is shuffled.
     """
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Each operator with production settings on its whole table, summed up in columns fit for audits."""
+"""Each operator with production settings on its whole table, summed up for audits."""
 
 import os
 
@@ -66,7 +66,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word runs of benchmark items, and which items."""
+    """How many of each document's words lie in ten-word runs of which benchmark items."""
     docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark, BENCHMARK_WINDOW).select(
         "doc_id",
@@ -118,7 +118,7 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, whether it is too short or repetitive, and the rules that it breaks."""
+    """Each document's counts, whether it is too short or repetitive, and the rules it breaks."""
     n_words = F.col("n_words")
     base_failed = (n_words < 20) | (100 * F.col("n_repeat_words") > 30 * n_words)
     return assess_quality(read_corpus(spark, data_dir, "documents")).select(

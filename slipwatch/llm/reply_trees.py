@@ -35,7 +35,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
     The result has ``tree_id``, ``branch`` (its rank from 1), ``branch_score`` (the mean along the
-    path), ``turn`` (from 0), ``role`` and ``text``. Ties go to the longer path, then the lower leaf.
+    path), ``turn`` (from 0), ``role`` and ``text``. Longer paths, then lower leaves, win ties.
 
     A message whose parent is null or missing is a root. One on or below a cycle is on no path. A
     null score is 0, a null tree is a tree like any other, and nothing can reply to a null id. Of
@@ -63,7 +63,7 @@ def _node(message_id: str) -> Column:
 
 
 def _first_level(links: DataFrame) -> DataFrame:
-    """Each ``node``, the ancestor ``above`` it, and the ``length`` and ``total`` score in between."""
+    """Each ``node``, the ancestor ``above`` it, and the ``length`` and ``total`` score between."""
     nodes = links.select(
         _node("message_id").alias("node"),
         F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("parent"),

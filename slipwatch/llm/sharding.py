@@ -70,7 +70,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
-    """Write a new table with a folder per shard, whose files hold its rows in the order of slots."""
+    """Write a new table with a folder per shard, whose files hold its rows in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(location)
 

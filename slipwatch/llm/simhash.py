@@ -75,7 +75,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, blocks: int) -> Da
     """Links that connect distinct values of ``fingerprint`` just as all close pairs would.
 
     Each fingerprint resides at its home anchor and visits the anchors where a neighbour could
-    reside. Close pairs are reduced to stars where they are found, so a crowd yields no list of pairs.
+    reside. Close pairs are reduced to stars where they are found, so a crowd yields few links.
     """
     anchors = GolayAnchors(max_distance, blocks)
 
@@ -144,9 +144,8 @@ def _simhash(texts: pa.StringArray, shingle_words: int) -> np.ndarray:
 
 def _with_components(prints: DataFrame, max_distance: int, blocks: int | None) -> DataFrame:
     """Add ``component_id``, and the component's ``root`` fingerprint unless the row is alone."""
-    distinct = settle(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    )
+    copies = prints.groupBy("fingerprint")
+    distinct = settle(copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
     links = hamming_links(distinct, max_distance, blocks or blocks_for(distinct.count()))
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     shared = settle(
@@ -161,7 +160,7 @@ def _with_components(prints: DataFrame, max_distance: int, blocks: int | None) -
 
 
 def _tiled(copies: DataFrame) -> DataFrame:
-    """Cut crowded anchors into a grid, in which each resident meets each visitor in one ``tile``."""
+    """Cut crowded anchors into grids, where each resident meets each visitor in one ``tile``."""
     grids = copies.groupBy("anchor").agg(
         F.ceil(F.count_if("resides") / TILE_RESIDENTS).alias("height"),
         F.ceil(F.count_if(~F.col("resides")) / TILE_VISITORS).alias("width"),

@@ -136,7 +136,7 @@ def _without(text: Column, spans: Column) -> Column:
     def between_spans(words: Column) -> Column:
         starts = F.array_prepend(spans["stop"], 0)
         stops = F.array_append(spans["start"], F.size(words))
-        parts = F.zip_with(starts, stops, lambda start, stop: F.slice(words, start + 1, stop - start))
+        parts = F.zip_with(starts, stops, lambda at, stop: F.slice(words, at + 1, stop - at))
         return F.concat_ws("", F.flatten(parts))
 
     return let(F.regexp_extract_all(text, F.lit(f"[^{space}]+[{space}]*"), 0), between_spans)

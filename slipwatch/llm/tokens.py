@@ -114,7 +114,7 @@ class _WordMemory:
         return self._ids.take(places)
 
     def _learn(self, words: pa.StringArray) -> Iterator[pa.ListArray]:
-        """Tokenize many words per call, divided by a marker, unless one of them holds the marker."""
+        """Tokenize many words per call, divided by a marker, unless one holds that marker."""
         for start in range(0, len(words), _WORDS_PER_CALL):
             group = words[start : start + _WORDS_PER_CALL].to_pylist()
             divided = f" {_WORD_DIVIDER} ".join(chain(group, [""]))

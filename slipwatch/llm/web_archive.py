@@ -64,7 +64,8 @@ class WebArchive:
                 yield pa.RecordBatch.from_pylist(captures, schema)
 
         planned = _with_originals(pages, min_revisit_bytes)
-        write_index(settle(planned.mapInArrow(write_files, CAPTURE_SCHEMA)), self._index, block_lines)
+        captures = settle(planned.mapInArrow(write_files, CAPTURE_SCHEMA))
+        write_index(captures, self._index, block_lines)
 
     def captures(self, urls: DataFrame, match: str = "exact") -> DataFrame:
         """Where the records of a column ``url`` are stored; see ``find_captures``."""

@@ -13,8 +13,10 @@ def prose(n_words, seed):
     draw = random.Random(seed)
 
     def word(at):
+        if at % 3 == 0:
+            return draw.choice(["the", "of", "and"])
         invented = "".join(draw.choices(["ka", "lo", "mé", "ni", "sta", "ur", "vo", "ther"], k=3))
-        return draw.choice(["the", "of", "and"]) if at % 3 == 0 else invented + "." * (at % 12 == 11)
+        return invented + "." * (at % 12 == 11)
 
     return " ".join(map(word, range(n_words)))
 

@@ -36,7 +36,8 @@ def assert_round_trip(spark, turns_in_order):
 
 
 def test_sample_reads_back(spark, sample_rows):
-    assert_round_trip(spark, sorted(sample_rows("conversations", "conv_id", "turn", "role", "text")))
+    turns = sample_rows("conversations", "conv_id", "turn", "role", "text")
+    assert_round_trip(spark, sorted(turns))
 
 
 def test_odd_turns_read_back(spark, as_if_large):
@@ -84,7 +85,7 @@ def test_the_best_branch_is_formatted_with_a_mask_on_the_assistant(spark):
 def test_branches_equal_walking_up_from_every_leaf(spark):
     draw, rows, expected = random.Random(5), [], []
     for tree in range(6):
-        parents = {0: None} | {node: draw.randrange(max(0, node - 4), node) for node in range(1, 30)}
+        parents = {0: None} | {no: draw.randrange(max(0, no - 4), no) for no in range(1, 30)}
         scores = {node: float(draw.randrange(3)) for node in parents}
         rows += [(tree, node, parents[node], "user", str(node), scores[node]) for node in parents]
         ranked = []

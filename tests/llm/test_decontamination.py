@@ -50,7 +50,8 @@ def test_odd_rows_match_scanning_every_window(spark, rows):
 
 def test_only_rows_whose_own_text_is_hit_go(spark):
     rows = rows_with_odd_ids()
-    clean = [row for row, found in zip(rows, brute_force.contamination(rows, ITEMS)) if not found[2]]
+    hits = [n_hit for _, _, n_hit, _ in brute_force.contamination(rows, ITEMS)]
+    clean = [row for row, n_hit in zip(rows, hits) if not n_hit]
     assert len(clean) == 3
     kept = drop_contaminated(documents(spark, rows), benchmark(spark))
     assert_same_rows(kept, documents(spark, clean))
@@ -68,8 +69,8 @@ def test_spans_merge_overlapping_and_nested_matches(spark):
 
 
 def test_a_stored_index_answers_exact_and_proximity_searches(spark, tmp_path):
-    texts = ["the rare red fox", "the rare, old red fox", "the red rare fox", "rare the x x red fox"]
-    docs = documents(spark, enumerate([*texts, "the red fox the red fox"]))
+    texts = ["the rare red fox", "the rare, old red fox", "the red rare fox"]
+    docs = documents(spark, enumerate([*texts, "rare the x x red fox", "the red fox the red fox"]))
     PositionalIndex.build(docs, F.col("doc_id"), str(tmp_path / "index"))
     index = PositionalIndex.open(spark, str(tmp_path / "index"))
     phrase = [(7, ["the", "rare", "red", "fox"])]

@@ -13,7 +13,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from slipwatch.llm import queries
-from slipwatch.llm.packing import Capacity, assemble_sequences, best_fit, pack_documents, pack_pieces
+from slipwatch.llm.packing import (
+    Capacity,
+    assemble_sequences,
+    best_fit,
+    pack_documents,
+    pack_pieces,
+)
 from slipwatch.session import local_frame
 from tests.llm.made_up import documents, odd_documents
 from tests.support.checks import assert_same_rows
@@ -43,7 +49,8 @@ def checked_sequences(packed, size):
 
 
 def assert_packs(packed, rows):
-    expected = [(*of, zlib.crc32(ids)) for *of, ids in expected_pieces(rows, tokenizer_file(), 2048)]
+    pieces = expected_pieces(rows, tokenizer_file(), 2048)
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in pieces]
     assert_same_rows([piece[:5] for piece in packed], expected)
     fewest = math.ceil(sum(piece.length for piece in packed) / 2048)
     assert len(checked_sequences(packed, 2048)) <= math.ceil(1.005 * fewest)

@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from slipwatch.llm import queries
-from slipwatch.llm.quality_rules import DEFAULT_RULES, Rule, assess_quality, filter_by_rules, verdict
+from slipwatch.llm.quality_rules import (
+    DEFAULT_RULES,
+    Rule,
+    assess_quality,
+    filter_by_rules,
+    verdict,
+)
 from tests.llm import brute_force
 from tests.llm.made_up import documents, prose
 from tests.support.checks import assert_same_rows

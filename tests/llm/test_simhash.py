@@ -55,7 +55,8 @@ def test_one_of_repeated_rows_stays_and_unlike_texts_of_one_id_all_stay(spark):
 @pytest.mark.parametrize("blocks", [1, 2, 3])
 def test_every_neighbour_is_met_at_the_higher_of_the_two_homes(blocks):
     anchors, draw = GolayAnchors(3, blocks), random.Random(blocks)
-    masks = [sum(1 << bit for bit in bits) for n in (1, 2, 3) for bits in combinations(range(64), n)]
+    single_bits = [1 << bit for bit in range(64)]
+    masks = [sum(bits) for n in (1, 2, 3) for bits in combinations(single_bits, n)]
     for centre in (0, 2**64 - 1, draw.getrandbits(64), draw.getrandbits(64)):
         (home,), _, visited = anchors.visits(signed([centre]))
         homes, index, theirs = anchors.visits(signed(centre ^ m for m in draw.sample(masks, 3000)))

@@ -74,8 +74,8 @@ def test_files_can_be_read_from_start_to_end_without_the_index(spark, tmp_path):
                 records.append(dict(re.findall(r"(.*?): (.*)\r\n", head)))
                 stream.read(int(records[-1]["Content-Length"]))
                 assert stream.read(4) == b"\r\n\r\n"
-    responses = {fields["WARC-Record-ID"] for fields in records if fields["WARC-Type"] == "response"}
-    referred = [fields["WARC-Refers-To"] for fields in records if fields["WARC-Type"] == "revisit"]
+    responses = {head["WARC-Record-ID"] for head in records if head["WARC-Type"] == "response"}
+    referred = [head["WARC-Refers-To"] for head in records if head["WARC-Type"] == "revisit"]
     assert len(records) == len(ODD_PAGES) and len(referred) == 3 and set(referred) <= responses
 
 
@@ -87,7 +87,8 @@ def test_lookups_by_url_prefix_and_domain_across_blocks_and_parts(spark, tmp_pat
     archive.write(pages(spark, rows), block_lines=7)
 
     def found(*values, match="exact"):
-        return sorted(row.page_id for row in archive.captures(urls(spark, *values), match).collect())
+        captures = archive.captures(urls(spark, *values), match)
+        return sorted(row.page_id for row in captures.collect())
 
     assert found("https://WWW.a.example/8#top", "a.example/8", "a.example/9", "zz.example") == [8]
     assert found("http://hot.example") == list(range(200, 350))
