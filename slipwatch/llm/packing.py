@@ -53,15 +53,17 @@ def pack_documents(
     by_word: bool = False,
     keep_ids: bool = True,
 ) -> DataFrame:
-    """Tokenize and pack: the rows of ``token_pieces`` with ``sequence_id`` and ``offset``.
+    """The rows of ``token_pieces`` with a checksum ``ids_crc32``, ``sequence_id`` and ``offset``.
 
-    Without ``keep_ids`` the ids are replaced by their checksum ``ids_crc32`` before anything is
-    shuffled. That plans a packing for a loader which tokenizes for itself.
+    A null or empty text is a piece of one end token. Rows with repeated or null ids are all packed,
+    and of equally good sequences a piece takes the older. Without ``keep_ids`` the ids are dropped
+    before anything is shuffled, which plans a packing for a loader that tokenizes for itself.
     """
     pieces = token_pieces(docs, tokenizer_file, end_id, capacity.tokens, by_word)
-    if not keep_ids:
-        pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces, capacity, expected_pieces=docs.count())
+    described, ids = [*pieces.drop("ids").columns, "ids_crc32"], ["ids"] if keep_ids else []
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*described, *ids)
+    packed = pack_pieces(pieces, capacity, expected_pieces=docs.count())
+    return packed.select(*described, "sequence_id", "offset", *ids)
 
 
 def pack_pieces(

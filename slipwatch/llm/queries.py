@@ -30,14 +30,16 @@ GOOD_FROM_SCORE = 0.7
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return plan_sequences(read_corpus(spark, data_dir, "documents"))
+    return pack_for_training(read_corpus(spark, data_dir, "documents"), keep_ids=False)
 
 
-def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_for_training(
+    docs: DataFrame, keep_ids: bool = True, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack with the production tokenizer, found in ``tokenizer_dir`` or else ``$TOKENIZER_DIR``."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     capacity = Capacity(tokens=SEQUENCE_TOKENS)
-    return pack_documents(docs, file, END_ID, capacity, by_word=True, keep_ids=False)
+    return pack_documents(docs, file, END_ID, capacity, by_word=True, keep_ids=keep_ids)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

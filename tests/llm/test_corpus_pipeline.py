@@ -54,6 +54,7 @@ def test_each_stage_catches_its_case_and_a_stopped_run_resumes(spark, tmp_path):
     assert brute_force.words(kept[-1][6]) == [*prose(90, 6).split(), "six"]
     assert kept[-1][7] == f"seven {prose(90, 7)}"
     assert {row.doc_id for row in packed.collect()} == {1, 3, 6, 7}
+    assert all(len(row.ids) == 4 * row.length for row in packed.collect())
     assert not list(Path(shared_folder(spark)).glob("scratch-*"))
 
 

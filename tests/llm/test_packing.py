@@ -62,14 +62,14 @@ def test_sample_is_packed_whole_into_nearly_the_fewest_sequences(spark, sample_d
 
 
 def test_word_by_word_gives_the_ids_of_whole_texts(spark, rows):
-    assert_packs(queries.plan_sequences(documents(spark, rows)).collect(), rows)
+    assert_packs(queries.pack_for_training(documents(spark, rows)).collect(), rows)
 
 
 def test_sequences_hold_the_ids_of_a_tokenizer_that_keeps_white_space(spark):
     rows, file = odd_documents(), tokenizer_file("byte_bpe_50k.json")
     packed = pack_documents(documents(spark, rows), file, 0, Capacity(tokens=64))
     pieces = packed.collect()
-    assert_same_rows([piece[:5] for piece in pieces], expected_pieces(rows, file, 64))
+    assert_same_rows([(*piece[:4], piece.ids) for piece in pieces], expected_pieces(rows, file, 64))
     expected = [
         (number, b"".join(p.ids for p in held), [p.doc_id for p in held], [p.length for p in held])
         for number, held in checked_sequences(pieces, 64).items()
