@@ -42,8 +42,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each piece of each row in a sequence. A null or empty text is one end token."""
-    return queries.plan_sequences(docs)
+    """Place each row's token ids in training sequences. A null or empty text is one end token."""
+    return queries.pack_for_training(docs)
 
 
 STAGES = [
