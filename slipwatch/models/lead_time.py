@@ -23,7 +23,7 @@ TRAIN_BEFORE = date(2024, 2, 1)
 # Orders are banded by doublings of their line count: 1, 2-3, 4-7, ... and 32 or more.
 _SIZE_BANDS = 6
 
-# Lead times beyond this many days come from placeholder or mistyped dates.
+# Lead times beyond this many days come from placeholder or mistyped dates, and are clipped to it.
 _PLAUSIBLE_DAYS = 180
 
 
@@ -42,11 +42,12 @@ class LeadTimeModel:
         bounded memory. Sizes and salespeople are then fitted in turn to these medians. A median's
         weight levels off, so that one huge order cannot speak for its salesperson.
         """
+        hours = F.rint(clipped(F.col("actual_days"), -_PLAUSIBLE_DAYS, _PLAUSIBLE_DAYS) * 24)
         medians = checkpoint(
-            lines.where(F.abs("actual_days") <= _PLAUSIBLE_DAYS)
+            lines.where(F.col("actual_days").isNotNull())
             .groupBy("sales_id", _size_band().alias("band"))
             .agg(
-                (F.median(F.rint(F.col("actual_days") * 24)) / 24).alias("days"),
+                (F.median(hours) / 24).alias("days"),
                 (F.count("*") / (F.count("*") + 10)).alias("weight"),
             )
         )

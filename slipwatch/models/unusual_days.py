@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slipwatch.functions.columns import clipped, differs
+from slipwatch.functions.columns import differs
 from slipwatch.operators.calendar import export_days
 from slipwatch.operators.timeline import transitions, turnover_kind
 from slipwatch.session import checkpoint
@@ -12,18 +12,19 @@ from slipwatch.sources.tables import read_history
 # What each signal counts, among which lines, and what an excess or a lack of it is called.
 _SIGNALS = {
     "rescheduled": ("kept", "mass_replanning", "no_replanning"),
+    "offline_moved": ("kept", "mass_replanning", "no_replanning"),
     "vanished": ("kept + vanished", "lines_missing", None),
     "backdated": ("kept + backdated", "lines_reappeared", None),
 }
 
-# A salesperson's quietest days, up to this share, define the usual rate.
+# The quietest days, up to this share, define the usual rate.
 _ORDINARY_SHARE = 0.8
 
-# With fewer days of history than this, nothing is flagged.
-_MIN_DAYS = 5
+# The team's usual rate counts towards a salesperson's as if it were this many of their own lines.
+_TEAM_LINES = 20
 
-# A score counts for the team only up to here, so that one salesperson cannot speak for it.
-_MAX_VOTE = 3
+# A measured spread is trusted half-way once it rests on this many other days.
+_TRUSTED_DAYS = 4
 
 # Turns a median absolute deviation into a standard deviation.
 _MAD_SCALE = 1.4826
@@ -32,23 +33,22 @@ _MAD_SCALE = 1.4826
 def unusual_change_days(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
     """Learns each salesperson's normal daily changes and flags the days that stand out.
 
-    One row per salesperson and export day but the first. Three signals are watched: lines
-    ``rescheduled``, lines that ``vanished`` within their month, and ``backdated`` lines that
-    appeared. The row shows the most striking one, and its ``score`` in standard deviations. From
-    ``threshold`` on, ``finding`` names the likely cause, such as a cut-off export.
+    One row per salesperson and export day but the first. Four signals are watched: lines
+    ``rescheduled``, lines whose off-machine date moved, lines that ``vanished`` within their month,
+    and ``backdated`` lines that appeared. The row shows the most striking one, and its ``score`` in
+    standard deviations. From ``threshold`` on, ``finding`` names the likely cause, such as a
+    cut-off export. The less history somebody has, the more they are held against the team's rates.
 
-    Replanning that touches everybody a little shows in no single score. So if ``team_score``, the
-    pooled evidence of all salespeople, passes the threshold, half of it is enough for each.
+    A stale export, or replanning that touches everybody a little, shows in no single score. So the
+    team's pooled counts get a ``team_score`` too. If that passes the threshold, everybody is
+    flagged whose own rate moved at least half as far as the team's.
     """
-    scored = checkpoint(_scored(_daily_signals(read_history(spark, data_dir))))
-    scored = scored.join(F.broadcast(_team_scores(scored)), ["snapshot_date", "signal"])
+    signals = checkpoint(_daily_signals(read_history(spark, data_dir)))
+    scored = checkpoint(_own_scores(signals))
+    scored = scored.join(F.broadcast(_team_scores(scored, threshold)), ["snapshot_date", "signal"])
     cause = F.when(F.col("score") > 0, F.col("excess_name")).otherwise(F.col("lack_name"))
-    with_team = F.signum("score") * F.col("team_score") >= threshold
-    strength = (
-        F.when(cause.isNull() | (F.col("days") < _MIN_DAYS), 0.0)
-        .when(with_team, 2 * F.abs("score"))
-        .otherwise(F.abs("score"))
-    )
+    with_team = F.when(F.try_divide("shift", "team_shift") >= 0.5, F.abs("team_score"))
+    strength = F.when(cause.isNull(), 0.0).otherwise(F.greatest(F.abs("score"), with_team))
     evidence = ("signal", "line_count", "changed_lines", "usual_rate", "score", "team_score")
     verdict = F.struct(strength.alias("strength"), *evidence, cause.alias("cause"))
     is_unusual = F.col("top.strength") >= threshold
@@ -67,14 +67,18 @@ def unusual_change_days(spark: SparkSession, data_dir: str, threshold: float = 4
 
 def _daily_signals(history: DataFrame) -> DataFrame:
     """Per day, salesperson and signal: ``changed_lines`` out of ``line_count``."""
-    steps = transitions(history, export_days(history), ["scheduled_date", "order_date", "sales_id"])
+    dates = {"rescheduled": "scheduled_date", "offline_moved": "offline_date"}
+    steps = transitions(history, export_days(history), [*dates.values(), "order_date", "sales_id"])
     kind = turnover_kind()
-    moved = differs("before.scheduled_date", "scheduled_date")
+    moves = [
+        F.count_if((kind == "kept") & differs(f"before.{field}", field)).alias(signal)
+        for signal, field in dates.items()
+    ]
     counts = (
         steps.where(F.col("previous_export").isNotNull())
         .groupBy("snapshot_date", "previous_export", "sales_id")
         .agg(
-            F.count_if((kind == "kept") & moved).alias("rescheduled"),
+            *moves,
             *(F.count_if(kind == name).alias(name) for name in ("kept", "vanished", "backdated")),
         )
     )
@@ -94,49 +98,68 @@ def _daily_signals(history: DataFrame) -> DataFrame:
     return rows.where(F.col("line_count") > 0)
 
 
-def _scored(signals: DataFrame) -> DataFrame:
-    """Add the salesperson's ``usual_rate`` and each day's ``score``.
+def _own_scores(signals: DataFrame) -> DataFrame:
+    """Score each day against the salesperson's other ordinary days and the team's rate."""
+    own = Window.partitionBy("sales_id", "signal")
+    team = _with_team_rate(signals).groupBy("signal").agg(F.max("usual_rate").alias("team_rate"))
+
+    def on_other_days(count: str) -> Column:
+        return F.sum(_if_ordinary(count)).over(own) - _if_ordinary(count)
+
+    changed = on_other_days("changed_lines") + _TEAM_LINES * F.col("team_rate")
+    usual_rate = changed / (on_other_days("line_count") + _TEAM_LINES)
+    marked = _with_ordinary(signals.join(F.broadcast(team), "signal"), own)
+    return _scored(marked.withColumn("usual_rate", usual_rate), own)
+
+
+def _team_scores(scored: DataFrame, threshold: float) -> DataFrame:
+    """One row per day and signal, hence small: how far the whole team is from its usual day.
+
+    Whoever stands out alone counts as usual here, so that one salesperson cannot speak for all.
+    """
+    usual = F.col("line_count") * F.col("usual_rate")
+    changed = F.when(F.abs("score") >= threshold, usual).otherwise(F.col("changed_lines"))
+    team = _with_team_rate(scored.withColumn("changed_lines", changed))
+    results = (F.col(name).alias(f"team_{name}") for name in ("shift", "score"))
+    return _scored(team, Window.partitionBy("signal")).select("snapshot_date", "signal", *results)
+
+
+def _with_team_rate(signals: DataFrame) -> DataFrame:
+    """The pooled counts of each day and signal, with the median of their rates as the usual one."""
+    pooled = signals.groupBy("snapshot_date", "weekdays", "signal").agg(
+        *(F.sum(count).alias(count) for count in ("changed_lines", "line_count"))
+    )
+    rate = F.col("changed_lines") / F.col("line_count")
+    return pooled.withColumn("usual_rate", F.median(rate).over(Window.partitionBy("signal")))
+
+
+def _with_ordinary(signals: DataFrame, days: WindowSpec) -> DataFrame:
+    rank = F.percent_rank().over(days.orderBy(F.col("changed_lines") / F.col("line_count")))
+    return signals.withColumn("ordinary", rank <= _ORDINARY_SHARE)
+
+
+def _if_ordinary(count: str) -> Column:
+    return F.when(F.col("ordinary"), F.col(count)).otherwise(0)
+
+
+def _scored(signals: DataFrame, days: WindowSpec) -> DataFrame:
+    """Add each day's ``shift`` from the expected rate, and its ``score``.
 
     The arcsine transform gives chance variation the same spread for few lines as for many. Lines
-    of one order tend to move together, so scores are also scaled by the salesperson's own spread.
-    After weekdays without an export, as many changes as could have piled up are no surprise.
-    Every window holds one row per export day.
+    of one order tend to move together, so scores are also scaled by the spread measured over
+    ``days``, a window of one row per export day. After weekdays without an export, as many changes
+    as could have piled up are no surprise.
     """
-    own = Window.partitionBy("sales_id", "signal")
     changed, lines = F.col("changed_lines"), F.col("line_count")
 
-    def on_ordinary_days(count: Column) -> Column:
-        return F.sum(F.when(F.col("ordinary"), count)).over(own)
-
     def angle(count: Column) -> Column:
         return F.asin(F.sqrt((count + 3 / 8) / (lines + 3 / 4)))
 
-    ordinary = F.percent_rank().over(own.orderBy(changed / lines)) <= _ORDINARY_SHARE
-    usual_rate = (on_ordinary_days(changed) + 0.5) / (on_ordinary_days(lines) + 1)
     piled_up = 1 - F.pow(1 - F.col("usual_rate"), F.col("weekdays"))
     expected_rate = F.greatest("usual_rate", F.least(changed / lines, piled_up))
     deviation = 2 * F.sqrt(lines + 0.5) * (angle(changed) - angle(lines * expected_rate))
-    return (
-        signals.withColumn("ordinary", ordinary)
-        .withColumns({"usual_rate": usual_rate, "days": F.count("*").over(own)})
-        .withColumn("deviation", deviation)
-        .withColumn("score", _standardised("deviation", own))
-    )
-
-
-def _team_scores(scored: DataFrame) -> DataFrame:
-    """One row per day and signal, hence small: how far the whole team is from its usual day."""
-    pooled = F.sum(clipped(F.col("score"), -_MAX_VOTE, _MAX_VOTE)) / F.sqrt(F.count("*"))
-    all_days = Window.partitionBy("signal")
-    return (
-        scored.groupBy("snapshot_date", "signal")
-        .agg(pooled.alias("pooled"))
-        .withColumn("deviation", F.col("pooled") - F.median("pooled").over(all_days))
-        .select("snapshot_date", "signal", _standardised("deviation", all_days).alias("team_score"))
-    )
-
-
-def _standardised(deviation: str, peers: WindowSpec) -> Column:
-    """A deviation over the robust spread of its peers, which is never less than chance gives."""
-    spread = _MAD_SCALE * F.median(F.abs(deviation)).over(peers)
-    return F.col(deviation) / F.greatest(spread, F.lit(1.0))
+    other_days = F.count("*").over(days) - 1
+    spread = F.greatest(_MAD_SCALE * F.median(F.abs("deviation")).over(days), F.lit(1.0))
+    score = F.col("deviation") / F.pow(spread, other_days / (other_days + _TRUSTED_DAYS))
+    moved = signals.withColumns({"deviation": deviation, "shift": changed / lines - expected_rate})
+    return moved.withColumn("score", score)
