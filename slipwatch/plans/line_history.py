@@ -10,19 +10,20 @@ from slipwatch.functions.columns import differs, entries_where
 from slipwatch.functions.keys import line_key
 from slipwatch.functions.rules import LEAD_DAYS, at_risk
 from slipwatch.functions.times import calendar_days_between, timestamp_text
-from slipwatch.operators.calendar import export_days, join_days
+from slipwatch.operators.calendar import export_days, join_days, on_days
 from slipwatch.operators.dedup import keep_first, keep_last, keep_unique
 from slipwatch.operators.timeline import (
     HISTORY_ORDER,
     along_line,
     daily_states,
+    finish_times,
     following,
     last_known,
     preceding,
     schedule_moves,
 )
 from slipwatch.schema import FIELD_TYPES, FIELDS, KEY, VALUES
-from slipwatch.sources.tables import read_history
+from slipwatch.sources.tables import read_history, read_table
 
 _RISK_FIELDS = ("promised_date", "offline_date", "sales_id")
 
@@ -181,6 +182,54 @@ def risk_episodes(spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS
     )
 
 
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each salesperson's unfinished lines on each export day, also those no longer exported.
+
+    A line stays open until its last batch is completed, even after it has left the rolling month.
+    From then on it is ``unwatched``: no report can mention it, however overdue it becomes. Its last
+    exported row names its salesperson and promise.
+
+    Each state holds until the line's next. States that hold over the same days, and fall due on the
+    same one, are counted together before they are spread over those days.
+    """
+    history = read_history(spark, data_dir)
+    days = export_days(history)
+    finished = finish_times(read_table(spark, data_dir, "line_completions"))
+    states = (
+        daily_states(history, ["sales_id", "promised_date"])
+        .withColumn("until", F.date_sub(following("snapshot_date"), 1))
+        .withColumnRenamed("snapshot_date", "seen_on")
+        .join(finished, list(KEY), "left")
+    )
+    until = F.least("until", F.to_date("finished_at"), F.lit(max(days, default=None)))
+    overdue_from = F.greatest("seen_on", F.date_add("promised_date", 1))
+    falls_due = F.col("promised_date").isNotNull() & (overdue_from <= until)
+    spans = (
+        states.withColumns({"until": until, "overdue_from": F.when(falls_due, overdue_from)})
+        .where(F.col("seen_on") <= F.col("until"))
+        .groupBy("sales_id", "seen_on", "until", "overdue_from")
+        .agg(F.count("*").alias("lines"), F.min("promised_date").alias("promise"))
+    )
+    unwatched = F.col("snapshot_date") > F.col("seen_on")
+    overdue = F.col("snapshot_date") >= F.col("overdue_from")
+
+    def lines_that_are(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("lines")).otherwise(0))
+
+    by_day = spans.withColumn("snapshot_date", F.explode(F.sequence("seen_on", "until")))
+    return (
+        on_days(by_day, days)
+        .groupBy("snapshot_date", "sales_id")
+        .agg(
+            F.sum("lines").alias("open_lines"),
+            lines_that_are(unwatched).alias("unwatched_lines"),
+            lines_that_are(overdue).alias("overdue_lines"),
+            lines_that_are(unwatched & overdue).alias("unwatched_overdue_lines"),
+            F.min(F.when(overdue, F.col("promise"))).alias("oldest_overdue_promise"),
+        )
+    )
+
+
 def risk_backlog_trend(spark: SparkSession, data_dir: str, lead_days: int = LEAD_DAYS) -> DataFrame:
     """Each salesperson's at-risk lines by day, with the daily change and a seven-day share.
 

@@ -115,3 +115,25 @@ FROM daily
 WINDOW own AS (PARTITION BY sales_id ORDER BY snapshot_date),
        week AS (PARTITION BY sales_id ORDER BY snapshot_date RANGE INTERVAL 6 DAY PRECEDING)
 """
+
+OPEN_ORDER_BACKLOG_SQL = f"""
+WITH {STATES},
+finished AS (
+    SELECT order_no, line_no, max(completed_at) AS finished_at FROM line_completions GROUP BY ALL
+),
+book AS (
+    SELECT day, sales_id, promised_date,
+           snapshot_date < day AS unwatched, promised_date < day AS overdue
+    FROM states
+    JOIN (SELECT DISTINCT snapshot_date AS day FROM export_history) ON snapshot_date <= day
+    LEFT JOIN finished USING (order_no, line_no)
+    WHERE finished_at IS NULL OR finished_at >= day
+    QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY day, order_no, line_no)
+)
+SELECT day AS snapshot_date, sales_id, count(*) AS open_lines,
+       count(*) FILTER (unwatched) AS unwatched_lines,
+       count(*) FILTER (overdue) AS overdue_lines,
+       count(*) FILTER (unwatched AND overdue) AS unwatched_overdue_lines,
+       min(promised_date) FILTER (overdue) AS oldest_overdue_promise
+FROM book GROUP BY day, sales_id
+"""

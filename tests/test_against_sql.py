@@ -70,6 +70,7 @@ STATEMENTS = {
     line_history.line_gaps: line_history_sql.LINE_GAPS_SQL,
     line_history.line_slip_summary: line_history_sql.LINE_SLIP_SUMMARY_SQL,
     line_history.most_rescheduled_orders: line_history_sql.MOST_RESCHEDULED_ORDERS_SQL,
+    line_history.open_order_backlog: line_history_sql.OPEN_ORDER_BACKLOG_SQL,
     line_history.risk_backlog_trend: line_history_sql.RISK_BACKLOG_TREND_SQL,
     line_history.risk_episodes: line_history_sql.RISK_EPISODES_SQL,
     line_streams.stream_line_state: line_streams_sql.LINE_STATE_SQL,
