@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("slipwatch").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (AnalysisException, UnreadableExport) as problem:
+    except (AnalysisException, FileNotFoundError, UnreadableExport) as problem:
         raise SystemExit(str(problem)) from None
 
 
@@ -76,7 +76,7 @@ def _run(options: argparse.Namespace) -> None:
     function = catalog()[options.name]
     _, _, *optional = inspect.signature(function).parameters.values()
     parameters = {parameter.name: parameter for parameter in optional}
-    values = {}
+    values = {"run_date": date.today()} if "run_date" in parameters else {}
     for name, _, text in (setting.partition("=") for setting in options.set):
         if name not in parameters:
             raise SystemExit(f"{options.name} has no parameter {name}; it has {list(parameters)}")

@@ -25,17 +25,21 @@ def workbook_errors_table(spark: SparkSession, output_dir: str) -> PartitionedTa
     return PartitionedTable(spark, f"{output_dir}/errors", WORKBOOK_ERRORS_SCHEMA)
 
 
-def ingest_workbooks(files: DataFrame, output_dir: str, sheet: int | str = 0) -> DataFrame:
+def ingest_workbooks(
+    files: DataFrame, output_dir: str, sheet: int | str = 0, all_days: bool = False
+) -> DataFrame:
     """Write the typed ``lines/`` and the ``errors/`` of ``files``, and return the lines written.
 
     ``files`` comes from the workbook table or from ``read_workbook_folder``; ``sheet`` is a tab's
-    position or name. Every export day among the files is replaced as a whole.
+    position or name. Every export day among the files is replaced as a whole. If the files are
+    those of ``all_days``, stored days that no longer have a file are emptied too.
     """
-    spark, days = files.sparkSession, export_days(files)
+    spark, days = files.sparkSession, set(export_days(files))
     loaded = load_workbooks(files, sheet)
+    errors = workbook_errors_table(spark, output_dir)
     lines = PartitionedTable(spark, f"{output_dir}/lines", WORKBOOK_LINES_SCHEMA)
-    workbook_errors_table(spark, output_dir).replace(loaded.errors, days)
-    lines.replace(loaded.lines, days)
+    for table, rows in ((errors, loaded.errors), (lines, loaded.lines)):
+        table.replace(rows, days | table.days() if all_days else days)
     return lines.read(days)
 
 
@@ -57,7 +61,8 @@ def workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     cells. An unreadable file gives an error row and no lines.
     """
     files = read_table(spark, data_dir, "workbook_files")
-    return ingest_workbooks(files, output_dir or new_folder(spark, "ingest")).drop("sheet_index")
+    lines = ingest_workbooks(files, output_dir or new_folder(spark, "ingest"), all_days=True)
+    return lines.drop("sheet_index")
 
 
 def workbook_named_sheet(
@@ -65,7 +70,7 @@ def workbook_named_sheet(
 ) -> DataFrame:
     """Loads the order lines of a sheet chosen by name, wherever it stands in each workbook."""
     files = read_table(spark, data_dir, "workbook_files")
-    lines = ingest_workbooks(files, output_dir or new_folder(spark, "ingest"), sheet)
+    lines = ingest_workbooks(files, output_dir or new_folder(spark, "ingest"), sheet, all_days=True)
     return lines.select("file_id", "sheet_index", "row_pos", *FIELDS)
 
 
@@ -78,7 +83,7 @@ def ingest_errors(spark: SparkSession, data_dir: str, output_dir: str | None = N
     files = read_table(spark, data_dir, "workbook_files")
     days = export_days(files)
     errors = workbook_errors_table(spark, output_dir or new_folder(spark, "ingest"))
-    errors.replace(load_workbooks(files).errors, days)
+    errors.replace(load_workbooks(files).errors, errors.days().union(days))
     return errors.read(days).drop("snapshot_date")
 
 

@@ -1,5 +1,6 @@
 """Tables of order lines kept from the full daily exports: current lines, changes and versions."""
 
+import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 from itertools import groupby
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slipwatch.functions.columns import differs
 from slipwatch.functions.keys import has_full_key
-from slipwatch.operators.calendar import export_days, on_days, with_calendar
+from slipwatch.operators.calendar import collect_per_day, export_days, on_days, with_calendar
 from slipwatch.operators.diff import NEW, OLD, stack
 from slipwatch.operators.timeline import (
     along_line,
@@ -24,6 +25,8 @@ from slipwatch.session import checkpoint, local_frame, new_folder
 from slipwatch.sources.sinks import PartitionedTable, VersionedTable
 from slipwatch.sources.tables import conform, read_finished_days, read_history, read_table
 
+_log = logging.getLogger(__name__)
+
 MERGED_LINES_SCHEMA = f"{LINE_SCHEMA}, action string"
 CHANGE_FEED_SCHEMA = f"snapshot_date date, change_type string, {LINE_SCHEMA}"
 VERSIONS_SCHEMA = f"{LINE_SCHEMA}, version_no bigint, valid_from date, valid_to date"
@@ -54,19 +57,40 @@ def merge_lines(stored: DataFrame, export: DataFrame) -> DataFrame:
 def upsert_export(export: DataFrame, export_no: int, output_dir: str) -> DataFrame:
     """Merge an export into the stored ``lines/`` and return them.
 
-    Rows without a full key go to ``quarantine/``. ``export_no`` must grow from one export to the
-    next; repeating one changes nothing.
+    Rows without a full key go to ``quarantine/``, and a digest of the export to ``exports/``.
+    ``export_no`` must grow from one export to the next; repeating one changes nothing.
     """
     spark = export.sparkSession
-    quarantine = PartitionedTable(
-        spark, f"{output_dir}/quarantine", f"{EXPORT_SCHEMA}, export_no bigint", by="export_no"
-    )
-    quarantine.replace_one(export.where(~has_full_key()).hint("rebalance"), export_no)
-    lines = VersionedTable(spark, f"{output_dir}/lines", MERGED_LINES_SCHEMA)
-    lines.advance(export_no, lambda stored: merge_lines(stored, export))
+    lines = _merged_lines(spark, output_dir)
+    if export_no > lines.latest_version():
+        quarantine = _by_export(spark, f"{output_dir}/quarantine", EXPORT_SCHEMA)
+        quarantine.replace_one(export.where(~has_full_key()).hint("rebalance"), export_no)
+        _merged_exports(spark, output_dir).replace_one(_digest(export), export_no)
+        lines.write(merge_lines(lines.read(), export), export_no)
     return lines.read()
 
 
+def upsert_pair(previous: DataFrame, current: DataFrame, output_dir: str) -> DataFrame:
+    """Merge ``current`` into the stored lines, day after day; ``previous`` seeds an empty table.
+
+    Exports are known by their content, so running any earlier day again changes nothing. An export
+    that merely equals an earlier one is merged, since its ``previous`` is then the latest.
+    """
+    spark = current.sparkSession
+    lines = _merged_lines(spark, output_dir)
+    latest = lines.latest_version()
+    if latest < 0:
+        upsert_export(previous, 0, output_dir)
+        return upsert_export(current, 1, output_dir)
+    ledger = _merged_exports(spark, output_dir).read().where(F.col("export_no") <= latest)
+    merged = [row.digest for row in collect_per_day(ledger.orderBy("export_no"))]
+    old, new = (_digest(export).first().digest for export in (previous, current))
+    if merged[-2:] == [old, new] or (new in merged and merged[-1] != old):
+        _log.info("This export was merged before; the stored lines stand")
+        return lines.read()
+    return upsert_export(current, latest + 1, output_dir)
+
+
 def extend_versions(
     versions: DataFrame,
     merged_days: Collection[date],
@@ -121,11 +145,13 @@ def baseline_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merges today's export into yesterday's stored lines, keeping those that left the month.
 
     ``action`` is ``inserted``, ``updated``, ``unchanged``, or ``retained`` for a line that today's
-    export no longer holds.
+    export no longer holds. Give the same ``output_dir`` every day.
     """
-    output_dir = output_dir or new_folder(spark, "merged-lines")
-    upsert_export(read_table(spark, data_dir, "previous_export"), 0, output_dir)
-    return upsert_export(read_table(spark, data_dir, "current_export"), 1, output_dir)
+    return upsert_pair(
+        read_table(spark, data_dir, "previous_export"),
+        read_table(spark, data_dir, "current_export"),
+        output_dir or new_folder(spark, "merged-lines"),
+    )
 
 
 def line_change_feed(
@@ -155,6 +181,25 @@ def line_versions(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return update_versions(history, days, output_dir or new_folder(spark, "line-versions"))
 
 
+def _merged_lines(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output_dir}/lines", MERGED_LINES_SCHEMA)
+
+
+def _merged_exports(spark: SparkSession, output_dir: str) -> PartitionedTable:
+    return _by_export(spark, f"{output_dir}/exports", "digest string")
+
+
+def _by_export(spark: SparkSession, location: str, schema: str) -> PartitionedTable:
+    return PartitionedTable(spark, location, f"{schema}, export_no bigint", by="export_no")
+
+
+def _digest(export: DataFrame) -> DataFrame:
+    """One row that stands for an export's content, however its files are laid out."""
+    row_hash = F.xxhash64("row_pos", *FIELDS, *map(F.isnull, FIELDS)).cast("decimal(38)")
+    digest = F.concat_ws(":", F.count("*"), F.sum(row_hash)).alias("digest")
+    return conform(export, EXPORT_SCHEMA).agg(digest)
+
+
 def _without_days(versions: DataFrame, days: Sequence[date], removed: set[date]) -> DataFrame:
     """The spans left of ``versions`` when ``removed`` is taken out of the calendar ``days``."""
     stretches = []

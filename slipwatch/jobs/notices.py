@@ -17,23 +17,26 @@ from slipwatch.operators.diff import stack
 from slipwatch.operators.messages import OUTBOX_SCHEMA, NoticeSettings, compose_messages
 from slipwatch.operators.report import DATED_REPORT_SCHEMA, dated_reports, late_report
 from slipwatch.schema import LINE_SCHEMA, ORDER_LINES, Roles
-from slipwatch.session import new_folder
+from slipwatch.session import local_frame, new_folder
 from slipwatch.sources.sinks import PartitionedTable
 from slipwatch.sources.snapshots import SnapshotStore
 from slipwatch.sources.tables import conform, read_table
 
 _log = logging.getLogger(__name__)
 
+LATE_EXPORTS_SCHEMA = "snapshot_date date, arrived_at timestamp_ntz, error string"
+
 
 class NoticeStore:
     """The daily job's folder: ``reports/``, ``outbox/`` and the store of compared exports."""
 
     def __init__(self, spark: SparkSession, folder: str, roles: Roles = ORDER_LINES):
         positions = ", ".join(f"{name} bigint" for name in roles.position)
-        self._roles = roles
+        self._spark, self._roles = spark, roles
         self.export_schema = f"{positions}, {LINE_SCHEMA}"
         self.reports = PartitionedTable(spark, f"{folder}/reports", DATED_REPORT_SCHEMA)
         self.outbox = PartitionedTable(spark, f"{folder}/outbox", OUTBOX_SCHEMA)
+        self.late_exports = PartitionedTable(spark, f"{folder}/late_exports", LATE_EXPORTS_SCHEMA)
         self.snapshots = SnapshotStore(spark, folder, f"snapshot_date date, {self.export_schema}")
 
     def post_messages(
@@ -47,6 +50,19 @@ class NoticeStore:
         """One day's messages, as stored in the outbox."""
         return self.outbox.read([day]).drop("snapshot_date")
 
+    def withdraw(self, days: Collection[date]) -> None:
+        """Take back whatever a stopped run wrote about ``days`` that will not be promoted."""
+        for table in (self.outbox, self.reports):
+            table.replace(table.read([]), table.days().intersection(days))
+
+    def record_late(self, arrivals: Mapping[date, datetime]) -> None:
+        """List each export that came after a newer one, once, with its first arrival."""
+        days = sorted(arrivals.keys() - self.late_exports.days())
+        for day in days:
+            _log.warning("Skipping the export of %s: a newer one came first", day)
+        errors = [(day, arrivals[day], "late_export") for day in days]
+        self.late_exports.replace(local_frame(self._spark, errors, LATE_EXPORTS_SCHEMA), days)
+
     def notify_and_promote(
         self,
         history: DataFrame,
@@ -84,17 +100,22 @@ def run_daily_notice(
     """Run the daily job once for ``run_date`` and return that day's messages from the outbox.
 
     Without ``previous``, today's export is compared with the stored baseline. The manifest
-    records it as consumed, so running a finished day again changes nothing. Inputs are only read.
+    records it as consumed, so running a finished day again changes nothing. An export older than
+    the baseline gives no message and is listed in ``late_exports/``. Inputs are only read.
     """
     store = NoticeStore(current.sparkSession, output_dir, roles)
     consumed = store.snapshots.consumed_days()
     if run_date in consumed:
         _log.info("The export of %s was consumed before; its messages stand", run_date)
         return store.messages_of(run_date)
+    if consumed and run_date < consumed[-1]:
+        store.withdraw([run_date])
+        store.record_late({run_date: datetime.now()})
+        return store.messages_of(run_date)
 
     baseline = None
     if previous is None:
-        baseline = max((day for day in consumed if day < run_date), default=None)
+        baseline = max(consumed, default=None)
         previous = store.snapshots.exports.read([baseline] if baseline else [])
     previous, current = (conform(rows, store.export_schema) for rows in (previous, current))
     report = late_report(stack(previous, current), roles=roles, lead_days=settings.lead_days)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slipwatch.operators.calendar import collect_per_day, on_days
 from slipwatch.operators.ranking import number_rows
 from slipwatch.schema import TABLE_SCHEMAS
 from slipwatch.session import new_folder
@@ -50,7 +51,8 @@ def resume_load(files: DataFrame, log: DataFrame, output_dir: str) -> DataFrame:
     known = known.unionByName(log.select(*known.columns)).distinct()
 
     queue = load_queue(files, known)
-    loaded = load_workbooks(files, only=queue)
+    nearby = _around(files, queue)
+    loaded = load_workbooks(nearby, skip=nearby.select("file_id").join(queue, "file_id", "anti"))
     lines.replace_one(loaded.lines, load_no)
     outcomes = loaded.receipts(queue)
     entries = outcomes.select(
@@ -75,3 +77,12 @@ def resume_pending_inputs(
         read_table(spark, data_dir, "load_log"),
         output_dir or new_folder(spark, "resumed-load"),
     )
+
+
+def _around(files: DataFrame, queue: DataFrame) -> DataFrame:
+    """The files within the days and the ids of the queue, as filters that reach the scan."""
+    spans = collect_per_day(queue.groupBy("snapshot_date").agg(F.min("file_id"), F.max("file_id")))
+    if not spans:
+        return files.where(F.lit(False))
+    days, lowest, highest = zip(*spans)
+    return on_days(files, days).where(F.col("file_id").between(min(lowest), max(highest)))

@@ -20,14 +20,14 @@ from slipwatch.sources.workbooks import (
     RECEIPTS_SCHEMA,
     LoadedWorkbooks,
     fingerprints,
-    first_copies,
     load_workbooks,
+    resends,
 )
 
 _log = logging.getLogger(__name__)
 
 # A day's export is made of several files, so its rows are ordered by file first.
-WORKBOOK_LINES = replace(ORDER_LINES, position=("file_id", "row_pos"))
+WORKBOOK_LINES = replace(ORDER_LINES, position=("file_no", "file_id", "row_pos"))
 
 
 class UnreadableExport(Exception):
@@ -51,7 +51,7 @@ def run_workbook_pair(
 
     def load(files: DataFrame) -> LoadedWorkbooks:
         files = files.withColumn("snapshot_date", F.lit(run_date))
-        return load_workbooks(files, sheet, only=first_copies(fingerprints(files)))
+        return load_workbooks(files, sheet, skip=resends(fingerprints(files)))
 
     old, new = None if previous is None else load(previous), load(current)
     exports = [old, new] if old else [new]
@@ -88,11 +88,13 @@ def run_workbook_days(
         files = files.where(F.col("snapshot_date") > baseline)
 
     prints = fingerprints(files)
-    days = export_days(prints)
-    loaded = load_workbooks(files, sheet, only=first_copies(prints))
+    # A stopped run may have written about days that have since lost their files.
+    days = {*export_days(prints), *(day for day in receipts.days() if day > (baseline or date.min))}
+    loaded = load_workbooks(files, sheet, skip=resends(prints))
     workbook_errors_table(spark, output_dir).replace(loaded.errors, days)
     receipts.replace(loaded.receipts(prints), days)
     arrivals = _readable_days(receipts.read(days))
+    store.withdraw(days - arrivals.keys())
     store.notify_and_promote(loaded.lines, arrivals, baseline, mailing_lists, settings)
     return store.reports.read()
 

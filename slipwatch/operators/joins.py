@@ -19,6 +19,9 @@ MAX_PARTS = 16_384
 # At most this many keys are split. Any other fits one part or holds under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
 
+# A Bloom filter has this many 64-bit words, so its table is at most 24 MiB.
+BLOOM_WORDS = 1 << 20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the broadcast limit.
@@ -48,6 +51,23 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), matched, how).drop(*renamed.values())
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """An anti join for rows that are too heavy to shuffle.
+
+    Few keys are broadcast. Otherwise a Bloom filter of them is, and only the rows that it suspects
+    go through an exact join.
+    """
+    unwanted = checkpoint(unwanted.select(key))
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), key, "left_anti")
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BLOOM_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    bloom = unwanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    suspected = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    cleared, suspects = (rows.join(F.broadcast(bloom), suspected, how) for how in ("anti", "semi"))
+    return cleared.unionByName(suspects.join(unwanted, key, "left_anti"))
+
+
 def lookup(
     rows: DataFrame,
     facts: DataFrame,
@@ -55,7 +75,7 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Attach one row of ``facts`` per key to ``rows``, however many rows share a key.
+    """Attach each key's few rows of ``facts`` to ``rows``, however many rows share a key.
 
     Small facts are broadcast. Otherwise both sides are shuffled, the rows of each hot key being
     split by a hash of ``spread_by`` and its facts copied to every part. Null keys match.

@@ -4,6 +4,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _log = logging.getLogger(__name__)
+_checkpoints: WeakSet[DataFrame] = WeakSet()
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -58,9 +60,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, safe from a lost executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and keep them in the shared folder, safe from a lost executor.
+
+    What this function returned before is not written again.
+    """
+    if rows not in _checkpoints:
+        shared_folder(rows.sparkSession)
+        _checkpoints.add(rows := rows.checkpoint())
+    return rows
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

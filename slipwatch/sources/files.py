@@ -1,11 +1,7 @@
 """The few file system calls that jobs need, on any storage that Spark can reach."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import SparkSession
 
-_ASCII_NAMES = ("ANSI_X3.4-1968", "US-ASCII")
-
 
 class StoragePath:
     """A file or folder on Spark's storage: local disk, HDFS or an object store."""
@@ -21,6 +17,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self._spark, f"{self}/{name}")
 
+    def qualified(self) -> "StoragePath":
+        """The same place with its scheme and from the root, so that any machine can find it."""
+        return StoragePath(self._spark, self._storage.makeQualified(self._path).toString())
+
     def uri(self) -> str:
         """The full address with its scheme, percent-encoded, for readers other than Spark."""
         return self._storage.makeQualified(self._path).toUri().toASCIIString()
@@ -39,16 +39,6 @@ class StoragePath:
             return []
         return [entry.getPath().getName() for entry in self._storage.listStatus(self._path)]
 
-    def lists_all_names(self) -> bool:
-        """False on local disk in an ASCII locale, where listings silently omit other names."""
-        encoding = self._spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
-        return self._storage.getUri().getScheme() != "file" or encoding not in _ASCII_NAMES
-
-    def modified_at(self) -> datetime:
-        """When this file was last written."""
-        millis = self._storage.getFileStatus(self._path).getModificationTime()
-        return datetime.fromtimestamp(millis / 1000, UTC)
-
     def touch(self) -> None:
         """Create an empty file here, unless one exists."""
         self._storage.createNewFile(self._path)

@@ -1,55 +1,67 @@
-"""A folder of .xlsx files as a table of workbooks."""
+"""Workbook files as a table. Tasks list them, and open only those whose content is used."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from slipwatch.session import local_frame
+from slipwatch.operators.ranking import number_rows
+from slipwatch.session import checkpoint, local_frame
+from slipwatch.sources import storage
 from slipwatch.sources.files import StoragePath
 
-# Excel keeps a lock file, ``~$name.xlsx``, beside a workbook that somebody has open.
-_WORKBOOK_NAMES = "[!~]*.{xlsx,XLSX}"
+# Tasks receive the file reader with their work, so executors need not have this package.
+cloudpickle.register_pickle_by_value(storage)
+
+# Excel keeps a lock file with this prefix beside a workbook that somebody has open.
+_LOCK_PREFIX = "~$"
 
 
 def read_workbook_folder(
     spark: SparkSession, location: str, snapshot_date: date | None = None
 ) -> DataFrame:
-    """Read one .xlsx file, or all below a folder, in the shape of the ``workbook_files`` table.
+    """Read one file of any name, or all .xlsx and .xlsm below a folder, like ``workbook_files``.
 
     A file's day is ``snapshot_date`` if given, else the last ``yyyy-MM-dd`` in its path, else the
-    day it was written. Its ``file_id`` is a hash of its path, and so the same in every run.
+    day it was written. ``file_no`` orders the files of a day by path. ``file_id`` is a hash of the
+    path, and so the same in every run.
     """
-    if not StoragePath(spark, location).lists_all_names():
-        raise RuntimeError("Spark would skip files with Chinese names; start it with LANG=C.UTF-8")
-    reader = spark.read.options(pathGlobFilter=_WORKBOOK_NAMES, recursiveFileLookup=True)
-    listed = reader.format("binaryFile").load(str(location))
-    path = _decoded(F.col("_metadata.file_path")).alias("path")
-    files = listed.select(path, "modificationTime", "content")
-    files = files.unionByName(_empty_files(listed, files.select("path")))
-    arrived_at = F.col("modificationTime").cast("timestamp_ntz")
+    root = StoragePath(spark, location).qualified()
+    if not root.exists():
+        raise FileNotFoundError(f"There is no workbook or folder {location}")
+    name = F.substring_index("path", "/", -1)
+    is_workbook = F.lower(name).rlike(r"\.xls[xm]\z") & ~name.startswith(_LOCK_PREFIX)
+    arrived_at = F.col("modified_at").cast("timestamp_ntz")
     dated = F.regexp_extract("path", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
-    return files.select(
+    files = _files_below(spark, str(root)).where(is_workbook | (F.col("path") == str(root)))
+    described = files.select(
         F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        name.alias("file_name"),
         F.coalesce(F.lit(snapshot_date), dated, arrived_at.cast("date")).alias("snapshot_date"),
         arrived_at.alias("arrived_at"),
-        "content",
+        "path",
     )
+    return with_content(number_rows(described, ["path"], name="file_no"))
+
 
+def with_content(files: DataFrame) -> DataFrame:
+    """Add the ``content`` of the file at each ``path``; null if it is absent or may not be read.
 
-def _decoded(uri: Column) -> Column:
-    """A file's URI as a plain path, spelt the same whichever Spark call listed it."""
-    short = F.replace(uri, F.lit(":///"), F.lit(":/"))
-    return F.url_decode(F.replace(short, F.lit("+"), F.lit("%2B")))
+    Filters on the other columns are applied before any file is opened.
+    """
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    return spread.withColumn("content", F.arrow_udf(storage.read_files, "binary")("path"))
 
 
-def _empty_files(listed: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Spark lists files of zero bytes but does not scan them; they must show up as unreadable."""
-    spark = listed.sparkSession
-    uris = local_frame(spark, zip(listed.inputFiles()), "uri string")
-    skipped = uris.select(_decoded(F.col("uri")).alias("path")).join(scanned, "path", "left_anti")
-    rows = [
-        (path, StoragePath(spark, path).modified_at(), b"") for (path,) in skipped.toLocalIterator()
-    ]
-    return local_frame(spark, rows, "path string, modificationTime timestamp, content binary")
+def _files_below(spark: SparkSession, root: str) -> DataFrame:
+    """Walk the tree a level at a time, listing the folders of a level in parallel."""
+    schema = from_arrow_schema(storage.ENTRY_FIELDS)
+    folders, files = local_frame(spark, [(root,)], "path string"), None
+    while not folders.isEmpty():
+        spread = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = checkpoint(spread.mapInArrow(storage.list_entries, schema))
+        folders, found = entries.where("is_folder"), entries.where(~F.col("is_folder"))
+        files = found if files is None else files.unionByName(found)
+    return files

@@ -41,6 +41,10 @@ class PartitionedTable:
         prefix = f"{self._by}="
         return [name[len(prefix) :] for name in self._folder.names() if name.startswith(prefix)]
 
+    def days(self) -> set[date]:
+        """The partitions of a table that is partitioned by day."""
+        return set(map(date.fromisoformat, self.partitions()))
+
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows`` the whole content of ``partitions``, and leave the others alone.
 
@@ -69,6 +73,28 @@ class PartitionedTable:
         return local_frame(self._spark, [], self._schema.toDDL())
 
 
+class DailyLog:
+    """A stream's memory, partitioned by day and then batch, so a batch reads only its own days."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str):
+        self._location, self._columns = location, StructType.fromDDL(schema).names
+        self._table = PartitionedTable(spark, location, f"{schema}, batch_id bigint")
+
+    def read(self) -> DataFrame:
+        """Every row, with its ``batch_id``."""
+        return self._table.read()
+
+    def before(self, batch_id: int, days: Collection[date]) -> DataFrame:
+        """What earlier batches stored for these days. No other day's files are listed."""
+        return self._table.read(days).where(F.col("batch_id") < batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch. A replayed batch has the same days, and replaces what it wrote before."""
+        numbered = rows.select(*self._columns, F.lit(batch_id).alias("batch_id"))
+        writer = numbered.write.partitionBy("snapshot_date", "batch_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._location, "overwrite")
+
+
 class VersionedTable:
     """A Parquet table that is rewritten into a new ``version=N`` folder for each change.
 
@@ -103,12 +129,6 @@ class VersionedTable:
         rows.select(*StructType.fromDDL(self._schema).names).write.parquet(str(folder), "overwrite")
         (folder / self._MARKER).touch()
 
-    def advance(self, version: int, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Store ``change(table)`` as ``version``, unless an earlier attempt already did."""
-        latest = self.latest_version()
-        if latest < version:
-            self.write(change(self.read(latest)), version)
-
     def _folder_of(self, version: int) -> StoragePath:
         return self._folder / f"{self._PREFIX}{version}"
 

@@ -29,6 +29,7 @@ class SnapshotStore:
         self._spark = spark
         self.exports = PartitionedTable(spark, f"{folder}/snapshots", schema)
         self.manifest = VersionedTable(spark, f"{folder}/manifest", MANIFEST_SCHEMA)
+        self._version_read, self._entries_read = -1, {}
 
     def consumed_days(self) -> list[date]:
         """The days of the stored exports, ascending."""
@@ -53,8 +54,12 @@ class SnapshotStore:
         self._write_manifest(entries | {day: (arrivals[day], sizes.get(day, 0)) for day in days})
 
     def _entries(self) -> dict[date, tuple[datetime, int]]:
-        rows = collect_per_day(self.manifest.read())
-        return {row.snapshot_date: (row.arrived_at, row.row_count) for row in rows}
+        """The manifest's rows. A complete version never changes, so each is read only once."""
+        if (version := self.manifest.latest_version()) != self._version_read:
+            rows = collect_per_day(self.manifest.read(version))
+            entries = {row.snapshot_date: (row.arrived_at, row.row_count) for row in rows}
+            self._version_read, self._entries_read = version, entries
+        return self._entries_read
 
     def _write_manifest(self, entries: Mapping[date, tuple[datetime, int]]) -> None:
         days = sorted(entries)

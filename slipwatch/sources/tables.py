@@ -10,6 +10,9 @@ from slipwatch.operators.diff import stack, stack_history
 from slipwatch.schema import TABLE_SCHEMAS
 from slipwatch.sources.files import StoragePath
 
+# By default Spark ignores a file that is more than a week older than the newest it has seen.
+_ANY_FILE_AGE = "365000d"
+
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Order and cast columns as in ``schema``; extra ones are dropped and absent ones are null."""
@@ -26,9 +29,10 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream of its files, oldest first, with its declared schema.
 
-    A batch takes all new files, unless ``files_per_batch`` spreads them over several.
+    A batch takes all new files, unless ``files_per_batch`` spreads them over several. A file is new
+    if its name is, however long ago it was modified.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     location = f"{data_dir}/{name}.parquet"

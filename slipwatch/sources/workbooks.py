@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from slipwatch.functions import cells
 from slipwatch.functions.keys import line_key
-from slipwatch.operators.joins import broadcast_if_small
+from slipwatch.operators.joins import without_keys
 from slipwatch.schema import EXPORT_SCHEMA, FIELD_TYPES, FIELDS, SHEET_HEADERS
 from slipwatch.session import checkpoint
 from slipwatch.sources import xlsx
@@ -31,7 +31,7 @@ RECEIPTS_SCHEMA = (
     "digest string, outcome string, row_count bigint"
 )
 
-_FILE = ("file_id", "file_name", "snapshot_date")
+_FILE = ("file_no", "file_id", "file_name", "snapshot_date")
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,20 @@ class LoadedWorkbooks:
     def lines(self) -> DataFrame:
         """The typed, keyed order lines."""
         return self.records.where(F.col("row_pos") > 0).select(
-            "file_id", "snapshot_date", "sheet_index", "row_pos", *FIELDS, line_key().alias("pk")
+            "file_no",
+            "file_id",
+            "snapshot_date",
+            "sheet_index",
+            "row_pos",
+            *FIELDS,
+            line_key().alias("pk"),
         )
 
+    @property
+    def failed_files(self) -> DataFrame:
+        """The ``file_id`` of each file that is unreadable or lacks the sheet."""
+        return self.records.where(F.col("failure").isNotNull()).select("file_id")
+
     @property
     def errors(self) -> DataFrame:
         """One row per unreadable file, missing sheet, missing column and bad cell.
@@ -78,24 +89,23 @@ class LoadedWorkbooks:
 
 
 def scan_sheets(
-    files: DataFrame, sheet: int | str = 0, only: DataFrame | None = None
+    files: DataFrame, sheet: int | str = 0, skip: DataFrame | None = None
 ) -> DataFrame:
-    """Unpack one sheet, given by tab position or name, of every file or of those in ``only``.
+    """Unpack one sheet, given by tab position or name, of every file whose id is not in ``skip``.
 
     Each file gives a header record at ``row_pos`` 0, even if it fails. ``texts`` and
     ``is_number`` describe the cells of the seven fields in order.
     """
-    files = _over_all_cores(files.select(*_FILE, "content"))
-    if only is not None:
-        wanted = broadcast_if_small(checkpoint(only.select("file_id")))
-        files = files.join(wanted, "file_id", "left_semi")
+    files = _over_all_cores(_in_order(files).select(*_FILE, "content"))
+    if skip is not None:
+        files = without_keys(files, skip, "file_id")
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(xlsx.RECORD_FIELDS)])
     headers = [SHEET_HEADERS[field] for field in FIELDS]
     return files.mapInArrow(partial(xlsx.scan_batches, sheet=sheet, headers=headers), schema)
 
 
 def load_workbooks(
-    files: DataFrame, sheet: int | str = 0, only: DataFrame | None = None
+    files: DataFrame, sheet: int | str = 0, skip: DataFrame | None = None
 ) -> LoadedWorkbooks:
     """Open, type and check workbooks in a single pass. No bad file or cell stops it."""
     texts = {field: F.col("texts")[index] for index, field in enumerate(FIELDS)}
@@ -104,7 +114,7 @@ def load_workbooks(
         .when(F.col("row_pos") == 0, cells.missing_columns(texts))
         .otherwise(cells.bad_cells(texts))
     )
-    typed = scan_sheets(files, sheet, only).withColumns({name: _typed(name) for name in FIELDS})
+    typed = scan_sheets(files, sheet, skip).withColumns({name: _typed(name) for name in FIELDS})
     records = typed.select(
         *_FILE, "sheet_index", "failure", "row_pos", *FIELDS, problems.alias("problems")
     )
@@ -117,16 +127,25 @@ def fingerprints(files: DataFrame) -> DataFrame:
     Copies are found by digest so that contents are never shuffled.
     """
     digest = F.when(F.length("content") > 0, F.sha2("content", 256))
-    return checkpoint(files.select(*_FILE, "arrived_at", digest.alias("digest")))
+    return checkpoint(_in_order(files).select(*_FILE, "arrived_at", digest.alias("digest")))
 
 
-def first_copies(prints: DataFrame) -> DataFrame:
-    """The files to open: of those with equal bytes on one day, only the lowest ``file_id``."""
-    own_group = F.when(F.col("digest").isNull(), F.col("file_id")).alias("_blank_file")
-    firsts = prints.groupBy("snapshot_date", "digest", own_group).agg(
-        F.min("file_id").alias("file_id")
-    )
-    return firsts.drop("_blank_file")
+def resends(prints: DataFrame, loaded_before: DataFrame | None = None) -> DataFrame:
+    """The files not to open: all but the first with equal bytes on one day.
+
+    If ``loaded_before`` has that day and digest, the first is a resend too.
+    """
+    same_bytes = ["snapshot_date", "digest"]
+    prints = prints.where(F.col("digest").isNotNull())
+    firsts = prints.groupBy(*same_bytes).agg(F.min_by("file_id", "file_no").alias("file_id"))
+    if loaded_before is not None:
+        firsts = firsts.join(loaded_before, same_bytes, "left_anti")
+    return prints.select("file_id").join(firsts.select("file_id"), "file_id", "left_anti")
+
+
+def _in_order(files: DataFrame) -> DataFrame:
+    """The files of a day are ordered by their ``file_no``, or by their id if they have none."""
+    return files if "file_no" in files.columns else files.withColumn("file_no", F.col("file_id"))
 
 
 def _over_all_cores(files: DataFrame) -> DataFrame:

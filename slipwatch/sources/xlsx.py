@@ -1,7 +1,7 @@
 """Unpacks the stored cell texts of one sheet from .xlsx bytes, inside a Spark task.
 
-This is the only Python that runs on executors. Typing and checking the cells is left to Spark.
-The format limits a sheet to about a million rows, which bounds what a task holds at a time.
+Typing and checking the cells is left to Spark. The format limits a sheet to about a million rows,
+which bounds what a task holds at a time.
 """
 
 import io

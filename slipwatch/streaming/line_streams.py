@@ -1,27 +1,40 @@
 """Streams over export rows: each line's newest state, reschedule events and weekly totals."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipwatch.functions.columns import differs
 from slipwatch.functions.rules import LEAD_DAYS, at_risk, days_late
-from slipwatch.operators.dedup import keep_first
-from slipwatch.operators.timeline import HISTORY_ORDER, following, line_rows, preceding
+from slipwatch.operators.calendar import export_days
+from slipwatch.operators.dedup import keep_first, keep_last
+from slipwatch.operators.joins import broadcast_if_small
+from slipwatch.operators.timeline import HISTORY_ORDER, line_rows, preceding
 from slipwatch.schema import FIELDS, HISTORY_SCHEMA, KEY, VALUES
 from slipwatch.session import checkpoint, new_folder
-from slipwatch.sources.sinks import PartitionedTable, UpsertTable, VersionedTable
+from slipwatch.sources.sinks import DailyLog, PartitionedTable, UpsertTable, VersionedTable
 from slipwatch.sources.tables import stream_table
 from slipwatch.streaming.runner import StreamJob
 
 EVENTS_SCHEMA = (
     "snapshot_date date, previous_date date, order_no string, line_no bigint, sales_id string, "
     "promised_date timestamp_ntz, scheduled_date_old timestamp_ntz, "
-    "scheduled_date_new timestamp_ntz, offline_date_new timestamp_ntz, batch_id bigint"
+    "scheduled_date_new timestamp_ntz, offline_date_new timestamp_ntz, stands boolean, "
+    "batch_id bigint"
+)
+MEMORY_SCHEMA = (
+    "snapshot_date date, order_no string, line_no bigint, row_pos bigint, "
+    "scheduled_date timestamp_ntz, "
+    "risk struct<sales_id: string, promised_date: timestamp_ntz, offline_date: timestamp_ntz>"
 )
 WEEKLY_RISK_SCHEMA = (
     "week_start date, sales_id string, row_count bigint, at_risk_rows bigint, max_days_late double"
 )
 
+_LINE_DAY = ("snapshot_date", *KEY)
+_RISK_FIELDS = ("sales_id", "promised_date", "offline_date")
+
 
 class LineStateStream(StreamJob):
     """Upserts export rows, in any order, into a table of each line's newest row."""
@@ -55,11 +68,15 @@ class LineStateStream(StreamJob):
 
 
 class RescheduleEventStream(StreamJob):
-    """Emits an event when a row, streamed in export order, shows a rescheduled, at-risk line.
+    """Emits an event when a streamed row shows a rescheduled, at-risk line.
 
-    A line's first row of a day is compared with the one remembered for it. That memory is a
-    table rather than per-key Python state, so a batch stays in the JVM and a repeated key is
-    reduced before the shuffle. Lines unseen for more than ``memory_days`` are forgotten.
+    A line's first row of a day is compared with its preceding one, if that is at most
+    ``memory_days`` older. Rows may come in any order. One that comes late can change its day's
+    event and the next, so ``events/`` is a log: a later entry restates an earlier one, or withdraws
+    it if ``stands`` is false. Rows in export order only ever add events.
+
+    The memory is a table rather than per-key Python state. A batch adds only its own rows to it,
+    and looks up only its own lines, on the days within reach of its own.
     """
 
     def __init__(
@@ -71,42 +88,56 @@ class RescheduleEventStream(StreamJob):
     ):
         super().__init__(output_dir)
         self.events = PartitionedTable(spark, f"{output_dir}/events", EVENTS_SCHEMA, by="batch_id")
-        self.memory = VersionedTable(spark, f"{output_dir}/memory", HISTORY_SCHEMA)
+        self.memory = DailyLog(spark, f"{output_dir}/memory", MEMORY_SCHEMA)
         self._memory_days, self._lead_days = memory_days, lead_days
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Keep the rows that name a line."""
-        return line_rows(stream)
+        """Keep the rows that name a line. Only those at risk need the other fields of an event."""
+        risk = F.when(at_risk(lead_days=self._lead_days), F.struct(*_RISK_FIELDS))
+        return line_rows(stream).select(*KEY, *HISTORY_ORDER, "scheduled_date", risk.alias("risk"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the batch's events, then remember each line's latest counted row."""
-        if self.memory.latest_version() >= batch_id:
-            return
-        rows = self.memory.read().unionByName(batch)
-        compared = keep_first(rows, ["snapshot_date", *KEY], ["row_pos"]).withColumns(
+        """Append what the batch changes about the events, then remember its counted rows."""
+        fresh = checkpoint(keep_first(batch, _LINE_DAY, ["row_pos"]))
+        reach = [timedelta(days) for days in range(-self._memory_days, self._memory_days + 1)]
+        nearby = {day + step for day in export_days(fresh) for step in reach}
+        known = self.memory.before(batch_id, nearby)
+        if batch_id:
+            known = known.join(broadcast_if_small(fresh.select(*KEY)), list(KEY), "left_semi")
+        rows = known.unionByName(fresh.withColumn("batch_id", F.lit(batch_id)))
+        self.events.replace_one(self._entries(rows, batch_id).hint("rebalance"), batch_id)
+        self.memory.append(fresh.hint("rebalance", "snapshot_date"), batch_id)
+
+    def result(self) -> DataFrame:
+        """Every event that stands."""
+        latest = keep_last(self.events.read(), _LINE_DAY, ["batch_id"])
+        return latest.where("stands").drop("stands", "batch_id")
+
+    def _entries(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Judge each counted row that is new or follows a new one."""
+        is_new = F.col("batch_id") == batch_id
+        counted = rows.groupBy(*_LINE_DAY).agg(
+            F.min(F.struct("row_pos", "batch_id", "scheduled_date", "risk")).alias("first"),
+            F.bool_or(~is_new & F.col("risk").isNotNull()).alias("may_have_event"),
+        )
+        compared = counted.select(*_LINE_DAY, "first.*", "may_have_event").withColumns(
             {
                 "previous_date": preceding("snapshot_date"),
                 "scheduled_date_old": preceding("scheduled_date"),
-                "is_latest": following("snapshot_date").isNull(),
+                "follows_new": preceding(is_new),
             }
         )
-        is_event = (
-            (F.datediff("snapshot_date", "previous_date") <= self._memory_days)
-            & differs("scheduled_date_old", "scheduled_date")
-            & at_risk(lead_days=self._lead_days)
-        )
-        kept = checkpoint(compared.where(is_event | F.col("is_latest")))
-        events = kept.where(is_event).withColumnsRenamed(
-            {"scheduled_date": "scheduled_date_new", "offline_date": "offline_date_new"}
+        remembered = F.datediff("snapshot_date", "previous_date") <= self._memory_days
+        moved = differs("scheduled_date_old", "scheduled_date")
+        stands = F.coalesce(remembered & moved & F.col("risk").isNotNull(), F.lit(False))
+        return (
+            compared.where(is_new | (F.col("follows_new") & remembered))
+            .where(stands | F.col("may_have_event"))
+            .select("*", "risk.*", stands.alias("stands"))
+            .withColumnsRenamed(
+                {"scheduled_date": "scheduled_date_new", "offline_date": "offline_date_new"}
+            )
         )
-        self.events.replace_one(events.hint("rebalance"), batch_id)
-        newest_day = F.lit(kept.agg(F.max("snapshot_date")).first()[0])
-        recent = F.datediff(newest_day, "snapshot_date") <= self._memory_days
-        self.memory.write(kept.where(F.col("is_latest") & recent), batch_id)
-
-    def result(self) -> DataFrame:
-        """Every event so far."""
-        return self.events.read().drop("batch_id")
 
 
 class WeeklyRiskStream(StreamJob):

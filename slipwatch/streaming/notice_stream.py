@@ -1,8 +1,6 @@
 """The daily job as a stream, set off by the markers of finished exports."""
 
-import logging
-from collections.abc import Callable, Mapping
-from datetime import date, datetime
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from slipwatch.jobs.notices import NoticeStore
 from slipwatch.operators.calendar import first_arrivals, in_time
 from slipwatch.operators.messages import NoticeSettings
-from slipwatch.session import local_frame, new_folder
-from slipwatch.sources.sinks import PartitionedTable
+from slipwatch.session import new_folder
 from slipwatch.sources.tables import read_history, read_table, stream_table
 from slipwatch.streaming.runner import StreamJob
 
-_log = logging.getLogger(__name__)
-
-LATE_EXPORTS_SCHEMA = "snapshot_date date, arrived_at timestamp_ntz, error string"
-
 
 class NoticeStream(StreamJob):
     """For each marked export: compare it with the baseline, notify, and advance the baseline.
@@ -37,9 +30,7 @@ class NoticeStream(StreamJob):
         settings: NoticeSettings = NoticeSettings(),
     ):
         super().__init__(output_dir)
-        self._spark = spark
         self.store = NoticeStore(spark, output_dir)
-        self.errors = PartitionedTable(spark, f"{output_dir}/late_exports", LATE_EXPORTS_SCHEMA)
         self._history, self._mailing_lists, self._settings = history, mailing_lists, settings
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +39,8 @@ class NoticeStream(StreamJob):
         consumed = self.store.snapshots.consumed_days()
         baseline = max(consumed, default=None)
         accepted = {day: arrivals[day] for day in in_time(arrivals, baseline)}
-        self._record_late({day: arrivals[day] for day in arrivals.keys() - {*accepted, *consumed}})
+        late = arrivals.keys() - {*accepted, *consumed}
+        self.store.record_late({day: arrivals[day] for day in late})
         self.store.notify_and_promote(
             self._history(), accepted, baseline, self._mailing_lists(), self._settings
         )
@@ -57,14 +49,6 @@ class NoticeStream(StreamJob):
         """Every report made so far."""
         return self.store.reports.read()
 
-    def _record_late(self, arrivals: Mapping[date, datetime]) -> None:
-        """List each late export once, with the first marker that came for it."""
-        days = sorted(arrivals.keys() - set(map(date.fromisoformat, self.errors.partitions())))
-        for day in days:
-            _log.warning("Skipping the export of %s: a newer one came first", day)
-        errors = [(day, arrivals[day], "late_export") for day in days]
-        self.errors.replace(local_frame(self._spark, errors, LATE_EXPORTS_SCHEMA), days)
-
 
 def incremental_late_changes(
     spark: SparkSession,

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipwatch.functions.times import whole_seconds_between
-from slipwatch.operators.calendar import export_days, on_days
+from slipwatch.operators.calendar import export_days
 from slipwatch.operators.joins import lookup
 from slipwatch.session import new_folder
-from slipwatch.sources.sinks import PartitionedTable, UpsertTable
+from slipwatch.sources.sinks import DailyLog, PartitionedTable, UpsertTable
 from slipwatch.sources.tables import stream_table
 from slipwatch.sources.workbooks import (
     RECEIPTS_SCHEMA,
     WORKBOOK_ERRORS_SCHEMA,
     WORKBOOK_LINES_SCHEMA,
     fingerprints,
-    first_copies,
     load_workbooks,
+    resends,
 )
 from slipwatch.streaming.runner import StreamJob
 
@@ -38,19 +38,18 @@ class WorkbookStream(StreamJob):
 
         self.lines = by_batch("lines", WORKBOOK_LINES_SCHEMA)
         self.errors = by_batch("errors", WORKBOOK_ERRORS_SCHEMA)
-        self.receipts = by_batch("receipts", RECEIPTS_SCHEMA)
+        self.receipts = DailyLog(spark, f"{output_dir}/receipts", RECEIPTS_SCHEMA)
         self._sheet = sheet
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Load the batch's new files into its own partition of each table."""
         prints = fingerprints(batch)
-        earlier = self.receipts.read().where(F.col("batch_id") < batch_id)
-        seen = on_days(earlier, export_days(prints)).where(F.col("outcome") != "skipped")
-        unseen = first_copies(prints).join(seen, ["snapshot_date", "digest"], "left_anti")
-        loaded = load_workbooks(batch, self._sheet, only=unseen)
+        earlier = self.receipts.before(batch_id, export_days(prints))
+        opened = earlier.where(F.col("outcome") != "skipped")
+        loaded = load_workbooks(batch, self._sheet, skip=resends(prints, opened))
         self.lines.replace_one(loaded.lines, batch_id)
         self.errors.replace_one(loaded.errors, batch_id)
-        self.receipts.replace_one(loaded.receipts(prints), batch_id)
+        self.receipts.append(loaded.receipts(prints), batch_id)
 
     def result(self) -> DataFrame:
         """Totals per export day."""

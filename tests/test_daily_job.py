@@ -157,3 +157,12 @@ def test_a_half_written_export_is_replaced(spark, tmp_path):
     manifest = snapshot_promote(spark, final, output)
     assert_same_rows(manifest.select("row_count", "is_baseline"), [(1, False), (0, True)])
     assert_same_rows(spark.read.parquet(f"{output}/snapshots").select("line_no"), [[3]])
+
+
+def test_an_export_older_than_the_baseline_is_recorded_and_sends_nothing(spark, tmp_path):
+    data_dir, output = pair_dir(tmp_path / "in", [line(1)], [line(1, 5)]), str(tmp_path / "out")
+    assert daily_notice_run(spark, data_dir, output, march(5)).count() == 1
+    assert daily_notice_run(spark, data_dir, output, march(4)).isEmpty()
+    store = NoticeStore(spark, output)
+    assert store.outbox.read().count() == 1 and store.snapshots.consumed_days() == [march(5)]
+    assert_same_rows(store.late_exports.read().select("snapshot_date"), [[march(4)]])

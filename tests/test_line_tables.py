@@ -22,6 +22,7 @@ from tests.support.checks import (
     run_sql,
     stopped_after_writing,
 )
+from tests.support.tables import PROMISED, export, line, near_promise, write_tables
 
 
 def states_on(data_dir, day):
@@ -84,3 +85,25 @@ def test_versions_survive_a_stop_and_rebuild_any_day(spark, messy_dir, tmp_path)
     versions = line_versions(spark, messy_dir, str(tmp_path))
     for day in read_finished_days(spark, messy_dir)[::3]:
         assert_same_rows(lines_as_of(versions, day), states_on(messy_dir, day))
+
+
+def test_exports_are_merged_day_after_day_and_replays_change_nothing(spark, tmp_path):
+    exports = [
+        [line(1), line(2), line(None, 0)],
+        [line(1, 5), line(3), line(None, 1)],
+        [line(1, 5), line(3, 7), line(4), line(None, 2)],
+    ]
+
+    def merge(old, new):
+        tables = {"previous_export": export(exports[old]), "current_export": export(exports[new])}
+        data_dir = write_tables(tmp_path / f"{old}-{new}", **tables)
+        merged = baseline_upsert(spark, data_dir, f"{tmp_path}/out").collect()
+        return sorted((r.line_no, (r.scheduled_date - PROMISED).days, r.action) for r in merged)
+
+    assert merge(0, 1) == [(1, 5, "updated"), (2, 0, "retained"), (3, 0, "inserted")]
+    third = [(1, 5, "unchanged"), (2, 0, "retained"), (3, 7, "updated"), (4, 0, "inserted")]
+    assert merge(1, 2) == merge(1, 2) == merge(0, 1) == third
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    set_aside = [(no, near_promise(no)) for no in range(3)]
+    assert_same_rows(quarantine.select("export_no", "scheduled_date"), set_aside)
+    assert merge(2, 1)[2:] == [(3, 0, "updated"), (4, 0, "retained")]

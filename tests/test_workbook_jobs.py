@@ -12,6 +12,7 @@ from slipwatch.jobs.ingest import (
     workbook_ingest,
     workbook_named_sheet,
 )
+from slipwatch.jobs.named_pairs import compare_named_workbooks, path_pairs
 from slipwatch.jobs.notices import NoticeStore
 from slipwatch.jobs.resume import resume_pending_inputs
 from slipwatch.jobs.resume_sql import PENDING_INPUTS_SQL
@@ -180,3 +181,54 @@ def test_a_resumed_load_loads_no_line_twice(spark, messy_dir, tmp_path, table):
         for row in lines
     ]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/lines").select("file_id", "row_pos"), expected)
+
+
+@pytest.mark.parametrize("job, table", [(workbook_ingest, "lines"), (ingest_errors, "errors")])
+def test_a_redated_file_is_stored_under_its_new_day_only(spark, tmp_path, job, table):
+    content = workbook({"a": sheet([line(1)], HEADERS[:-1])})
+    for day in (march(1), march(4)):
+        files = [workbook_file(7, day, content)]
+        job(spark, write_tables(tmp_path / str(day), workbook_files=files), f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/{table}")
+    assert_same_rows(stored.select("file_id", "snapshot_date"), [(7, march(4))])
+
+
+def test_a_day_rejected_after_a_stop_keeps_no_report_or_message(spark, messy_dir, tmp_path):
+    output, lists = f"{tmp_path}/out", read_rows(messy_dir, "mailing_lists")
+    files = [workbook_file(n, march(n), workbook({"a": sheet([line(1, n)])})) for n in (1, 4, 5)]
+    whole = write_tables(tmp_path / "whole", workbook_files=files, mailing_lists=lists)
+    with stopped_after_writing("outbox"):
+        workbook_daily_runs(spark, whole, output)
+    # The damaged file is made up for the test.
+    files.append(workbook_file(9, march(4), b"cut off"))
+    broken = write_tables(tmp_path / "broken", workbook_files=files, mailing_lists=lists)
+    assert expected_runs(broken)[0] == [march(1), march(5)]
+    assert_runs_are_complete(spark, broken, output)
+
+
+def test_named_pairs_are_reported_quiet_or_unreadable(spark, tmp_path, as_if_large):
+    contents = {
+        "_old.Xlsx": workbook({"a": sheet([line(1), line(2), line(3)])}),
+        "訂單 [1].bak": workbook({"a": sheet([line(3, 5), line(2), line(1, 5)])}),
+        "~same": workbook({"a": sheet([line(1), line(2)])}),
+        "empty.xlsx": b"",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    pairs = [(f"{tmp_path}/_old.Xlsx", f"{tmp_path}/{name}") for name in [*contents, "absent.xlsx"]]
+    result = compare_named_workbooks(path_pairs(spark, pairs), f"{tmp_path}/out")
+    assert_same_rows(
+        result.selectExpr("substring_index(current_path, '/', -1)", "status", "row_no", "line_no"),
+        [
+            ("_old.Xlsx", "quiet", None, None),
+            ("訂單 [1].bak", "reported", 1, 3),
+            ("訂單 [1].bak", "reported", 2, 1),
+            ("~same", "quiet", None, None),
+            ("empty.xlsx", "unreadable", None, None),
+            ("absent.xlsx", "unreadable", None, None),
+        ],
+    )
+    errors = spark.read.parquet(f"{tmp_path}/out/file_errors/version=0")
+    recorded = errors.selectExpr("substring_index(source_file, '/', -1)", "error")
+    assert_same_rows(recorded, zip(["empty.xlsx", "absent.xlsx"], ["unreadable_file"] * 2))
+    assert {name: (tmp_path / name).read_bytes() for name in contents} == contents

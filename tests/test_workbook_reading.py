@@ -157,11 +157,19 @@ def test_a_folder_is_read_with_dates_from_paths_and_with_its_empty_files(spark,
     assert_same_rows(dated.select("snapshot_date"), [[march(9)]] * 3)
 
 
-def test_a_locale_that_would_hide_files_is_refused(spark, tmp_path):
-    system = spark._jvm.java.lang.System
-    encoding = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
-    try:
-        with pytest.raises(RuntimeError, match="UTF-8"):
-            read_workbook_folder(spark, str(tmp_path))
-    finally:
-        system.setProperty("sun.jnu.encoding", encoding)
+def test_no_name_hides_a_workbook_and_files_are_ordered_by_name(spark, tmp_path):
+    names = [".dot.xlsx", "Site.Xlsx", "[a]{b}*.xlsx", "_old/a.xlsm", "_site.xlsx", "~old.xlsx"]
+    for day in (march(4), march(5)):
+        (tmp_path / str(day) / "_old").mkdir(parents=True)
+        for no, name in enumerate(names):
+            (tmp_path / str(day) / name).write_bytes(workbook({"orders": sheet([line(no)])}))
+    lines = load_workbooks(read_workbook_folder(spark, str(tmp_path))).lines
+    assert [row.line_no for row in lines.orderBy("file_no").collect()] == [*range(len(names))] * 2
+
+
+def test_a_named_file_is_opened_whatever_its_extension(spark, tmp_path):
+    (tmp_path / "_today [1].bak").write_bytes(workbook({"orders": sheet(LINES)}))
+    named = read_workbook_folder(spark, str(tmp_path / "_today [1].bak"))
+    assert load_workbooks(named).lines.count() == len(LINES)
+    with pytest.raises(FileNotFoundError):
+        read_workbook_folder(spark, str(tmp_path / "absent.xlsx"))
