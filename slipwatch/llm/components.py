@@ -1,7 +1,7 @@
 """Connected components by alternating large and small stars.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. Between steps, each task
-also contracts the links it happens to hold, which settles small graphs at once.
+See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. Between steps, the links
+are dealt to tasks in blocks of bounded size, and each block is reduced to stars in memory.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from slipwatch.operators.joins import lookup
 
 LINK_SCHEMA = "high bigint, low bigint"
 
-_LINKS_PER_BLOCK = 1_000_000
+LINKS_PER_BLOCK = 250_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,9 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links may repeat and point either way. Links of a node to itself or to null are ignored.
     """
     with Scratch(links.sparkSession) as scratch:
-        links = scratch.store(_contracted(links.select("high", "low").dropna()))
+        links = scratch.store(links.select("high", "low").dropna())
+        n_blocks = links.count() // LINKS_PER_BLOCK + 1
+        links = scratch.store(_stars_by_block(links, n_blocks))
         while not _all_stars(links):
-            links = scratch.store(_contracted(_small_star(_large_star(links))))
+            links = scratch.store(_stars_by_block(_small_star(_large_star(links)), n_blocks))
         nodes = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
         return settle(nodes.groupBy("node").agg(F.min("low").alias("root")))
 
@@ -46,13 +48,13 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[members], nodes[parents[members]]
 
 
-def _contracted(links: DataFrame) -> DataFrame:
-    def contract(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches, _LINKS_PER_BLOCK):
+def _stars_by_block(links: DataFrame, n_blocks: int) -> DataFrame:
+    def reduce_to_stars(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches, 2 * LINKS_PER_BLOCK):
             high, low = stars(block["high"].to_numpy(), block["low"].to_numpy())
             yield pa.record_batch({"high": high, "low": low})
 
-    return links.distinct().mapInArrow(contract, LINK_SCHEMA)
+    return links.distinct().coalesce(n_blocks).mapInArrow(reduce_to_stars, LINK_SCHEMA)
 
 
 def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:

@@ -148,10 +148,9 @@ def _with_components(prints: DataFrame, max_distance: int, blocks: int | None) -
     distinct = settle(copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
     links = hamming_links(distinct, max_distance, blocks or blocks_for(distinct.count()))
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    shared = settle(
-        distinct.join(broadcast_if_small(roots), "fingerprint", "left")
-        .where(F.col("root").isNotNull() | (F.col("n") > 1))
-        .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    linked = distinct.join(broadcast_if_small(roots), "fingerprint", "left")
+    shared = linked.where(F.col("root").isNotNull() | (F.col("n") > 1)).select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     names = shared.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = lookup(shared.drop("first_id"), names, ["root"], ["fingerprint"])

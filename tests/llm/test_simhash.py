@@ -83,7 +83,8 @@ def test_tiles_of_a_crowded_anchor_lose_no_link(spark, monkeypatch, blocks, max_
     assert brute_force.smallest_reachable(crowd, links) == expected
 
 
-def test_components_of_a_chain_a_hub_and_odd_links(spark, as_if_large):
+def test_components_of_a_chain_a_hub_and_odd_links(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr("slipwatch.llm.components.LINKS_PER_BLOCK", 40)
     chain = random.Random(1).sample(range(-30, 30), 60)
     links = [*pairwise(chain), *((150, node) for node in range(100, 300) if node != 150)]
     frame = local_frame(spark, [*links, *links[:5], (999, 999), (None, 1)], LINK_SCHEMA)
