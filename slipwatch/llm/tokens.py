@@ -1,7 +1,9 @@
 """Turns documents into pieces of token ids, with a vocabulary file of the tokenizers library."""
 
+import re
+import string
 from collections.abc import Iterator
-from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +18,7 @@ from slipwatch.llm.batches import (
     offsets_of,
     owners_of,
     ranges,
+    raw_bytes,
     split_words,
     text_chunks,
 )
@@ -26,8 +29,7 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binar
 
 _ID_LISTS = pa.list_(pa.uint32())
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
-_WORD_DIVIDER = "~"
+_WORDS_PER_CALL = 512
 
 
 def token_pieces(
@@ -43,8 +45,9 @@ def token_pieces(
     and the ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is just the end
     id. Each row of ``docs`` is cut on its own, whatever its id.
 
-    Set ``by_word`` if the tokenizer drops white space and never merges across it. Each distinct
-    word is then tokenized once per task, which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer drops white space, and merges neither across it nor a letter
+    with the punctuation after it. Each distinct word is then tokenized once per task, which gives
+    the same ids several times faster.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
@@ -52,7 +55,7 @@ def token_pieces(
         tokenizer = Tokenizer.from_buffer(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        memory = _WordMemory(tokenizer)
+        memory = WordMemory(tokenizer)
         for rows, texts in text_chunks(batches):
             ids = memory.encode(texts) if by_word else _encode_each(tokenizer, texts.to_pylist())
             yield _pieces(rows["doc_id"], ids, end_id, max_tokens)
@@ -86,16 +89,31 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     return pa.array(ids, _ID_LISTS)
 
 
-class _WordMemory:
+def _detach(texts: pa.StringArray, marks: set[str]) -> pa.StringArray:
+    """Put a space between an ASCII letter and one of these marks, so that fewer words differ."""
+    is_mark, is_letter = (
+        np.isin(np.arange(256), list(map(ord, kind))) for kind in (marks, string.ascii_letters)
+    )
+    data, offsets = raw_bytes(texts)
+    cuts = np.flatnonzero(is_mark.take(data))
+    cuts = cuts[is_letter[data[cuts - 1]]]
+    offsets = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
+    spaced = np.insert(data, cuts, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced))
+
+
+class WordMemory:
     """Tokenizes texts word by word, remembering the ids of a bounded number of words."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._divider = tokenizer.encode(_WORD_DIVIDER, add_special_tokens=False).ids
+        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._marks = set(string.punctuation) - set(re.findall(r"(?<=[A-Za-z]).", added))
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        words, offsets = split_words(texts)
+        """The ids of each text."""
+        words, offsets = split_words(_detach(texts, self._marks))
         coded = words.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
@@ -114,15 +132,12 @@ class _WordMemory:
         return self._ids.take(places)
 
     def _learn(self, words: pa.StringArray) -> Iterator[pa.ListArray]:
-        """Tokenize many words per call, divided by a marker, unless one holds that marker."""
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            group = words[start : start + _WORDS_PER_CALL].to_pylist()
-            divided = f" {_WORD_DIVIDER} ".join(chain(group, [""]))
-            (encoding,) = self._tokenizer.encode_batch_fast([divided], add_special_tokens=False)
+        """Tokenize many words per call, and tell from its place which word a token belongs to."""
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            group = words[first : first + _WORDS_PER_CALL]
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(group)], group), " ")
+            encoding = self._tokenizer.encode(joined[0].as_py(), add_special_tokens=False)
+            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            spaces = offsets_of(pc.utf8_length(group).to_numpy() + 1) - 1
             ids = np.array(encoding.ids, np.uint32)
-            ends = np.flatnonzero(np.isin(ids, self._divider))
-            if len(ends) == len(group):
-                offsets = np.append(0, ends - np.arange(len(ends)))
-                yield pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
-            else:
-                yield _encode_each(self._tokenizer, group)
+            yield pa.ListArray.from_arrays(np.searchsorted(token_starts, spaces), ids)

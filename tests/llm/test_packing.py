@@ -7,8 +7,9 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -20,6 +21,7 @@ from slipwatch.llm.packing import (
     pack_documents,
     pack_pieces,
 )
+from slipwatch.llm.tokens import WordMemory
 from slipwatch.session import local_frame
 from tests.llm.made_up import documents, odd_documents
 from tests.support.checks import assert_same_rows
@@ -65,6 +67,22 @@ def test_word_by_word_gives_the_ids_of_whole_texts(spark, rows):
     assert_packs(queries.pack_for_training(documents(spark, rows)).collect(), rows)
 
 
+def test_any_characters_give_the_ids_of_whole_texts():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    memory = WordMemory(tokenizer)
+    # Characters that merge, split, swap places or vanish when text is normalised.
+    awkward = [*" \n\xa0\u2000e\u0301\u0323\u0344\u0958\u1100\u1161İ😀's.|<", "<|endoftext|>"]
+    texts = st.lists(st.sampled_from(awkward) | st.text(max_size=2)).map("".join)
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.lists(texts, min_size=1))
+    def compare(texts):
+        whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert memory.encode(pa.array(texts)).to_pylist() == whole
+
+    compare()
+
+
 def test_sequences_hold_the_ids_of_a_tokenizer_that_keeps_white_space(spark):
     rows, file = odd_documents(), tokenizer_file("byte_bpe_50k.json")
     packed = pack_documents(documents(spark, rows), file, 0, Capacity(tokens=64))
