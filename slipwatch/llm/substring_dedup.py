@@ -18,6 +18,7 @@ from slipwatch.llm.batches import Batches, Phrases, ranges, run_offsets, text_ch
 from slipwatch.llm.corpus import document_key, unpack_row, whole_row
 from slipwatch.llm.staging import settle
 from slipwatch.llm.text import WHITE_SPACE, let, listed, merged_spans, or_empty
+from slipwatch.operators.joins import lookup, without_keys
 
 # Perfect difference sets, by their period.
 DIFFERENCE_COVERS = {
@@ -49,7 +50,11 @@ def remove_repeated_passages(
     positions, replacing any column of that name.
     """
     key = document_key(docs).alias("key")
-    cuts = _repeated_spans(docs.select(key, or_empty("text").alias("text")), window)
+    texts = docs.select(key, or_empty("text").alias("text"))
+    copies = _further_copies(texts)
+    cuts = _repeated_spans(without_keys(texts, copies, "key"), window)
+    of_copies = lookup(copies, cuts.withColumnRenamed("key", "first"), ["first"], ["key"])
+    cuts = cuts.unionByName(of_copies.drop("first"))
     rows = docs.select(whole_row(), key).join(cuts, "key", "left")
     text, spans = F.col("row.text").cast("string"), F.col("spans")
     results = {"text": F.when(spans.isNull(), text).otherwise(_without(text, spans))}
@@ -65,6 +70,17 @@ def period_for(window: int) -> int:
     return max(period for period in DIFFERENCE_COVERS if 3 * (window - period + 1) >= window)
 
 
+def _further_copies(texts: DataFrame) -> DataFrame:
+    """Two copies of a text stand for all. Each other ``key`` takes the cuts of the ``first``."""
+    digests = settle(texts.select("key", F.unhex(F.sha2("text", 256)).alias("digest")))
+    groups = digests.groupBy("digest").agg(
+        F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("copies")
+    )
+    members = lookup(digests, groups.where(F.col("copies") > 2), ["digest"], ["key"])
+    further = members.where(~F.col("key").isin(F.col("first"), F.col("last")))
+    return settle(further.select("key", "first").distinct())
+
+
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """The ``key`` and merged ``spans`` of each text that has repeated windows."""
     period = period_for(window)

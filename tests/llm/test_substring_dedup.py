@@ -60,6 +60,12 @@ def test_a_passage_in_most_documents(spark, as_if_large):
     assert_cuts(spark, [(n, f"{prose(n % 40, n)} {common} end{n}") for n in range(600)], window=50)
 
 
+def test_large_groups_of_copies_and_a_text_that_quotes_them(spark, as_if_large):
+    texts = [prose(90, "copied"), prose(34, "too short"), None] * 40
+    quote = f"it said {prose(40, 'copied')}"
+    assert_cuts(spark, [*enumerate(texts), *enumerate(texts[:9]), (None, quote)])
+
+
 def test_what_stays_keeps_its_white_space(spark):
     rows = [(1, "a\n\nb X Y Z c\td"), (2, "X\nY Z"), (3, "  left  alone \n"), (4, None)]
     cut = remove_repeated_passages(documents(spark, rows), window=3, spans_column="spans")
