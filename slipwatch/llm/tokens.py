@@ -2,9 +2,8 @@
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +27,12 @@ from slipwatch.llm.text import or_empty
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _ID_LISTS = pa.list_(pa.uint32())
-_REMEMBERED_WORDS = 1_000_000
+_KNOWN_WORDS, _KNOWN_BATCHES = 700_000, 256
 _WORDS_PER_CALL = 512
 
+# Latin-1 letters only: lower-casing such a word early cannot change how it is normalised.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
 
 def token_pieces(
     docs: DataFrame,
@@ -46,16 +48,18 @@ def token_pieces(
     id. Each row of ``docs`` is cut on its own, whatever its id.
 
     Set ``by_word`` if the tokenizer drops white space, and merges neither across it nor a letter
-    with the punctuation after it. Each distinct word is then tokenized once per task, which gives
-    the same ids several times faster.
+    with the punctuation after it. Each distinct word is then tokenized once per worker, which
+    gives the same ids several times faster.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    loaded = Tokenizer.from_file(tokenizer_file)
+    loaded.no_truncation()
+    loaded.no_padding()
+    # Each worker unpacks its own copy, and so keeps its known words from one task to the next.
+    per_worker = docs.sparkSession.sparkContext.broadcast((loaded, []))
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_buffer(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        memory = WordMemory(tokenizer)
+        tokenizer, known_words = per_worker.value
+        memory = WordMemory(tokenizer, known_words)
         for rows, texts in text_chunks(batches):
             ids = memory.encode(texts) if by_word else _encode_each(tokenizer, texts.to_pylist())
             yield _pieces(rows["doc_id"], ids, end_id, max_tokens)
@@ -72,18 +76,22 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, max_tokens: int)
     document = owners_of(offsets_of(n_pieces))
     piece = ranges(np.zeros_like(n_pieces), n_pieces)
     length = np.minimum(sizes[document] - piece * max_tokens, max_tokens)
-    buffers = [None, pa.py_buffer(offsets_of(4 * length).astype(np.int32)), pa.py_buffer(ended)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
             "piece": piece.astype(np.int32),
             "start": piece * max_tokens,
             "length": length,
-            "ids": pa.Array.from_buffers(pa.binary(), len(piece), buffers),
+            "ids": _as_binary(ended, offsets_of(length)),
         }
     )
 
 
+def _as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     return pa.array(ids, _ID_LISTS)
@@ -91,53 +99,66 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
 
 def _detach(texts: pa.StringArray, marks: set[str]) -> pa.StringArray:
     """Put a space between an ASCII letter and one of these marks, so that fewer words differ."""
-    is_mark, is_letter = (
-        np.isin(np.arange(256), list(map(ord, kind))) for kind in (marks, string.ascii_letters)
-    )
+
+    def among(data: np.ndarray, characters: Container[str]) -> np.ndarray:
+        table = bytes(chr(byte) in characters for byte in range(256))
+        return np.frombuffer(data.tobytes().translate(table), bool)
+
     data, offsets = raw_bytes(texts)
-    cuts = np.flatnonzero(is_mark.take(data))
-    cuts = cuts[is_letter[data[cuts - 1]]]
+    cuts = np.flatnonzero(among(data, marks))
+    cuts = cuts[among(data[cuts - 1], string.ascii_letters)]
     offsets = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
     spaced = np.insert(data, cuts, ord(" "))
     return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced))
 
 
 class WordMemory:
-    """Tokenizes texts word by word, remembering the ids of a bounded number of words."""
+    """Tokenizes texts word by word. ``known`` keeps the ids of a bounded number of words."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        self._marks = set(string.punctuation) - set(re.findall(r"(?<=[A-Za-z]).", added))
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+    def __init__(self, tokenizer: Tokenizer, known: list[pa.RecordBatch]):
+        self._tokenizer, self._known = tokenizer, known
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._marks = set(string.punctuation) - set(re.findall("(?<=[A-Za-z]).", " ".join(added)))
+        normalizer = tokenizer.normalizer
+        lowers = normalizer is not None and normalizer.normalize_str("AÉ").islower()
+        self._ignores_case = lowers and not any(map(str.isalpha, added))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text."""
         words, offsets = split_words(_detach(texts, self._marks))
-        coded = words.dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
-
-    def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:
-        if len(self._words) > _REMEMBERED_WORDS:
-            earliest = slice(_REMEMBERED_WORDS // 2)
-            self._words, self._ids = self._words[earliest], self._ids[earliest]
-        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *self._learn(new)])
-        return self._ids.take(places)
-
-    def _learn(self, words: pa.StringArray) -> Iterator[pa.ListArray]:
+        spellings = words.dictionary_encode()
+        distinct = self._folded(spellings.dictionary).dictionary_encode()
+        ids = self._ids_of(distinct.dictionary).take(distinct.indices).take(spellings.indices)
+        data, byte_offsets = raw_bytes(ids)
+        return pa.ListArray.from_arrays(byte_offsets[offsets] // 4, data.view("<u4"))
+
+    def _folded(self, words: pa.StringArray) -> pa.StringArray:
+        if not self._ignores_case:
+            return words
+        return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), pc.utf8_lower(words), words)
+
+    def _ids_of(self, distinct: pa.StringArray) -> pa.BinaryArray:
+        places, ids, is_new = [], [], np.ones(len(distinct), bool)
+        if self._known:
+            known = pa.Table.from_batches(self._known)
+            wanted = pa.table({"place": pc.index_in(known["word"], distinct), "ids": known["ids"]})
+            found = wanted.drop_null()
+            places, ids = [found["place"].to_numpy()], found["ids"].chunks
+            is_new[places[0]] = False
+        new = distinct.filter(is_new)
+        learned = pa.concat_arrays([pa.array([], pa.binary()), *self._tokenize(new)])
+        self._known.append(pa.record_batch({"word": new, "ids": learned}))
+        # The commonest words are met first and the current ones last, so forget from the middle.
+        while len(self._known) > _KNOWN_BATCHES or sum(map(len, self._known)) > _KNOWN_WORDS:
+            del self._known[len(self._known) // 2]
+        order = np.argsort(np.concatenate([*places, np.flatnonzero(is_new)]))
+        return pa.concat_arrays([*ids, learned]).take(order)
+
+    def _tokenize(self, words: pa.StringArray) -> Iterator[pa.BinaryArray]:
         """Tokenize many words per call, and tell from its place which word a token belongs to."""
         for first in range(0, len(words), _WORDS_PER_CALL):
-            group = words[first : first + _WORDS_PER_CALL]
-            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(group)], group), " ")
-            encoding = self._tokenizer.encode(joined[0].as_py(), add_special_tokens=False)
+            group = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+            encoding = self._tokenizer.encode(" ".join(group), add_special_tokens=False)
             token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-            spaces = offsets_of(pc.utf8_length(group).to_numpy() + 1) - 1
-            ids = np.array(encoding.ids, np.uint32)
-            yield pa.ListArray.from_arrays(np.searchsorted(token_starts, spaces), ids)
+            spaces = offsets_of(np.fromiter(map(len, group), np.int64) + 1) - 1
+            yield _as_binary(np.array(encoding.ids, "<u4"), np.searchsorted(token_starts, spaces))

@@ -67,11 +67,12 @@ def test_word_by_word_gives_the_ids_of_whole_texts(spark, rows):
     assert_packs(queries.pack_for_training(documents(spark, rows)).collect(), rows)
 
 
-def test_any_characters_give_the_ids_of_whole_texts():
+def test_any_characters_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr("slipwatch.llm.tokens._KNOWN_WORDS", 20)
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    memory = WordMemory(tokenizer)
+    memory = WordMemory(tokenizer, [])
     # Characters that merge, split, swap places or vanish when text is normalised.
-    awkward = [*" \n\xa0\u2000e\u0301\u0323\u0344\u0958\u1100\u1161İ😀's.|<", "<|endoftext|>"]
+    awkward = [*" \n\xa0\u2000e\u0301\u0323\u0344\u0958\u1100\u1161İ😀's.|<JÉ", "<|endoftext|>"]
     texts = st.lists(st.sampled_from(awkward) | st.text(max_size=2)).map("".join)
 
     @settings(max_examples=400, deadline=None)
