@@ -89,7 +89,9 @@ class WebArchive:
             yield pa.RecordBatch.from_pylist(records, schema)
 
         places = self.captures(urls, match).select("file", "offset", "length")
-        stretches = places.repartition("file", F.floor(F.col("offset") / _STRETCH_BYTES))
+        # Places are tiny beside their records, so Spark must not merge their partitions by size.
+        n_tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stretches = places.repartition(n_tasks, "file", F.floor(F.col("offset") / _STRETCH_BYTES))
         return stretches.sortWithinPartitions("file", "offset").mapInArrow(read, RECORD_SCHEMA)
 
 
