@@ -28,9 +28,10 @@ def format_conversations(
 
     A tree may be of any size, but a chosen path must fit in one row.
     """
-    path = ["tree_id", "branch", "branch_score"]
+    path = ["tree_id", "branch"]
     turns = best_paths(messages, branches).select(
         *path,
+        "branch_score",
         "turn",
         F.col("role").isin(list(trained_roles)).alias("trained"),
         F.concat(F.lit(TURN_START), F.url_encode(or_empty("role")), F.lit("\n")).alias("head"),
@@ -44,9 +45,14 @@ def format_conversations(
         span += [start.alias(f"{unit}start"), size("body").cast("bigint").alias(f"{unit}length")]
     trained_span = F.when(F.col("trained"), F.struct(*span))
     placed = F.struct("turn", whole.alias("text"), trained_span.alias("span"))
-    gathered = turns.select(*path, placed.alias("placed")).groupBy(*path)
-    return gathered.agg(F.sort_array(F.collect_list("placed")).alias("turns")).select(
+    gathered = (
+        turns.select(*path, "branch_score", placed.alias("placed"))
+        .groupBy(*path, "branch_score")
+        .agg(F.sort_array(F.collect_list("placed")).alias("turns"))
+    )
+    return gathered.select(
         *path,
+        "branch_score",
         F.concat_ws("", "turns.text").alias("formatted"),
         F.array_compact("turns.span").alias("loss_mask"),
     )

@@ -50,10 +50,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         levels = _climb(_first_level(scratch.store(links)), scratch)
         steps = settle(_descend(_best_leaves(levels, branches), levels))
 
-    contents = by_id.agg(F.max(F.struct(link.alias("link"), "role", "text")).alias("best"))
-    contents = contents.select(_node("message_id").alias("node"), "best.role", "best.text")
+    best = F.max(F.struct(link.alias("link"), "role", "text")).alias("best")
+    contents = messages.groupBy(_node("message_id").alias("node")).agg(best)
     return steps.join(contents, "node").select(
-        "node.tree_id", "branch", "branch_score", "turn", "role", "text"
+        "node.tree_id", "branch", "branch_score", "turn", "best.role", "best.text"
     )
 
 
