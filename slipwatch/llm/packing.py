@@ -8,6 +8,7 @@ sequence that it fits in every respect and leaves with the smallest weighted res
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from slipwatch.llm.tokens import token_pieces
 
 POOL_PIECES = 8192
 
+_PIECES_PER_BATCH = 256
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -87,11 +90,15 @@ def pack_pieces(
         .select("row", "length", F.monotonically_increasing_id().alias("serial"))
     )
 
+    def pack_pool(pool: pa.Table) -> list[pa.RecordBatch]:
+        sequences, offsets = best_fit(pool["length"].to_numpy(), capacity)
+        placed = {"sequence_id": pool["serial"].take(sequences), "offset": offsets}
+        return pa.table({"row": pool["row"], **placed}).to_batches(_PIECES_PER_BATCH)
+
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for pool in blocks_of(batches, POOL_PIECES):
-            sequences, offsets = best_fit(pool["length"].to_numpy(), capacity)
-            placed = {"sequence_id": pool["serial"].take(sequences), "offset": offsets}
-            yield from pa.table({"row": pool["row"], **placed}).to_batches()
+        yield from chain.from_iterable(map(pack_pool, blocks_of(batches, POOL_PIECES)))
+        # The worker lives on beside whatever job comes next.
+        pa.default_memory_pool().release_unused()
 
     schema = StructType([pooled.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     packed = pooled.mapInArrow(pack, schema)
