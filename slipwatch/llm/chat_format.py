@@ -20,31 +20,38 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 def format_conversations(
     messages: DataFrame, branches: int = 1, trained_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
-    """One row for each of the ``best_paths``: ``tree_id``, ``branch``, ``branch_score`` and:
+    """Choose the ``best_paths`` of reply trees and format each, as ``format_paths`` describes.
 
-    - ``formatted``: the conversation in the template. Null roles and texts are empty.
+    A tree may be of any size, but a chosen path must fit in one row.
+    """
+    return format_paths(best_paths(messages, branches), trained_roles)
+
+
+def format_paths(paths: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """One row for each of ``best_paths`` or ``logged_paths``.
+
+    It has ``tree_id``, ``branch``, ``branch_score`` and:
+
+    - ``formatted``: the conversation in the template. Null roles and texts are empty, and rows of
+      the same turn are ordered by role and text.
     - ``loss_mask``: where the texts of ``trained_roles`` are, as ``start`` (from 0) and ``length``
       in code points, and as ``byte_start`` and ``byte_length`` in UTF-8.
-
-    A tree may be of any size, but a chosen path must fit in one row.
     """
     path = ["tree_id", "branch"]
-    turns = best_paths(messages, branches).select(
-        *path,
-        "branch_score",
-        "turn",
-        F.col("role").isin(list(trained_roles)).alias("trained"),
-        F.concat(F.lit(TURN_START), F.url_encode(or_empty("role")), F.lit("\n")).alias("head"),
-        escape(or_empty("text")).alias("body"),
-    )
+    head = F.concat(F.lit(TURN_START), F.url_encode(or_empty("role")), F.lit("\n"))
+    turns = paths.withColumns({"head": head, "body": escape(or_empty("text"))})
     whole = F.concat("head", "body", F.lit(TURN_END))
-    so_far = Window.partitionBy(*path).orderBy("turn")
+    in_order = Window.partitionBy(*path).orderBy("turn", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     span = []
     for unit, size in (("", F.length), ("byte_", F.octet_length)):
         start = F.sum(size(whole)).over(so_far) - size(whole) + size("head")
         span += [start.alias(f"{unit}start"), size("body").cast("bigint").alias(f"{unit}length")]
-    trained_span = F.when(F.col("trained"), F.struct(*span))
-    placed = F.struct("turn", whole.alias("text"), trained_span.alias("span"))
+    placed = F.struct(
+        F.row_number().over(in_order).alias("number"),
+        whole.alias("text"),
+        F.when(F.col("role").isin(list(trained_roles)), F.struct(*span)).alias("span"),
+    )
     gathered = (
         turns.select(*path, "branch_score", placed.alias("placed"))
         .groupBy(*path, "branch_score")

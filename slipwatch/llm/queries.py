@@ -5,14 +5,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipwatch.llm.chat_format import format_conversations, masked_texts, parse_turns
+from slipwatch.llm.chat_format import format_paths, masked_texts, parse_turns
 from slipwatch.llm.corpus import in_fold, read_corpus
 from slipwatch.llm.decontamination import find_contamination
 from slipwatch.llm.lm_scoring import score_predictability
 from slipwatch.llm.packing import Capacity, pack_documents
 from slipwatch.llm.quality_classifier import fit_quality_model, score_quality
 from slipwatch.llm.quality_rules import assess_quality
-from slipwatch.llm.reply_trees import as_reply_trees
+from slipwatch.llm.reply_trees import logged_paths
 from slipwatch.llm.sharding import assign_shards
 from slipwatch.llm.simhash import near_duplicate_groups
 from slipwatch.llm.substring_dedup import remove_repeated_passages
@@ -102,7 +102,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format flat chat logs, then digest the turns and masked texts read back from the output."""
     formatted = F.col("formatted")
-    restored = format_conversations(as_reply_trees(turns)).select(
+    restored = format_paths(logged_paths(turns)).select(
         F.col("tree_id").alias("conv_id"),
         parse_turns(formatted).alias("turns"),
         F.concat_ws("", masked_texts(formatted, F.col("loss_mask"))).alias("trained"),

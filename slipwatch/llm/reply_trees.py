@@ -11,23 +11,7 @@ from pyspark.sql import functions as F
 
 from slipwatch.llm.staging import Scratch, settle
 
-
-def as_reply_trees(turns: DataFrame) -> DataFrame:
-    """Read flat logs (``conv_id``, ``turn``, ``role``, ``text``) as trees without branches.
-
-    Every row becomes a message that replies to the row before, repeated ones too. Null turns come
-    last, and rows of the same turn are ordered by role and text.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    number = F.row_number().over(in_order)
-    return turns.select(
-        F.col("conv_id").alias("tree_id"),
-        number.alias("message_id"),
-        F.when(number > 1, number - 1).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
-    )
+_PLACE = ("branch", "branch_score", "turn")
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -45,18 +29,54 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     link = F.struct(score.alias("score"), parent_id.alias("parent_id"))
     by_id = messages.groupBy("tree_id", "message_id")
-    with Scratch(messages.sparkSession) as scratch:
-        links = by_id.agg(F.max(link).alias("link")).select("tree_id", "message_id", "link.*")
-        levels = _climb(_first_level(scratch.store(links)), scratch)
-        steps = settle(_descend(_best_leaves(levels, branches), levels))
+    links = by_id.agg(F.max(link).alias("link")).select("tree_id", "message_id", "link.*")
+    steps = _chosen_steps(links, branches).select(_node("message_id").alias("node"), *_PLACE)
 
     best = F.max(F.struct(link.alias("link"), "role", "text")).alias("best")
     contents = messages.groupBy(_node("message_id").alias("node")).agg(best)
-    return steps.join(contents, "node").select(
-        "node.tree_id", "branch", "branch_score", "turn", "best.role", "best.text"
+    return steps.join(contents, "node").select("node.tree_id", *_PLACE, "best.role", "best.text")
+
+
+def logged_paths(turns: DataFrame) -> DataFrame:
+    """``best_paths`` for flat logs (``conv_id``, ``turn``, ``role``, ``text``).
+
+    Each conversation is a tree in which a turn replies to the next lower one; a null turn is the
+    last. All rows are kept, and those that share a turn also share their place on the path.
+
+    A log is one path, so its texts go straight to that path's task and are shuffled only once.
+    """
+    rows = turns.select(
+        F.col("conv_id").alias("tree_id"), F.col("turn").alias("message_id"), "role", "text"
+    )
+    by_tree, by_turn = Window.partitionBy("tree_id"), F.asc_nulls_last("message_id")
+    parent_id = F.lag("message_id").over(by_tree.orderBy(by_turn))
+    nodes = rows.select("tree_id", "message_id").distinct()
+    steps = _chosen_steps(nodes.withColumns({"parent_id": parent_id, "score": F.lit(0.0)}), 1)
+
+    # Each step is sorted just ahead of the rows of its turn, and hands them its place.
+    places = steps.select("tree_id", "message_id", F.struct(*_PLACE).alias("place"))
+    is_row = F.col("place").isNull()
+    so_far = by_tree.orderBy(by_turn, is_row).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.unionByName(places, allowMissingColumns=True)
+        .withColumn("handed", F.last("place", ignorenulls=True).over(so_far))
+        .where(is_row)
+        .select("tree_id", "handed.*", "role", "text")
     )
 
 
+def _chosen_steps(links: DataFrame, branches: int) -> DataFrame:
+    """The ``tree_id``, ``message_id`` and place of each message on each of the best paths."""
+    with Scratch(links.sparkSession) as scratch:
+        levels = _climb(_first_level(scratch.store(links)), scratch)
+        steps = _descend(_best_leaves(levels, branches), levels)
+        # Checkpoints are not compressed, so a path is kept as one list of ids.
+        in_order = F.sort_array(F.collect_list(F.struct("turn", "node.message_id")))
+        by_path = steps.groupBy("node.tree_id", "branch", "branch_score")
+        paths = settle(by_path.agg(in_order["message_id"].alias("ids")))
+    return paths.select("*", F.posexplode("ids").alias("turn", "message_id")).drop("ids")
+
+
 def _node(message_id: str) -> Column:
     """A message's identity. Null fields of structs are equal in joins."""
     return F.struct("tree_id", F.col(message_id).alias("message_id"))

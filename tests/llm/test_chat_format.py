@@ -57,6 +57,12 @@ def test_odd_turns_read_back(spark, as_if_large):
     assert_round_trip(spark, turns)
 
 
+def test_flat_logs_shuffle_their_texts_once(spark):
+    turns = [(1, 0, "user", "Hello."), (1, 1, "assistant", "Good day.")]
+    digests = chat_round_trip(local_frame(spark, turns, CORPUS_SCHEMAS["conversations"]))
+    assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_no_turns(spark):
     assert_round_trip(spark, [])
 
