@@ -4,6 +4,9 @@ A stack holds the older export as ``side`` 0 and the newer as ``side`` 1. With `
 holds many comparisons at once. Two aggregations do all the work, and both combine before they
 shuffle, so neither a flood of copies nor the one key shared by all rows without an order number
 overloads a task. The second sees only the rows that changed.
+
+The ``history_`` functions give the same results for a stored history without stacking it, since a
+stack holds most exports twice: once as the newer side and once as the older.
 """
 
 from collections.abc import Sequence
@@ -13,12 +16,15 @@ from pyspark.sql import functions as F
 
 from slipwatch.functions.columns import all_of
 from slipwatch.functions.keys import line_key
-from slipwatch.operators.calendar import RUN_SCHEMA, Comparison, join_days, on_days
+from slipwatch.operators.calendar import RUN, RUN_SCHEMA, Comparison, join_days, on_days
 from slipwatch.operators.dedup import keep_unique
 from slipwatch.schema import ORDER_LINES, Roles
 
 OLD, NEW = 0, 1
 
+# Each export of a block costs a few aggregation columns, and neighbouring blocks share exports.
+EXPORTS_PER_BLOCK = 12
+
 
 def stack(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Stack two exports by column name, telling them apart by ``side``."""
@@ -49,6 +55,49 @@ def difference(stacked: DataFrame, by: Sequence[str] = (), roles: Roles = ORDER_
     return keep_unique(rows, [*by, *roles.fields]).withColumn("pk", line_key(roles.key))
 
 
+def history_difference(
+    history: DataFrame, runs: Sequence[Comparison], roles: Roles = ORDER_LINES
+) -> DataFrame:
+    """The ``difference`` of every comparison, with its ``snapshot_date`` and ``baseline_date``.
+
+    Comparisons are taken in blocks. Equal rows of a block become one, which holds a count and a
+    position for each export, and so has a fixed size however many copies there are.
+    """
+    slots, compared = _blocks(runs)
+    exports = on_days(history, (day for run in runs for day in run))
+    rows = join_days(exports, slots, "snapshot_date date, _block int, _slot int")
+    in_slots = [F.col("_slot") == slot for slot in sorted({0, *(slot for *_, slot in slots)})]
+    counts = F.array(*map(F.count_if, in_slots)).alias("_counts")
+    positions = [
+        F.array(*(F.min(F.when(in_slot, F.col(name))) for in_slot in in_slots)).alias(name)
+        for name in roles.position
+    ]
+    gathered = rows.groupBy("_block", *roles.fields).agg(counts, *positions)
+
+    sides = join_days(gathered, compared, f"{RUN_SCHEMA}, _block int, _old int, _new int", "_block")
+    n_old, n_new = (F.get("_counts", F.col(slot)) for slot in ("_old", "_new"))
+    slot = F.when(n_new == 1, F.col("_new")).otherwise(F.col("_old"))
+    return sides.where(n_old + n_new == 1).select(
+        *RUN,
+        F.when(n_new == 1, NEW).otherwise(OLD).cast("bigint").alias("side"),
+        *(F.get(name, slot).alias(name) for name in roles.position),
+        *roles.fields,
+        line_key(roles.key).alias("pk"),
+    )
+
+
+def _blocks(runs: Sequence[Comparison]) -> tuple[list[tuple], list[tuple]]:
+    """Each export's day, block and slot there, and each comparison with its block and two slots."""
+    blocks, compared = [{}], []
+    for run in sorted(runs):
+        if len({*blocks[-1], *run}) > EXPORTS_PER_BLOCK:
+            blocks.append({})
+        new, old = (blocks[-1].setdefault(day, len(blocks[-1])) for day in run)
+        compared.append((*run, len(blocks) - 1, old, new))
+    slots = [(day, block, slot) for block, days in enumerate(blocks) for day, slot in days.items()]
+    return slots, compared
+
+
 def key_versions(
     stacked: DataFrame, by: Sequence[str] = (), roles: Roles = ORDER_LINES
 ) -> DataFrame:
@@ -57,18 +106,25 @@ def key_versions(
     The structs ``old`` and ``new`` hold these two rows in stack order. If a key repeats within an
     export, both can come from that export.
     """
+    return _versions(difference(stacked, by, roles), by, roles)
+
+
+def history_versions(
+    history: DataFrame, runs: Sequence[Comparison], roles: Roles = ORDER_LINES
+) -> DataFrame:
+    """The ``key_versions`` of every comparison."""
+    return _versions(history_difference(history, runs, roles), RUN, roles)
+
+
+def _versions(differing: DataFrame, by: Sequence[str], roles: Roles) -> DataFrame:
     # Grouping by the key's parts instead of by ``pk`` shuffles its long first part only once.
     head, *others = roles.key
     parts = [F.when(F.col(head).isNotNull(), F.col(name)) for name in others]
     row = F.struct("side", *roles.position, *(name for name in roles.fields if name != head))
-    versions = (
-        difference(stacked, by, roles)
-        .groupBy(*by, head, *parts)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(row).withField(head, F.col(head)).alias("old"),
-            F.max(row).withField(head, F.col(head)).alias("new"),
-        )
+    versions = differing.groupBy(*by, head, *parts).agg(
+        F.count("*").alias("row_count"),
+        F.min(row).withField(head, F.col(head)).alias("old"),
+        F.max(row).withField(head, F.col(head)).alias("new"),
     )
     key = line_key(f"new.{name}" for name in roles.key)
     return versions.select(*by, key.alias("pk"), "row_count", "old", "new")
@@ -88,10 +144,20 @@ def change_pairs(
 
     ``position`` is the new version's place in the stack, which settles ties in a report.
     """
+    return _pairs(key_versions(stacked, by, roles), by, roles)
+
+
+def history_pairs(
+    history: DataFrame, runs: Sequence[Comparison], roles: Roles = ORDER_LINES
+) -> DataFrame:
+    """The ``change_pairs`` of every comparison."""
+    return _pairs(history_versions(history, runs, roles), RUN, roles)
+
+
+def _pairs(versions: DataFrame, by: Sequence[str], roles: Roles) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     columns = [new[name].alias(name) for name in (*roles.key, *roles.context)]
     for name in roles.tracked:
         columns += [old[name].alias(f"{name}_old"), new[name].alias(f"{name}_new")]
     position = F.struct(*(new[name].alias(name) for name in ("side", *roles.position)))
-    pairs = key_versions(stacked, by, roles).where(is_pair(roles))
-    return pairs.select(*by, "pk", *columns, position.alias("position"))
+    return versions.where(is_pair(roles)).select(*by, "pk", *columns, position.alias("position"))

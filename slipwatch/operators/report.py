@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slipwatch.functions import html
 from slipwatch.functions.rules import LEAD_DAYS, at_risk, rescheduled
 from slipwatch.operators.calendar import RUN, RUN_SCHEMA, Comparison
-from slipwatch.operators.diff import change_pairs, stack_history
+from slipwatch.operators.diff import change_pairs, history_pairs
 from slipwatch.operators.ranking import number_rows
 from slipwatch.schema import ORDER_LINES, Roles
 from slipwatch.session import checkpoint
@@ -53,8 +53,21 @@ def late_pairs(
     lead_days: int = LEAD_DAYS,
 ) -> DataFrame:
     """The lines to report, unordered: rescheduled, and at risk with the new off-machine date."""
-    risky = at_risk("offline_date_new", lead_days=lead_days)
-    return change_pairs(stacked, by, roles).where(rescheduled() & risky)
+    return _late(change_pairs(stacked, by, roles), lead_days)
+
+
+def dated_late_pairs(
+    history: DataFrame,
+    runs: Sequence[Comparison],
+    roles: Roles = ORDER_LINES,
+    lead_days: int = LEAD_DAYS,
+) -> DataFrame:
+    """The ``late_pairs`` of many comparisons over a history of exports."""
+    return _late(history_pairs(history, runs, roles), lead_days)
+
+
+def _late(pairs: DataFrame, lead_days: int) -> DataFrame:
+    return pairs.where(rescheduled() & at_risk("offline_date_new", lead_days=lead_days))
 
 
 def number_report(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -73,8 +86,7 @@ def late_report(
     lead_days: int = LEAD_DAYS,
 ) -> DataFrame:
     """The numbered report of each comparison in a stack."""
-    pairs = late_pairs(stacked, by, roles, lead_days).select(*by, *REPORT_LABELS, "position")
-    return number_report(pairs, by).select(*by, "row_no", *REPORT_LABELS)
+    return _report(late_pairs(stacked, by, roles, lead_days), by)
 
 
 def dated_reports(
@@ -84,7 +96,12 @@ def dated_reports(
     lead_days: int = LEAD_DAYS,
 ) -> DataFrame:
     """The reports of many comparisons over a history of exports, computed together."""
-    return late_report(stack_history(history, runs), RUN, roles, lead_days)
+    return _report(dated_late_pairs(history, runs, roles, lead_days), RUN)
+
+
+def _report(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    numbered = number_report(pairs.select(*by, *REPORT_LABELS, "position"), by)
+    return numbered.select(*by, "row_no", *REPORT_LABELS)
 
 
 def html_pages(

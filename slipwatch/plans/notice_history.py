@@ -15,19 +15,14 @@ from slipwatch.operators.calendar import (
     join_days,
 )
 from slipwatch.operators.dedup import keep_last
-from slipwatch.operators.diff import NEW, OLD, is_pair, key_versions, stack_history
+from slipwatch.operators.diff import NEW, OLD, history_versions, is_pair, stack_history
 from slipwatch.operators.joins import null_safe_join
 from slipwatch.operators.ranking import exact_median
-from slipwatch.operators.report import dated_reports, late_pairs
+from slipwatch.operators.report import dated_late_pairs, dated_reports
 from slipwatch.operators.timeline import HISTORY_ORDER, finish_times, line_rows
 from slipwatch.schema import KEY
 from slipwatch.session import checkpoint, local_frame
-from slipwatch.sources.tables import (
-    read_daily_stacks,
-    read_finished_days,
-    read_history,
-    read_table,
-)
+from slipwatch.sources.tables import read_finished_days, read_history, read_table
 
 
 def week_over_week_late_changes(
@@ -49,15 +44,16 @@ def daily_run_funnel(spark: SparkSession, data_dir: str, lead_days: int = LEAD_D
     ``reported``.
     """
     runs = comparisons(read_finished_days(spark, data_dir))
-    stacked = stack_history(read_history(spark, data_dir), runs)
-    sizes = stacked.groupBy(*RUN).agg(
+    history = read_history(spark, data_dir)
+    sides = stack_history(history.select("snapshot_date"), runs)
+    sizes = sides.groupBy(*RUN).agg(
         F.count_if(F.col("side") == OLD).alias("old_rows"),
         F.count_if(F.col("side") == NEW).alias("new_rows"),
     )
     moved = is_pair() & rescheduled("old.scheduled_date", "new.scheduled_date")
     risky = at_risk("new.offline_date", "new.promised_date", lead_days)
     stages = (
-        key_versions(stacked, RUN)
+        history_versions(history, runs)
         .groupBy(*RUN)
         .agg(
             F.sum("row_count").alias("diff_rows"),
@@ -88,9 +84,8 @@ def late_export_restatement(
     arrivals = first_arrivals(read_table(spark, data_dir, "export_markers"))
     sent, due = set(comparisons(in_time(arrivals))), set(comparisons(sorted(arrivals)))
     disputed = sorted(sent ^ due)
-    stacked = stack_history(read_history(spark, data_dir), disputed)
     notices = join_days(
-        late_pairs(stacked, RUN, lead_days=lead_days),
+        dated_late_pairs(read_history(spark, data_dir), disputed, lead_days=lead_days),
         [(*run, run in sent) for run in disputed],
         f"{RUN_SCHEMA}, was_sent boolean",
         on=list(RUN),
@@ -220,4 +215,5 @@ def notice_backtest(spark: SparkSession, data_dir: str, lead_days: int = LEAD_DA
 
 def _past_notices(spark: SparkSession, data_dir: str, lead_days: int) -> DataFrame:
     """The lines of every past daily report, without the cost of numbering them."""
-    return late_pairs(read_daily_stacks(spark, data_dir), RUN, lead_days=lead_days)
+    runs = comparisons(read_finished_days(spark, data_dir))
+    return dated_late_pairs(read_history(spark, data_dir), runs, lead_days=lead_days)
