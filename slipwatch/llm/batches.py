@@ -22,8 +22,8 @@ def text_chunks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.StringArr
     """
     for batch in batches:
         texts = batch["text"].cast(pa.string()).fill_null("")
-        ends = offsets_of(pc.binary_length(texts).to_numpy())[1:]
-        for start, stop in pairwise(run_offsets(ends // CHUNK_BYTES)):
+        begins = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+        for start, stop in pairwise(run_offsets(begins // CHUNK_BYTES)):
             yield batch[start:stop], texts[start:stop]
 
 

@@ -7,15 +7,21 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slipwatch.llm.batches import CHUNK_BYTES
 from slipwatch.session import checkpoint, shared_folder
 from slipwatch.sources.files import StoragePath
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPARING_SETTINGS = {
+    # Otherwise shuffle files stay on disk until the next garbage collection finds them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all of it outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES),
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, and have Spark release the shuffles that led to them straight away."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _sparing(rows.sparkSession):
         return checkpoint(rows.select("*"))
 
 
@@ -44,17 +50,19 @@ class Scratch(StoragePath):
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back."""
         location = self.new_location()
-        with _releasing_shuffles(self._spark):
+        with _sparing(self._spark):
             rows.select("*").write.parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Otherwise shuffle files stay on disk until the next garbage collection finds them."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def _sparing(spark: SparkSession) -> Iterator[None]:
+    """Apply ``_SPARING_SETTINGS`` for the length of a block."""
+    before = {name: spark.conf.get(name) for name in _SPARING_SETTINGS}
     try:
+        for name, value in _SPARING_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
