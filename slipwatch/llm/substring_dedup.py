@@ -32,8 +32,10 @@ DIFFERENCE_COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
+REMEMBERED_PHRASES = 1 << 18
+
 _SPANS = "array<struct<start: int, stop: int>>"
-_HASHED_SCHEMA = "hash bigint, more_hash int, salt int, key bigint, position int"
+_HASHED_SCHEMA = "hash bigint, more_hash int, surplus boolean, key bigint, position int"
 
 
 def remove_repeated_passages(
@@ -88,22 +90,25 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     in_cover = np.isin(np.arange(period), DIFFERENCE_COVERS[period])
 
     def hash_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:
+        hasher = PhraseHasher()
         for rows, chunk in text_chunks(batches):
             phrases = Phrases(chunk)
             counts = np.where(phrases.n_words >= window, phrases.n_words - anchor_words + 1, 0)
             owners = np.repeat(np.arange(len(rows)), counts)
             positions = ranges(np.zeros_like(counts), counts)
             chosen = in_cover[positions % period]
-            yield _hashed(rows["key"], phrases, owners[chosen], positions[chosen], anchor_words)
+            owners, positions = owners[chosen], positions[chosen]
+            yield hasher.hashed(rows["key"], phrases, owners, positions, anchor_words)
 
     def hash_extensions(batches: Batches) -> Iterator[pa.RecordBatch]:
+        hasher = PhraseHasher()
         for rows, chunk in text_chunks(batches):
             phrases, spans = Phrases(chunk), rows["spans"].flatten()
             owners = np.repeat(np.arange(len(rows)), rows["spans"].value_lengths())
             starts = np.maximum(spans.field("start"), 0)
             counts = np.minimum(spans.field("stop"), phrases.n_words[owners] - window + 1) - starts
             owners, positions = np.repeat(owners, counts), ranges(starts, counts)
-            yield _hashed(rows["key"], phrases, owners, positions, window)
+            yield hasher.hashed(rows["key"], phrases, owners, positions, window)
 
     # A chance match of anchors costs only a needless extension, so they make do with 64 bits.
     anchors = _occurring_twice(texts.mapInArrow(hash_anchors, _HASHED_SCHEMA), ["hash"])
@@ -113,31 +118,55 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     return _spans_by_key(repeated, F.col("position"), window)
 
 
-def _hashed(
-    keys: pa.Array, phrases: Phrases, owners: np.ndarray, positions: np.ndarray, n_words: int
-) -> pa.RecordBatch:
-    """Hash phrases. The first two copies of each get ``salt`` 0, the next two 1, and so on."""
-    digests = map(xxh3_128_digest, phrases.at(phrases.first_word[owners] + positions, n_words))
-    hashes, more = np.fromiter(digests, "V16", len(positions)).view("<i8").reshape(-1, 2).T
-    order = np.argsort(hashes)
-    copies = np.diff(run_offsets(hashes[order], more[order]))
-    salts = np.empty(len(order), np.int32)
-    salts[order] = ranges(np.zeros_like(copies), copies) // 2
-    return pa.record_batch(
-        {
-            "hash": hashes,
-            "more_hash": more.astype(np.int32),
-            "salt": salts,
-            "key": keys.take(owners),
-            "position": positions.astype(np.int32),
-        }
-    )
+class PhraseHasher:
+    """Hashes one task's phrases, and marks as ``surplus`` those that it has passed on twice.
+
+    It remembers the phrases that repeat within a chunk. When they are too many it keeps only those
+    of the current chunk, which marks fewer and changes no result.
+    """
+
+    def __init__(self):
+        self._repeated = np.empty((0, 2), np.int64)
+
+    def hashed(
+        self, keys: pa.Array, phrases: Phrases, owners: np.ndarray, starts: np.ndarray, width: int
+    ) -> pa.RecordBatch:
+        """A row for the ``width`` words at each of ``starts`` in the texts numbered ``owners``."""
+        digests = map(xxh3_128_digest, phrases.at(phrases.first_word[owners] + starts, width))
+        halves = np.fromiter(digests, "V16", len(starts)).view("<i8").reshape(-1, 2)
+        return pa.record_batch(
+            {
+                "hash": halves[:, 0],
+                "more_hash": halves[:, 1].astype(np.int32),
+                "surplus": self._surplus(halves),
+                "key": keys.take(owners),
+                "position": starts.astype(np.int32),
+            }
+        )
+
+    def _surplus(self, halves: np.ndarray) -> np.ndarray:
+        order = np.argsort(halves[:, 0])
+        runs = run_offsets(*halves[order].T)
+        distinct, copies = halves[order[runs[:-1]]], np.diff(runs)
+        places = np.searchsorted(self._repeated[:, 0], distinct[:, 0])
+        inside = np.flatnonzero(places < len(self._repeated))
+        known = np.zeros(len(distinct), bool)
+        known[inside] = (self._repeated[places[inside]] == distinct[inside]).all(axis=1)
+        new = ~known & (copies > 1)
+        self._repeated = np.insert(self._repeated, places[new], distinct[new], axis=0)
+        if len(self._repeated) > REMEMBERED_PHRASES:
+            self._repeated = distinct[known | new]
+        surplus = np.empty(len(order), bool)
+        surplus[order] = ranges(2 * known, copies) >= 2
+        return surplus
 
 
 def _occurring_twice(hashed: DataFrame, hash_columns: list[str]) -> DataFrame:
-    """The rows whose hash is not unique. However common it is, only two rows per chunk meet."""
+    """The rows whose hash is not unique. Surplus ones need no count, and are spread by document."""
+    salted = hashed.withColumn("salt", F.when(F.col("surplus"), F.col("key"))).drop("surplus")
     copies = F.count("*").over(Window.partitionBy(*hash_columns, "salt"))
-    return hashed.withColumn("copies", copies).where((F.col("salt") > 0) | (F.col("copies") > 1))
+    counted = salted.withColumn("copies", copies)
+    return counted.where(F.col("salt").isNotNull() | (F.col("copies") > 1))
 
 
 def _spans_by_key(rows: DataFrame, start: Column, width: int) -> DataFrame:
