@@ -1,11 +1,13 @@
 """Deals documents into shards of near-equal bytes, tokens and rows, by vector bin packing.
 
 Largest first, a group of documents goes to the shard whose residual capacity has the highest
-weighted dot product with the group's demand. The few heavy groups are placed first. The others are
-dealt into lanes that run in parallel, each filling its share of the room that is left.
+weighted dot product with the group's demand. Groups are placed in tiers of falling size. A tier is
+dealt into lanes that run in parallel, each filling its share of the room that earlier tiers left.
+Lanes do not see each other, so enough groups are held back to level whatever they overshoot, and
+the last tier is a single lane.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,6 @@ DEFAULT_WEIGHTS = (1.0, 0.1, 0.001)
 ROW_OVERHEAD_BYTES = 16
 LANE_GROUPS = 20_000
 
-# A group is heavy if it takes this share of a shard in any dimension. At most 3 * 32 per shard can.
-_HEAVY_SHARE = 1 / 32
-
 
 def assign_shards(
     docs: DataFrame,
@@ -89,23 +88,52 @@ def _totals() -> list[Column]:
 
 
 def _place_groups(groups: DataFrame, shards: int, weights: Sequence[float]) -> DataFrame:
-    """Each ``group`` with its ``shard``. Only totals and the load of each shard are collected."""
-    n_groups, *totals = (total or 0 for total in groups.agg(F.count("*"), *_totals()).first())
-    fair = np.maximum(totals, 1) / shards
+    """Each ``group`` with its ``shard``. Only figures per band and per shard are collected."""
+    fair = np.maximum([total or 0 for total in groups.agg(*_totals()).first()], 1) / shards
     scaled_weights = np.array(weights) / fair**2
+    banded = groups.withColumn("band", _band(fair))
+
+    homes = groups.limit(0).select("group", F.lit(0).alias("shard"))
+    loads = np.zeros((shards, len(DIMENSIONS)))
+    for tier, n_lanes, demand in _tiers(banded, shards):
+        portions = _levelling_portions(loads, demand)
+        placed = settle(_place_in_lanes(tier, n_lanes, portions, scaled_weights))
+        for shard, *load in placed.groupBy("shard").agg(*_totals()).collect():
+            loads[shard] += load
+        homes = homes.unionByName(placed.select("group", "shard"))
+    return homes
+
+
+def _band(fair: np.ndarray) -> Column:
+    """A number that rises with each doubling of a group's greatest share of a shard.
+
+    A hash splits each doubling into a half, a quarter and so on, so that a tier can end among
+    groups of equal size. That makes at most 33 bands for each of at most 64 doublings.
+    """
     shares = (F.col(name) / float(amount) for name, amount in zip(DIMENSIONS, fair))
-    is_heavy = F.greatest(*shares) > _HEAVY_SHARE
-
-    evenly = np.full((shards, len(DIMENSIONS)), 1 / shards)
-    heavy = settle(_place_in_lanes(groups.where(is_heavy), 1, evenly, scaled_weights))
-    loads = np.zeros_like(evenly)
-    for shard, *load in heavy.groupBy("shard").agg(*_totals()).collect():
-        loads[shard] = load
-
-    n_lanes = n_groups // max(LANE_GROUPS, 50 * shards) + 1
-    portions = _levelling_portions(loads, totals - loads.sum(axis=0))
-    light = _place_in_lanes(groups.where(~is_heavy), n_lanes, portions, scaled_weights)
-    return heavy.unionByName(light).select("group", "shard")
+    return 33 * F.floor(F.log2(F.greatest(*shares))) + F.floor(F.log2(F.crc32("group") + 1))
+
+
+def _tiers(banded: DataFrame, shards: int) -> Iterator[tuple[DataFrame, int, np.ndarray]]:
+    """Runs of bands from the highest down: each one's groups, number of lanes and total demand.
+
+    A lane can overshoot a shard by about its largest group, and all lanes can hit the same shard.
+    So a tier either fits one lane, or leaves enough behind to raise every shard by that much.
+    """
+    maxima = (F.max(name) for name in DIMENSIONS)
+    measures = banded.groupBy("band").agg(F.count("*"), *_totals(), *maxima)
+    waiting = np.array(sorted(measures.collect(), reverse=True))
+    while len(waiting):
+        bands, counts = waiting[:, :2].T
+        demands, largest = np.hsplit(waiting[:, 2:].astype(float), 2)
+        taken = demands.cumsum(axis=0)
+        n_lanes = counts.cumsum() // max(LANE_GROUPS, 50 * shards) + 1
+        overshoot = n_lanes[:, None] * np.maximum.accumulate(largest)
+        can_end = (n_lanes == 1) | (shards * overshoot <= taken[-1] - taken).all(axis=1)
+        last = max(np.flatnonzero(can_end), default=0)
+        tier = banded.where(F.col("band").between(int(bands[last]), int(bands[0])))
+        yield tier, int(n_lanes[last]), taken[last]
+        waiting = waiting[last + 1 :]
 
 
 def _levelling_portions(loads: np.ndarray, remaining: np.ndarray) -> np.ndarray:

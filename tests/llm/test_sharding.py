@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from slipwatch.llm import queries, sharding
@@ -21,6 +22,16 @@ def assert_sound(placed, text_of):
     assert all(len(found) == 1 for found in shards.values())
 
 
+def copied_texts(spark, *kinds):
+    """Texts of one length, with ``groups`` groups of ``copies`` rows for each such pair given."""
+    docs, start = spark.range(0).selectExpr("id AS doc_id", "'' AS text"), 0
+    for groups, copies in kinds:
+        text = f"lpad({start} + id % {groups}, 8, '0') AS text"
+        end = start + groups * copies
+        docs, start = docs.union(spark.range(start, end).selectExpr("id AS doc_id", text)), end
+    return docs
+
+
 def test_sample_fills_forty_shards_of_near_equal_bytes(spark, sample_dir, sample_rows):
     texts = dict(sample_rows("documents", "doc_id", "text"))
     placed = queries.balanced_shards(spark, sample_dir).collect()
@@ -41,6 +52,10 @@ def test_odd_rows_are_all_placed_with_their_columns(spark, rows):
     assert_same_rows(placed.drop("shard", "size", "slot"), docs.drop("shard"))
 
 
+def test_no_documents_fill_no_shards(spark):
+    assert sharding.assign_shards(copied_texts(spark), 5).collect() == []
+
+
 def test_lanes_balance_every_dimension_around_a_giant_group(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(sharding, "LANE_GROUPS", 1000)
     varied = "concat(id, repeat(if(id % 2 = 0, ' a', ' abcdefghijk'), pmod(hash(id), 40)))"
@@ -57,6 +72,35 @@ def test_lanes_balance_every_dimension_around_a_giant_group(spark, monkeypatch,
     assert (np.max(others, axis=0) < 1.03 * np.min(others, axis=0)).all()
 
 
+@pytest.mark.parametrize(
+    "kinds",
+    [
+        pytest.param([(45, 1500), (300, 450), (400_000, 1)], id="groups beyond a lane's room"),
+        pytest.param([(45, 1500), (5000, 40), (60_000, 1)], id="more large groups than one lane"),
+        pytest.param([(45, 130), (100_000, 1)], id="lanes that round alike"),
+        pytest.param([(1, 400_000), (100, 300), (60_000, 1)], id="beside a giant group"),
+    ],
+)
+def test_many_bounded_lanes_leave_the_shards_level(spark, monkeypatch, kinds):
+    place = sharding.place_by_dot_product
+
+    def place_bounded(demands, room, weights):
+        if len(demands) > 2300:
+            raise ValueError(f"A lane holds {len(demands)} groups")
+        return place(demands, room, weights)
+
+    monkeypatch.setattr(sharding, "LANE_GROUPS", 2000)
+    monkeypatch.setattr(sharding, "place_by_dot_product", place_bounded)
+    placed = sharding.assign_shards(copied_texts(spark, *kinds), 40)
+    loads = placed.groupBy("shard").agg(F.sum("size"), F.count("*"), F.count_distinct("text"))
+    _, sizes, n_rows, n_texts = np.array(loads.collect()).T
+    assert len(sizes) == 40
+    assert n_rows.sum() == sum(groups * copies for groups, copies in kinds)
+    assert n_texts.sum() == sum(groups for groups, _ in kinds)
+    shared = sizes[n_texts > 1]
+    assert len(shared) >= 39 and shared.max() / shared.min() < 1.001
+
+
 def test_a_group_goes_where_its_own_kind_of_room_is():
     room = np.array([[9.0, 1, 1], [1, 9, 1], [1, 1, 9]])
     demands = np.array([[0.0, 0, 2], [2, 0, 0], [0, 2, 0]])
