@@ -8,11 +8,14 @@ from pyspark.sql.types import StructType
 from slipwatch.operators.calendar import export_days
 from slipwatch.operators.diff import stack
 from slipwatch.schema import TABLE_SCHEMAS
+from slipwatch.sizing import read_in_small_splits
 from slipwatch.sources.files import StoragePath
 
 # By default Spark ignores a file that is more than a week older than the newest it has seen.
 _ANY_FILE_AGE = "365000d"
 
+_ORDER_LINE_TABLES = ("previous_export", "current_export", "export_history")
+
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Order and cast columns as in ``schema``; extra ones are dropped and absent ones are null."""
@@ -21,7 +24,10 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema; other columns in the files are never read."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    location, schema = f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name]
+    if name in _ORDER_LINE_TABLES:
+        return read_in_small_splits(spark, location, schema)
+    return spark.read.schema(schema).parquet(location)
 
 
 def stream_table(
