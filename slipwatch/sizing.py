@@ -4,6 +4,9 @@ Spark sizes tasks by compressed bytes. An order line is about 10 bytes of Parque
 hash table or a sort, so a task of Spark's usual size that groups or sorts them needs gigabytes.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +15,12 @@ from slipwatch.session import local_frame
 # The most compressed input for one task. A session that asks for less keeps its own setting.
 TASK_BYTES = 16 * 1024 * 1024
 
+# A shuffle of order lines is about this many times the size of their Parquet.
+PARTITIONS_PER_SPLIT = 4
+
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_PARTITION_COUNT = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def read_in_small_splits(spark: SparkSession, location: str, schema: str) -> DataFrame:
@@ -27,6 +35,41 @@ def read_in_small_splits(spark: SparkSession, location: str, schema: str) -> Dat
     return local_frame(spark, [], rows.schema.toDDL()).union(rows)
 
 
+@contextmanager
+def small_shuffle_tasks(source: DataFrame) -> Iterator[None]:
+    """Cut the shuffles that run inside a block into tasks of about ``TASK_BYTES``.
+
+    Adaptive execution merges an aggregation's partitions but never divides one, so the number that
+    it starts from grows with the splits of ``source``, the rows that the block reads.
+    """
+    spark = source.sparkSession
+    # With adaptive execution on, counting the splits would run any shuffle that leads to them.
+    with _settings(spark, {"spark.sql.adaptive.enabled": False}):
+        n_splits = source.select("*").rdd.getNumPartitions()
+    usual = int(spark.conf.get(_PARTITION_COUNT, spark.conf.get("spark.sql.shuffle.partitions")))
+    sizes = {
+        _PARTITION_COUNT: max(usual, n_splits * PARTITIONS_PER_SPLIT),
+        _PARTITION_SIZE: _task_bytes(spark, _PARTITION_SIZE),
+    }
+    with _settings(spark, sizes):
+        yield
+
+
+@contextmanager
+def _settings(spark: SparkSession, overrides: Mapping[str, int | bool]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in overrides}
+    try:
+        for name, value in overrides.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _session_like(spark: SparkSession) -> SparkSession:
     """A new session with the current settings of ``spark``."""
     # A new session takes over ``RDD.toDF``, which has to stay with the caller's.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slipwatch.operators.calendar import collect_per_day, on_days
 from slipwatch.schema import HISTORY_SCHEMA
 from slipwatch.session import local_frame
+from slipwatch.sizing import small_shuffle_tasks
 from slipwatch.sources.sinks import PartitionedTable, VersionedTable
 
 _log = logging.getLogger(__name__)
@@ -49,7 +50,12 @@ class SnapshotStore:
         days = sorted(arrivals.keys() - entries.keys())
         if not days:
             return
-        self.exports.replace(on_days(history, days), days)
+        rows = on_days(history, days)
+        # A writing task sorts all its rows by day and makes a file for each. Rebalancing gives it
+        # a bounded share of few days, and divides a large day among tasks.
+        by_day = rows.hint("rebalance", "snapshot_date") if len(days) > 1 else rows
+        with small_shuffle_tasks(rows):
+            self.exports.replace(by_day, days)
         sizes = dict(collect_per_day(self.exports.read(days).groupBy("snapshot_date").count()))
         self._write_manifest(entries | {day: (arrivals[day], sizes.get(day, 0)) for day in days})
 

@@ -1,19 +1,27 @@
 """More order lines make more tasks, not larger ones."""
 
+from datetime import datetime
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
+from slipwatch.jobs.backfill import snapshot_promote
 from slipwatch.plans.export_checks import drop_repeated_rows
+from slipwatch.sources.snapshots import SnapshotStore
 from slipwatch.sources.tables import read_history, read_table
-from tests.support.checks import settings
+from tests.support.checks import settings, stopped_after_writing
 from tests.support.tables import history, line, march, write_rows
 
 ROWS_PER_MIB = 1024
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
-AS_ON_ONE_CORE = {"spark.sql.files.minPartitionNum": "1"}
+AS_ON_ONE_CORE = {
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
+ARRIVALS = {march(1): datetime(2024, 3, 1, 9), march(8): datetime(2024, 3, 8, 9)}
 
 
 def write_mebibytes(path, size):
@@ -23,6 +31,22 @@ def write_mebibytes(path, size):
     pq.write_table(lines, path, ROWS_PER_MIB, compression="none", use_dictionary=False)
 
 
+def two_exports(spark, size, n_splits):
+    """Exports of ``size`` mebibytes each, of made-up lines that all slip and do not compress."""
+    digests = ", ".join(f"sha2(concat(id div 2, '-{part}'), 512)" for part in range(8))
+    return spark.range(0, 2 * size * ROWS_PER_MIB, numPartitions=n_splits).selectExpr(
+        "id AS row_pos",
+        "date_add(DATE '2024-03-01', int(id % 2) * 7) AS snapshot_date",
+        f"concat({digests}) AS order_no",
+        "1L AS line_no",
+        "TIMESTAMP_NTZ '2024-04-20' AS promised_date",
+        "TIMESTAMP_NTZ '2024-04-20' + make_dt_interval(int(id % 2)) AS scheduled_date",
+        "TIMESTAMP_NTZ '2024-03-01' AS order_date",
+        "'S01' AS sales_id",
+        "TIMESTAMP_NTZ '2024-04-15' AS offline_date",
+    )
+
+
 def rows_per_task(rows):
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -50,7 +74,24 @@ def test_reading_follows_the_settings_of_the_session(spark, tmp_path):
         assert len(read_history(spark, str(tmp_path)).collect()) == 1
 
 
-@pytest.mark.parametrize("query", [drop_repeated_rows])
+def test_a_task_stores_a_bounded_part_of_a_large_export(spark, tmp_path):
+    with settings(spark, AS_ON_ONE_CORE):
+        SnapshotStore(spark, str(tmp_path)).promote(two_exports(spark, 24, 12), ARRIVALS)
+    for day in ARRIVALS:
+        files = (tmp_path / f"snapshots/snapshot_date={day}").glob("*.parquet")
+        sizes = [pq.read_metadata(file).num_rows for file in files]
+        assert len(sizes) == 2 and sum(sizes) == 24 * ROWS_PER_MIB
+        assert max(sizes) <= 16 * ROWS_PER_MIB
+
+
+def test_a_stopped_promotion_leaves_the_session_unchanged(spark, messy_dir, tmp_path):
+    before = spark.conf.getAll
+    with stopped_after_writing("snapshots"):
+        snapshot_promote(spark, messy_dir, str(tmp_path))
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("query", [drop_repeated_rows, snapshot_promote])
 def test_results_belong_to_the_session_and_leave_it_unchanged(spark, messy_dir, query):
     to_frame = RDD.toDF
     before = spark.conf.getAll
