@@ -32,6 +32,11 @@ def stack(previous: DataFrame, current: DataFrame) -> DataFrame:
     return old.unionByName(current.withColumn("side", F.lit(NEW).cast("bigint")))
 
 
+def compared_exports(history: DataFrame, runs: Sequence[Comparison]) -> DataFrame:
+    """The rows of the exports that take part in any of the comparisons."""
+    return on_days(history, (day for run in runs for day in run))
+
+
 def stack_history(history: DataFrame, runs: Sequence[Comparison]) -> DataFrame:
     """Stack the two exports of every comparison, in one scan of the days involved.
 
@@ -40,7 +45,7 @@ def stack_history(history: DataFrame, runs: Sequence[Comparison]) -> DataFrame:
     """
     parts = [(run.baseline_date, OLD, *run) for run in runs]
     parts += [(run.snapshot_date, NEW, *run) for run in runs]
-    exports = on_days(history, (day for run in runs for day in run))
+    exports = compared_exports(history, runs)
     exports = exports.withColumnRenamed("snapshot_date", "_day")
     return join_days(exports, parts, f"_day date, side bigint, {RUN_SCHEMA}", "_day").drop("_day")
 
@@ -64,7 +69,7 @@ def history_difference(
     position for each export, and so has a fixed size however many copies there are.
     """
     slots, compared = _blocks(runs)
-    exports = on_days(history, (day for run in runs for day in run))
+    exports = compared_exports(history, runs)
     rows = join_days(exports, slots, "snapshot_date date, _block int, _slot int")
     in_slots = [F.col("_slot") == slot for slot in sorted({0, *(slot for *_, slot in slots)})]
     counts = F.array(*map(F.count_if, in_slots)).alias("_counts")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from slipwatch.functions import html
 from slipwatch.functions.rules import LEAD_DAYS, at_risk, rescheduled
 from slipwatch.operators.calendar import RUN, RUN_SCHEMA, Comparison
-from slipwatch.operators.diff import change_pairs, history_pairs
+from slipwatch.operators.diff import change_pairs, compared_exports, history_pairs
 from slipwatch.operators.ranking import number_rows
 from slipwatch.schema import ORDER_LINES, Roles
 from slipwatch.session import checkpoint
+from slipwatch.sizing import small_shuffle_tasks
 
 # The report's columns, in order, with the headings that the sales team knows.
 REPORT_LABELS = {
@@ -62,8 +63,13 @@ def dated_late_pairs(
     roles: Roles = ORDER_LINES,
     lead_days: int = LEAD_DAYS,
 ) -> DataFrame:
-    """The ``late_pairs`` of many comparisons over a history of exports."""
-    return _late(history_pairs(history, runs, roles), lead_days)
+    """The ``late_pairs`` of many comparisons over a history of exports.
+
+    A task copies each differing row into all its comparisons and sorts the copies. So this runs
+    straight away, in small tasks, and the few reported lines are checkpointed.
+    """
+    with small_shuffle_tasks(compared_exports(history, runs)):
+        return checkpoint(_late(history_pairs(history, runs, roles), lead_days))
 
 
 def _late(pairs: DataFrame, lead_days: int) -> DataFrame:
@@ -96,7 +102,8 @@ def dated_reports(
     lead_days: int = LEAD_DAYS,
 ) -> DataFrame:
     """The reports of many comparisons over a history of exports, computed together."""
-    return _report(dated_late_pairs(history, runs, roles, lead_days), RUN)
+    with small_shuffle_tasks(compared_exports(history, runs)):
+        return checkpoint(_report(_late(history_pairs(history, runs, roles), lead_days), RUN))
 
 
 def _report(pairs: DataFrame, by: Sequence[str]) -> DataFrame:

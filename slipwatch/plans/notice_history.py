@@ -15,13 +15,21 @@ from slipwatch.operators.calendar import (
     join_days,
 )
 from slipwatch.operators.dedup import keep_last
-from slipwatch.operators.diff import NEW, OLD, history_versions, is_pair, stack_history
+from slipwatch.operators.diff import (
+    NEW,
+    OLD,
+    compared_exports,
+    history_versions,
+    is_pair,
+    stack_history,
+)
 from slipwatch.operators.joins import null_safe_join
 from slipwatch.operators.ranking import exact_median
 from slipwatch.operators.report import dated_late_pairs, dated_reports
 from slipwatch.operators.timeline import HISTORY_ORDER, finish_times, line_rows
 from slipwatch.schema import KEY
 from slipwatch.session import checkpoint, local_frame
+from slipwatch.sizing import small_shuffle_tasks
 from slipwatch.sources.tables import read_finished_days, read_history, read_table
 
 
@@ -64,6 +72,8 @@ def daily_run_funnel(spark: SparkSession, data_dir: str, lead_days: int = LEAD_D
             F.count_if(moved & risky).alias("reported"),
         )
     )
+    with small_shuffle_tasks(compared_exports(history, runs)):
+        stages = checkpoint(stages)
     return (
         local_frame(spark, runs, RUN_SCHEMA)
         .join(sizes, list(RUN), "left")

@@ -1,15 +1,20 @@
 """More order lines make more tasks, not larger ones."""
 
 from datetime import datetime
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from slipwatch.jobs.backfill import snapshot_promote
+from slipwatch.operators.calendar import comparisons
+from slipwatch.operators.report import dated_late_pairs, dated_reports
 from slipwatch.plans.export_checks import drop_repeated_rows
+from slipwatch.plans.notice_history import week_over_week_late_changes
 from slipwatch.sources.snapshots import SnapshotStore
 from slipwatch.sources.tables import read_history, read_table
 from tests.support.checks import settings, stopped_after_writing
@@ -91,7 +96,27 @@ def test_a_stopped_promotion_leaves_the_session_unchanged(spark, messy_dir, tmp_
     assert spark.conf.getAll == before
 
 
-@pytest.mark.parametrize("query", [drop_repeated_rows, snapshot_promote])
+@pytest.mark.parametrize("compare", [dated_late_pairs, dated_reports])
+def test_a_task_compares_a_bounded_part_of_a_history(spark, compare):
+    stored, checkpoint = [], DataFrame.checkpoint
+
+    def recorded_checkpoint(frame):
+        stored.append(checkpoint(frame))
+        return stored[-1]
+
+    with (
+        settings(spark, AS_ON_ONE_CORE | {"spark.sql.shuffle.partitions": "1"}),
+        mock.patch.object(DataFrame, "checkpoint", recorded_checkpoint),
+    ):
+        result = compare(two_exports(spark, 24, 3), comparisons(sorted(ARRIVALS), min_gap_days=7))
+        for rows in (*stored, result):
+            sizes = rows_per_task(rows)
+            assert sum(sizes) == 24 * ROWS_PER_MIB and max(sizes) <= 16 * ROWS_PER_MIB
+
+
+@pytest.mark.parametrize(
+    "query", [drop_repeated_rows, snapshot_promote, week_over_week_late_changes]
+)
 def test_results_belong_to_the_session_and_leave_it_unchanged(spark, messy_dir, query):
     to_frame = RDD.toDF
     before = spark.conf.getAll
