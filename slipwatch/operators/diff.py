week_over_week_late_changes: shuffle the history once, by order

Symptom: The weekly report wrote and read 510 MB of shuffle for a history of 0.05 GB (5.2 million rows).
Evidence: Rows were copied into overlapping blocks and shuffled with 24 aggregate columns (235 MB), then copied into their comparisons and shuffled again as old and new versions (258 MB).
Fix: dated_reports partitions the plain rows by order number once and runs both aggregations there. A count over the order numbers first finds crowded partitions, whose rows still combine before they shuffle. The day lookup is keyed by a number, which saves the merged stage a memory page.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 800 -> 652 s, shuffle 6.31 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.57 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 688 -> 235 MB; at 6 GB of input CPU 4563 -> 3389 s, shuffle 43.49 -> 10.29 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 6.33 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 688 -> 117 MB; with hot keys, at 1 GB of input CPU 1375 -> 827 s, shuffle 7.90 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.57 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 755 -> 268 MB.

@@ -10,6 +10,7 @@ stack holds most exports twice: once as the newer side and once as the older.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ OLD, NEW = 0, 1
 # Each export of a block costs a few aggregation columns, and neighbouring blocks share exports.
 EXPORTS_PER_BLOCK = 12
 
+_EPOCH = date(1970, 1, 1)
+
 
 def stack(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Stack two exports by column name, telling them apart by ``side``."""
@@ -69,8 +72,10 @@ def history_difference(
     position for each export, and so has a fixed size however many copies there are.
     """
     slots, compared = _blocks(runs)
-    exports = compared_exports(history, runs)
-    rows = join_days(exports, slots, "snapshot_date date, _block int, _slot int")
+    # A broadcast keyed by a date takes a whole page of memory, one keyed by a number far less.
+    exports = compared_exports(history, runs).withColumn("_day", F.unix_date("snapshot_date"))
+    numbered = [((day - _EPOCH).days, block, slot) for day, block, slot in slots]
+    rows = join_days(exports, numbered, "_day int, _block int, _slot int", "_day")
     in_slots = [F.col("_slot") == slot for slot in sorted({0, *(slot for *_, slot in slots)})]
     counts = F.array(*map(F.count_if, in_slots)).alias("_counts")
     positions = [

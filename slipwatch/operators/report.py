@@ -10,6 +10,7 @@ from slipwatch.functions import html
 from slipwatch.functions.rules import LEAD_DAYS, at_risk, rescheduled
 from slipwatch.operators.calendar import RUN, RUN_SCHEMA, Comparison
 from slipwatch.operators.diff import change_pairs, compared_exports, history_pairs
+from slipwatch.operators.partitioning import in_one_shuffle
 from slipwatch.operators.ranking import number_rows
 from slipwatch.schema import ORDER_LINES, Roles
 from slipwatch.session import checkpoint
@@ -103,7 +104,21 @@ def dated_reports(
 ) -> DataFrame:
     """The reports of many comparisons over a history of exports, computed together."""
     with small_shuffle_tasks(compared_exports(history, runs)):
-        return checkpoint(_report(_late(history_pairs(history, runs, roles), lead_days), RUN))
+        return checkpoint(_report(_late_in_history(history, runs, roles, lead_days), RUN))
+
+
+def _late_in_history(
+    history: DataFrame, runs: Sequence[Comparison], roles: Roles, lead_days: int
+) -> DataFrame:
+    """Shuffle each row once, before it is copied into its blocks and comparisons.
+
+    Both aggregations group by the key's first part, the order number, so they share that shuffle.
+    """
+    # What the lines of an order mostly have in common stands together, which compresses better.
+    columns = ["snapshot_date", *roles.key, *roles.position, *roles.tracked, *roles.context]
+    exports = compared_exports(history, runs).select(*columns)
+    pairs = in_one_shuffle(exports, roles.key[:1], lambda rows: history_pairs(rows, runs, roles))
+    return _late(pairs, lead_days)
 
 
 def _report(pairs: DataFrame, by: Sequence[str]) -> DataFrame:

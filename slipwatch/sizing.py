@@ -35,6 +35,13 @@ def read_in_small_splits(spark: SparkSession, location: str, schema: str) -> Dat
     return local_frame(spark, [], rows.schema.toDDL()).union(rows)
 
 
+def split_count(rows: DataFrame) -> int:
+    """The number of tasks that read ``rows``, and at least one."""
+    # With adaptive execution on, counting the splits would run any shuffle that leads to them.
+    with _settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        return max(1, rows.select("*").rdd.getNumPartitions())
+
+
 @contextmanager
 def small_shuffle_tasks(source: DataFrame) -> Iterator[None]:
     """Cut the shuffles that run inside a block into tasks of about ``TASK_BYTES``.
@@ -43,12 +50,9 @@ def small_shuffle_tasks(source: DataFrame) -> Iterator[None]:
     it starts from grows with the splits of ``source``, the rows that the block reads.
     """
     spark = source.sparkSession
-    # With adaptive execution on, counting the splits would run any shuffle that leads to them.
-    with _settings(spark, {"spark.sql.adaptive.enabled": False}):
-        n_splits = source.select("*").rdd.getNumPartitions()
     usual = int(spark.conf.get(_PARTITION_COUNT, spark.conf.get("spark.sql.shuffle.partitions")))
     sizes = {
-        _PARTITION_COUNT: max(usual, n_splits * PARTITIONS_PER_SPLIT),
+        _PARTITION_COUNT: max(usual, split_count(source) * PARTITIONS_PER_SPLIT),
         _PARTITION_SIZE: _task_bytes(spark, _PARTITION_SIZE),
     }
     with _settings(spark, sizes):
