stream_reschedule_events: partition a batch by line once and keep it so

Symptom: The stream wrote and read 499 MB of shuffle for a history of 0.05 GB (5.2 million rows).
Evidence: Every row was shuffled four times: to find a line's first row of a day (123 MB), to group it with the memory (131 MB), for the window (118 MB) and to store it (120 MB).
Fix: A batch is partitioned by line, after crowded partitions have been reduced, and its checkpoint keeps that layout for the grouping, the window and the memory. A later batch needs one more shuffle, with the remembered rows of its distinct lines. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 896 -> 704 s, shuffle 5.43 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.95 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 3802 -> 3398 s, shuffle 33.73 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 5.70 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 814 -> 747 s, shuffle 5.29 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.98 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -6,7 +6,7 @@ nothing is combined before that shuffle, so the rows that each task would get ar
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipwatch.sizing import PARTITIONS_PER_SPLIT, split_count
@@ -15,20 +15,22 @@ from slipwatch.sizing import PARTITIONS_PER_SPLIT, split_count
 MAX_LOAD = 2
 
 
+def partition_loads(rows: DataFrame, key: Sequence[str], n_partitions: int) -> list[int]:
+    """How many rows each task of ``repartition(n_partitions, *key)`` gets. Reads the key once."""
+    counts = dict(rows.groupBy(_partition(key, n_partitions)).count().collect())
+    return [counts.get(number, 0) for number in range(n_partitions)]
+
+
 def split_crowded(
-    rows: DataFrame, key: Sequence[str], n_partitions: int
+    rows: DataFrame, key: Sequence[str], loads: list[int]
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows that ``repartition(n_partitions, *key)`` spreads evenly, and the others if any.
-
-    This reads the key once, and collects one count per partition.
-    """
-    partition = F.pmod(F.hash(*key), F.lit(n_partitions))
-    loads = dict(rows.groupBy(partition).count().collect())
-    limit = MAX_LOAD * sum(loads.values()) / n_partitions
-    crowded = [number for number, load in loads.items() if load > limit]
+    """The rows of the evenly loaded partitions, and those of the crowded ones if there are any."""
+    limit = MAX_LOAD * sum(loads) / len(loads)
+    crowded = [number for number, load in enumerate(loads) if load > limit]
     if not crowded:
         return rows, None
-    return rows.where(~partition.isin(crowded)), rows.where(partition.isin(crowded))
+    is_crowded = _partition(key, len(loads)).isin(crowded)
+    return rows.where(~is_crowded), rows.where(is_crowded)
 
 
 def in_one_shuffle(
@@ -39,7 +41,11 @@ def in_one_shuffle(
     The rows of crowded partitions go through ``steps`` as they are, so that its aggregations
     combine and spread them.
     """
-    n_partitions = split_count(rows) * PARTITIONS_PER_SPLIT
-    even, crowded = split_crowded(rows, key, n_partitions)
-    result = steps(even.repartition(n_partitions, *key))
+    loads = partition_loads(rows, key, split_count(rows) * PARTITIONS_PER_SPLIT)
+    even, crowded = split_crowded(rows, key, loads)
+    result = steps(even.repartition(len(loads), *key))
     return result if crowded is None else result.unionByName(steps(crowded))
+
+
+def _partition(key: Sequence[str], n_partitions: int) -> Column:
+    return F.pmod(F.hash(*key), F.lit(n_partitions))

@@ -5,7 +5,7 @@ hash table or a sort, so a task of Spark's usual size that groups or sorts them
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +38,15 @@ def read_in_small_splits(spark: SparkSession, location: str, schema: str) -> Dat
 def split_count(rows: DataFrame) -> int:
     """The number of tasks that read ``rows``, and at least one."""
     # With adaptive execution on, counting the splits would run any shuffle that leads to them.
-    with _settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+    with fixed_partitions(rows.sparkSession):
         return max(1, rows.select("*").rdd.getNumPartitions())
 
 
+def fixed_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Run a block without adaptive execution. Only then does a checkpoint know its partitioning."""
+    return _settings(spark, {"spark.sql.adaptive.enabled": False})
+
+
 @contextmanager
 def small_shuffle_tasks(source: DataFrame) -> Iterator[None]:
     """Cut the shuffles that run inside a block into tasks of about ``TASK_BYTES``.

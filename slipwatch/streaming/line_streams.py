@@ -10,9 +10,11 @@ from slipwatch.functions.rules import LEAD_DAYS, at_risk, days_late
 from slipwatch.operators.calendar import export_days
 from slipwatch.operators.dedup import keep_first, keep_last
 from slipwatch.operators.joins import broadcast_if_small
+from slipwatch.operators.partitioning import MAX_LOAD, partition_loads, split_crowded
 from slipwatch.operators.timeline import HISTORY_ORDER, line_rows, preceding
 from slipwatch.schema import FIELDS, HISTORY_SCHEMA, KEY, VALUES
 from slipwatch.session import checkpoint, new_folder
+from slipwatch.sizing import fixed_partitions, split_count
 from slipwatch.sources.sinks import DailyLog, PartitionedTable, UpsertTable, VersionedTable
 from slipwatch.sources.tables import stream_table
 from slipwatch.streaming.runner import StreamJob
@@ -32,6 +34,9 @@ WEEKLY_RISK_SCHEMA = (
     "week_start date, sales_id string, row_count bigint, at_risk_rows bigint, max_days_late double"
 )
 
+# Each task writes its own files to the memory, so another is only worth it for this many rows.
+ROWS_WORTH_A_TASK = 250_000
+
 _LINE_DAY = ("snapshot_date", *KEY)
 _RISK_FIELDS = ("sales_id", "promised_date", "offline_date")
 
@@ -76,7 +81,8 @@ class RescheduleEventStream(StreamJob):
     it if ``stands`` is false. Rows in export order only ever add events.
 
     The memory is a table rather than per-key Python state. A batch adds only its own rows to it,
-    and looks up only its own lines, on the days within reach of its own.
+    and looks up only its own lines, on the days within reach of its own. Each task stores its rows
+    where they are, in a file per day, so a batch of many days leaves smaller files.
     """
 
     def __init__(
@@ -98,15 +104,18 @@ class RescheduleEventStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append what the batch changes about the events, then remember its counted rows."""
-        fresh = checkpoint(keep_first(batch, _LINE_DAY, ["row_pos"]))
+        fresh = _counted_rows(batch)
         reach = [timedelta(days) for days in range(-self._memory_days, self._memory_days + 1)]
         nearby = {day + step for day in export_days(fresh) for step in reach}
         known = self.memory.before(batch_id, nearby)
         if batch_id:
-            known = known.join(broadcast_if_small(fresh.select(*KEY)), list(KEY), "left_semi")
+            lines = checkpoint(fresh.select(*KEY).distinct())
+            known = known.join(broadcast_if_small(lines), list(KEY), "left_semi")
         rows = known.unionByName(fresh.withColumn("batch_id", F.lit(batch_id)))
-        self.events.replace_one(self._entries(rows, batch_id).hint("rebalance"), batch_id)
-        self.memory.append(fresh.hint("rebalance", "snapshot_date"), batch_id)
+        # Nothing is known before the first batch, so its rows are still partitioned by line.
+        by_line = rows.repartition(*KEY) if batch_id else rows
+        self.events.replace_one(self._entries(by_line, batch_id).hint("rebalance"), batch_id)
+        self.memory.append(fresh, batch_id)
 
     def result(self) -> DataFrame:
         """Every event that stands."""
@@ -116,7 +125,8 @@ class RescheduleEventStream(StreamJob):
     def _entries(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Judge each counted row that is new or follows a new one."""
         is_new = F.col("batch_id") == batch_id
-        counted = rows.groupBy(*_LINE_DAY).agg(
+        # Grouping by line, then day, leaves the rows in the order that the window needs.
+        counted = rows.groupBy(*KEY, "snapshot_date").agg(
             F.min(F.struct("row_pos", "batch_id", "scheduled_date", "risk")).alias("first"),
             F.bool_or(~is_new & F.col("risk").isNotNull()).alias("may_have_event"),
         )
@@ -140,6 +150,20 @@ class RescheduleEventStream(StreamJob):
         )
 
 
+def _counted_rows(batch: DataFrame) -> DataFrame:
+    """Checkpoint each line's first row of each day, partitioned by line.
+
+    Crowded partitions are reduced beforehand, so a flood of copies fills no task.
+    """
+    loads = partition_loads(batch, KEY, split_count(batch) * MAX_LOAD)
+    rows, crowded = split_crowded(batch, KEY, loads)
+    if crowded is not None:
+        rows = rows.unionByName(keep_first(crowded, _LINE_DAY, ["row_pos"]))
+    n_tasks = min(len(loads), 1 + sum(loads) // ROWS_WORTH_A_TASK)
+    with fixed_partitions(batch.sparkSession):
+        return checkpoint(keep_first(rows.repartition(n_tasks, *KEY), _LINE_DAY, ["row_pos"]))
+
+
 class WeeklyRiskStream(StreamJob):
     """Running totals per week and salesperson, kept in Spark's state store.
 

@@ -11,8 +11,10 @@ from slipwatch.operators.calendar import RUN, comparisons
 from slipwatch.operators.diff import stack_history
 from slipwatch.operators.report import dated_reports, late_report
 from slipwatch.sources.tables import read_finished_days, read_history
-from tests.support.checks import assert_same_rows, settings
-from tests.support.tables import march
+from slipwatch.streaming.line_streams import RescheduleEventStream
+from slipwatch.streaming.line_streams_sql import RESCHEDULE_EVENTS_SQL
+from tests.support.checks import assert_matches_sql, assert_same_rows, settings
+from tests.support.tables import march, write_tables
 
 DAYS = [march(1) + timedelta(days) for days in range(20)]
 LINES = 2_000
@@ -42,17 +44,21 @@ def shuffled_records(node):
     return [metric.get().value(), *below] if metric.isDefined() else below
 
 
-def shuffled_to_compare(spark, compare, history):
-    """The shuffles that lead to the reported lines, which are the first thing checkpointed."""
+def shuffled_to_checkpoint(spark, job, *arguments):
+    """The shuffles that lead to the first thing that a job checkpoints."""
     with (
         settings(spark, {"spark.sql.adaptive.enabled": "false"}),
         mock.patch.object(
             DataFrame, "checkpoint", autospec=True, side_effect=DataFrame.checkpoint
         ) as checkpoint,
     ):
-        compare(history, comparisons(DAYS, min_gap_days=7))
-    (pairs,) = checkpoint.call_args_list[0].args
-    return shuffled_records(pairs._jdf.queryExecution().executedPlan())
+        job(*arguments)
+    (rows,) = checkpoint.call_args_list[0].args
+    return shuffled_records(rows._jdf.queryExecution().executedPlan())
+
+
+def shuffled_to_compare(spark, compare, history):
+    return shuffled_to_checkpoint(spark, compare, history, comparisons(DAYS, min_gap_days=7))
 
 
 @pytest.mark.parametrize("compare", [dated_reports])
@@ -83,3 +89,33 @@ def test_no_rows_or_no_comparisons_report_nothing(spark, compare):
     history = slipping_lines(spark)
     assert compare(history.limit(0), comparisons(DAYS)).isEmpty()
     assert compare(history, []).isEmpty()
+
+
+@pytest.fixture
+def many_tasks(monkeypatch):
+    """Partition a small batch as a large one would be."""
+    monkeypatch.setattr("slipwatch.streaming.line_streams.ROWS_WORTH_A_TASK", 1)
+
+
+def test_a_small_batch_is_remembered_in_one_file_per_day(spark, tmp_path):
+    job = RescheduleEventStream(spark, str(tmp_path))
+    job.write_batch(job.prepare(slipping_lines(spark)), 0)
+    assert len(job.memory.read().inputFiles()) == len(DAYS)
+
+
+def test_a_hot_line_is_reduced_before_a_batch_is_partitioned(spark, tmp_path, many_tasks):
+    job = RescheduleEventStream(spark, str(tmp_path))
+    history = slipping_lines(spark).union(slipping_lines(spark, "'7'", line_no="1"))
+    shuffled = shuffled_to_checkpoint(spark, job.write_batch, job.prepare(history), 0)
+    assert sum(shuffled) < 1.5 * len(DAYS) * LINES
+
+
+def test_nulls_repeats_and_empty_batches_beside_a_hot_line(spark, messy_dir, tmp_path, many_tasks):
+    messy = read_history(spark, messy_dir)
+    hot = slipping_lines(spark, "'A'", line_no="1").withColumn("row_pos", -F.col("row_pos"))
+    history = messy.union(messy.where(F.col("row_pos") % 5 == 0)).union(hot)
+    job = RescheduleEventStream(spark, f"{tmp_path}/out")
+    for batch_id, part in enumerate(["row_pos % 2 = 0", "false", "row_pos % 2 != 0"]):
+        job.write_batch(job.prepare(history.where(part)), batch_id)
+    data_dir = write_tables(tmp_path, export_history=history.toArrow().to_pylist())
+    assert_matches_sql(job.result(), data_dir, RESCHEDULE_EVENTS_SQL)
