notice_backtest: find past notices with one shuffle of the history

Symptom: The backtest wrote and read 326 MB of shuffle for 0.05 GB of input (5.2 million history rows).
Evidence: Finding the past notices took 270 MB of it, in one shuffle by block and row content (175 MB) and one by comparison and line (95 MB). Each line's last promise took 51 MB.
Fix: dated_late_pairs partitions the history by order number once and runs both aggregations there, as dated_reports does; crowded partitions still combine first. The joins with finishes and notices stay shuffled, since both tables grow with the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 944 -> 602 s, shuffle 4.56 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.91 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 554 -> 489 MB; at 6 GB of input CPU 3197 -> 2591 s, shuffle 31.47 -> 15.29 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 8.37 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 554 -> 345 MB; with hot keys, at 1 GB of input CPU 875 -> 835 s, shuffle 7.32 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.92 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 554 -> 451 MB.

@@ -70,7 +70,7 @@ def dated_late_pairs(
     straight away, in small tasks, and the few reported lines are checkpointed.
     """
     with small_shuffle_tasks(compared_exports(history, runs)):
-        return checkpoint(_late(history_pairs(history, runs, roles), lead_days))
+        return checkpoint(_late_in_history(history, runs, roles, lead_days))
 
 
 def _late(pairs: DataFrame, lead_days: int) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from slipwatch.operators.calendar import RUN, comparisons
 from slipwatch.operators.diff import stack_history
-from slipwatch.operators.report import dated_reports, late_report
+from slipwatch.operators.report import dated_late_pairs, dated_reports, late_report
+from slipwatch.plans.notice_history import notice_backtest
+from slipwatch.plans.notice_history_sql import NOTICE_BACKTEST_SQL
 from slipwatch.sources.tables import read_finished_days, read_history
 from slipwatch.streaming.line_streams import RescheduleEventStream
 from slipwatch.streaming.line_streams_sql import RESCHEDULE_EVENTS_SQL
 from tests.support.checks import assert_matches_sql, assert_same_rows, settings
-from tests.support.tables import march, write_tables
+from tests.support.tables import march, read_rows, write_tables
 
 DAYS = [march(1) + timedelta(days) for days in range(20)]
 LINES = 2_000
@@ -61,12 +63,12 @@ def shuffled_to_compare(spark, compare, history):
     return shuffled_to_checkpoint(spark, compare, history, comparisons(DAYS, min_gap_days=7))
 
 
-@pytest.mark.parametrize("compare", [dated_reports])
+@pytest.mark.parametrize("compare", [dated_late_pairs, dated_reports])
 def test_each_row_of_a_history_is_shuffled_once(spark, compare):
     assert shuffled_to_compare(spark, compare, slipping_lines(spark)) == [len(DAYS) * LINES]
 
 
-@pytest.mark.parametrize("compare", [dated_reports])
+@pytest.mark.parametrize("compare", [dated_late_pairs, dated_reports])
 @pytest.mark.parametrize("order_no", ["'7'", "NULL"])
 def test_a_hot_order_is_combined_before_it_is_shuffled(spark, compare, order_no):
     history = slipping_lines(spark).union(slipping_lines(spark, order_no, line_no="1"))
@@ -84,13 +86,22 @@ def test_nulls_and_repeats_are_reported_alike_beside_a_hot_order(spark, messy_di
     assert_same_rows(dated_reports(history, runs), expected)
 
 
-@pytest.mark.parametrize("compare", [dated_reports])
+@pytest.mark.parametrize("compare", [dated_late_pairs, dated_reports])
 def test_no_rows_or_no_comparisons_report_nothing(spark, compare):
     history = slipping_lines(spark)
     assert compare(history.limit(0), comparisons(DAYS)).isEmpty()
     assert compare(history, []).isEmpty()
 
 
+def test_a_backtest_of_nulls_and_repeats_beside_a_flood_without_order(spark, messy_dir, tmp_path):
+    names = ("export_history", "export_markers", "line_completions")
+    tables = {name: read_rows(messy_dir, name) for name in names}
+    rows = tables["export_history"]
+    rows += rows[::5] + [row | {"order_no": None} for row in rows] * 2
+    data_dir = write_tables(tmp_path, **tables)
+    assert_matches_sql(notice_backtest(spark, data_dir), data_dir, NOTICE_BACKTEST_SQL)
+
+
 @pytest.fixture
 def many_tasks(monkeypatch):
     """Partition a small batch as a large one would be."""
